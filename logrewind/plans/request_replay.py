@@ -38,7 +38,7 @@ def _request_objects(valid: DataFrame, listing: DataFrame) -> DataFrame:
         F.col("stray_reason").isNull() | (F.col("stray_reason") == "bad_name")
     ).select(
         "object_key", "topic", "minute_id", "partition_id", "batch_offset",
-        (F.col("stray_reason") == "bad_name").alias("bad_name"),
+        F.coalesce(F.col("stray_reason") == "bad_name", F.lit(False)).alias("bad_name"),
     )
     return mins.join(objs, ["topic", "minute_id"])
 
