@@ -1,10 +1,11 @@
 """Keyed messages: route by key suffix, validate, order and publish.
 
 Routing is a JVM-side expression (:mod:`logrewind.functions.routing`). Send
-order within a (topic, partition) is (batch_id, batch_pos). Numbering and
-neighbour comparisons are done per producer batch (bounded in size) plus one
-pass over batch-level rows, never by gathering a whole partition, whose
-heaviest key may hold a large share of all messages.
+order within a (topic, partition) is (batch_id, batch_pos). Send numbers come
+from range-partitioned numbering and neighbours meet through a join on them,
+never by gathering a whole partition, whose heaviest key may hold a large
+share of all messages. Retry detection looks only within one producer batch,
+whose size the producer bounds.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.routing import route_by_key, unroutable_reason
+from .numbering import number_rows
 
 
 def route(keyed: DataFrame, n: int) -> DataFrame:
@@ -38,18 +40,10 @@ def routed(keyed: DataFrame, layout: DataFrame) -> DataFrame:
 def with_send_seq(msgs: DataFrame) -> DataFrame:
     """Number each (topic, partition)'s messages from 0 by (batch_id, batch_pos).
 
-    Batch totals get a prefix sum over batch-level rows; each message adds its
-    rank inside its batch.
+    Range-partitioned numbering: a partition that receives a large share of
+    all messages (a hot routing key) is spread over many tasks.
     """
-    grp = ["topic", "partition"]
-    per_batch = msgs.groupBy(*grp, "batch_id").agg(F.count(F.lit(1)).alias("_n"))
-    wb = Window.partitionBy(*grp).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    per_batch = per_batch.select(*grp, "batch_id", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_base"))
-    wi = Window.partitionBy(*grp, "batch_id").orderBy("batch_pos", "msg_id")
-    ranked = msgs.withColumn("_r", F.row_number().over(wi) - 1)
-    return ranked.join(per_batch, [*grp, "batch_id"]).withColumn(
-        "seq", (F.col("_base") + F.col("_r")).cast("bigint")
-    ).drop("_base", "_r")
+    return number_rows(msgs, ["topic", "partition"], ["batch_id", "batch_pos", "msg_id"], "seq")
 
 
 def publish_by_key(keyed: DataFrame, layout: DataFrame) -> DataFrame:
@@ -78,33 +72,25 @@ def keyed_retry_duplicates(keyed: DataFrame) -> DataFrame:
 
 def keyed_publish_order(keyed: DataFrame, layout: DataFrame) -> DataFrame:
     """Per (topic, partition): messages, first and last sent, and how many were
-    created before the message sent just before them."""
-    msgs = routed(keyed, layout)
+    created before the message sent just before them.
+
+    Each message meets its predecessor through an equi-join on (topic,
+    partition, seq), so a hot partition is compared across many tasks.
+    """
     grp = ["topic", "partition"]
-    wi = Window.partitionBy(*grp, "batch_id").orderBy("batch_pos", "msg_id")
-    inner = msgs.select(
-        *grp, "batch_id", "batch_pos", "msg_id", "created_at",
-        F.lag("created_at").over(wi).alias("_prev"),
-    )
-    in_batch = inner.groupBy(*grp).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.min_by("msg_id", F.struct("batch_id", "batch_pos", "msg_id")).alias("first_msg"),
-        F.max_by("msg_id", F.struct("batch_id", "batch_pos", "msg_id")).alias("last_msg"),
-        F.sum(F.when(F.col("created_at") < F.col("_prev"), 1).otherwise(0)).alias("_inner"),
-    )
-    # Across batch boundaries: each batch's first message against the previous
-    # batch's last, over one row per batch.
-    order = F.struct("batch_pos", "msg_id")
-    edges = inner.groupBy(*grp, "batch_id").agg(
-        F.min_by("created_at", order).alias("_first_at"),
-        F.max_by("created_at", order).alias("_last_at"),
-    )
-    wb = Window.partitionBy(*grp).orderBy("batch_id")
-    edges = edges.select(*grp, F.when(F.col("_first_at") < F.lag("_last_at").over(wb), 1).otherwise(0).alias("_x"))
-    cross = edges.groupBy(*grp).agg(F.sum("_x").alias("_cross"))
-    return in_batch.join(cross, grp).select(
-        *grp, "messages", "first_msg", "last_msg",
-        (F.col("_inner") + F.col("_cross")).cast("bigint").alias("out_of_time"),
+    narrow = routed(keyed, layout).select(*grp, "batch_id", "batch_pos", "msg_id", "created_at")
+    sent = with_send_seq(narrow)
+    prev = sent.select(*grp, (F.col("seq") + 1).alias("seq"), F.col("created_at").alias("_prev"))
+    order = F.struct("batch_id", "batch_pos", "msg_id")
+    return (
+        sent.join(prev, [*grp, "seq"], "left")
+        .groupBy(*grp)
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.min_by("msg_id", order).alias("first_msg"),
+            F.max_by("msg_id", order).alias("last_msg"),
+            F.sum(F.when(F.col("created_at") < F.col("_prev"), 1).otherwise(0)).cast("bigint").alias("out_of_time"),
+        )
     )
 
 
