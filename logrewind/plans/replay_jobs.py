@@ -18,7 +18,7 @@ from ..operators import keyed as K
 from ..operators import manifest as M
 from ..operators import replay as R
 from ..operators import requests as Q
-from ..session import run_dir
+from ..session import run_dir, work_dir
 from ..sources.archive import read_listing, read_table
 from . import request_replay as RR
 from .replay_job import replay_into_tables
@@ -67,7 +67,17 @@ def planned_messages(spark: SparkSession, tables_dir: str, **params) -> DataFram
 
 
 def replay_order(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    msgs = planned_messages(spark, tables_dir, **params)
+    """Send order of a replay: ``seq`` per partition from 0.
+
+    Numbering reads the records three times (per-minute and per-object counts,
+    then the records themselves), so the decoded order columns are written once
+    to the checkpoint folder and every branch reads that copy instead of
+    decoding the objects again.
+    """
+    work_dir(spark)
+    msgs = planned_messages(spark, tables_dir, **params).select(
+        "partition", "minute_id", "batch_offset", "object_key", "pos", "key"
+    ).checkpoint(eager=True)
     return R.with_seq(msgs).select("partition", "seq", "object_key", "pos", "key")
 
 
