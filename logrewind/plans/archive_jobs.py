@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import archive_stats as S
 from ..operators import decode as D
 from ..operators import manifest as M
-from ..session import run_dir
+from ..session import run_dir, work_dir
 from ..sources.archive import read_listing
 
 REPORT_TOPICS = ("edge-events", "win.notices")
@@ -185,7 +185,17 @@ def upload_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.duplicate_uploads(summary(spark, tables_dir))
+    """Objects sharing a batch identity, and whether their records are equal.
+
+    The per-object summary (one small row per object, no content) feeds both
+    the group counts and the rows returned, so it is decoded once and written
+    to the checkpoint folder rather than decoded for each branch.
+    """
+    work_dir(spark)
+    summ = summary(spark, tables_dir).select(
+        "object_key", "topic", "minute_id", "partition_id", "batch_offset", "status", "records_digest"
+    ).checkpoint(eager=True)
+    return S.duplicate_uploads(summ)
 
 
 def archive_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
