@@ -33,14 +33,23 @@ class UnpackError(ValueError):
     """Raised when bytes are not a complete serialized array of pairs."""
 
 
+_U16 = struct.Struct(">H").unpack_from
+_I32 = struct.Struct(">i").unpack_from
+_I64 = struct.Struct(">q").unpack_from
+
+
 def decode_modified_utf8(raw: bytes) -> str:
     """Decode Java's modified UTF-8 (NUL as C0 80, supplementary characters as
     two encoded surrogates) into exact Unicode text."""
+    if raw.isascii():
+        return raw.decode("ascii")
     try:
         text = raw.replace(b"\xc0\x80", b"\x00").decode("utf-8", "surrogatepass")
     except UnicodeDecodeError as exc:
         raise UnpackError(f"invalid modified UTF-8 string: {exc}") from None
-    if any("\ud800" <= ch <= "\udfff" for ch in text):
+    # Surrogates (U+D800..U+DFFF) are encoded with the lead byte ED; without it
+    # there is nothing to pair.
+    if b"\xed" in raw and any("\ud800" <= ch <= "\udfff" for ch in text):
         try:
             text = text.encode("utf-16-le", "surrogatepass").decode("utf-16-le")
         except UnicodeDecodeError as exc:
@@ -49,12 +58,13 @@ def decode_modified_utf8(raw: bytes) -> str:
 
 
 class _ClassDesc:
-    __slots__ = ("name", "fields", "parent")
+    __slots__ = ("name", "fields", "parent", "key_first")
 
     def __init__(self, name, fields, parent):
         self.name = name
         self.fields = fields
         self.parent = parent
+        self.key_first = None
 
 
 class _Reader:
@@ -80,14 +90,21 @@ class _Reader:
         self.pos += 1
         return b
 
+    def _advance(self, n: int) -> int:
+        at = self.pos
+        if at + n > len(self.buf):
+            raise UnpackError("stream ends early")
+        self.pos = at + n
+        return at
+
     def u16(self) -> int:
-        return struct.unpack(">H", self.take(2))[0]
+        return _U16(self.buf, self._advance(2))[0]
 
     def i32(self) -> int:
-        return struct.unpack(">i", self.take(4))[0]
+        return _I32(self.buf, self._advance(4))[0]
 
     def i64(self) -> int:
-        return struct.unpack(">q", self.take(8))[0]
+        return _I64(self.buf, self._advance(8))[0]
 
     def utf(self) -> str:
         return decode_modified_utf8(self.take(self.u16()))
@@ -134,6 +151,10 @@ class _Reader:
         desc.parent = self.class_desc()
         if desc.parent is not None:
             raise UnpackError(f"unexpected superclass for {name}")
+        if name == PAIR_CLASS:
+            if sorted(desc.fields) != ["_1", "_2"]:
+                raise UnpackError(f"unexpected fields {desc.fields!r} in scala.Tuple2")
+            desc.key_first = desc.fields[0] == "_1"
         return desc
 
     def type_string(self) -> str:
@@ -207,17 +228,14 @@ class _Reader:
         if desc is None or desc.name != PAIR_CLASS:
             raise UnpackError("element is not a scala.Tuple2")
         slot = self.new_handle(None)
-        got = {}
-        for field in desc.fields:
-            if field == "_1":
-                got[field] = self.key()
-            elif field == "_2":
-                got[field] = self.value()
-            else:
-                raise UnpackError(f"unexpected field {field!r} in scala.Tuple2")
-        if set(got) != {"_1", "_2"}:
-            raise UnpackError("scala.Tuple2 without both fields")
-        p = (got["_1"], got["_2"])
+        # Fields are read in the order the class descriptor lists them.
+        if desc.key_first:
+            k = self.key()
+            v = self.value()
+        else:
+            v = self.value()
+            k = self.key()
+        p = (k, v)
         self.handles[slot] = p
         return p
 
