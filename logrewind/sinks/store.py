@@ -14,7 +14,9 @@ Kafka writer on the explicit ``partition`` column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.checkpoints import LOG_COLUMNS
@@ -48,25 +50,23 @@ class CheckpointStore:
         return own if self.base is None else self.base.unionByName(own)
 
     def append(self, rows: DataFrame) -> int:
-        """Upsert ``(checkpoint_key, object_key)`` rows as new versions.
+        """Upsert ``(checkpoint_key, object_key)`` rows, at most one per key.
 
-        Versions continue from the log's highest; the commit itself is at most
-        one row per source partition, so numbering it in one window is bounded.
-        Returns the number of rows written.
+        The whole commit is one write, so all its rows take the next version
+        after the log's highest; the latest value of a key is still its row of
+        highest version. The rows land in one job (all or nothing). Returns
+        the number of rows written.
         """
         top = self.log().agg(F.max("version")).first()[0] or 0
-        w = Window.orderBy("checkpoint_key")
+        obs = Observation(f"commit_{uuid.uuid4().hex[:12]}")
         out = rows.select(
             "checkpoint_key",
             "object_key",
-            (F.lit(top) + F.row_number().over(w)).cast("bigint").alias("version"),
+            F.lit(top + 1).cast("bigint").alias("version"),
             F.current_timestamp().alias("written_at"),
-        ).persist()
-        n = out.count()
-        if n:
-            out.coalesce(1).write.mode("append").parquet(self.path)
-        out.unpersist()
-        return n
+        ).observe(obs, F.count(F.lit(1)).alias("rows"))
+        out.coalesce(1).write.mode("append").parquet(self.path)
+        return int(obs.get.get("rows", 0))
 
 
 class TableSink:
