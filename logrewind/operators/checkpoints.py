@@ -104,13 +104,24 @@ def after_position() -> F.Column:
     return F.col("ck_object_key").isNull() | (obj_pos > ck_pos)
 
 
-def pending_objects(manifest: DataFrame, saved: DataFrame) -> DataFrame:
+# Most saved positions inlined into a predicate; more fall back to a join.
+INLINE_POSITIONS = 4096
+
+
+def pending_objects(manifest: DataFrame, saved: DataFrame, inline_limit: int = INLINE_POSITIONS) -> DataFrame:
     """Objects strictly after their partition's saved position.
 
-    ``saved`` has at most one row per source partition, so it is broadcast:
-    its size is bounded by the topic's partition count, not by the data.
+    ``saved`` has at most one row per source partition. Up to ``inline_limit``
+    positions become a literal map in the filter: a filter on key-derived
+    columns lets a ``binaryFile`` scan skip already-sent objects unopened,
+    which a join cannot. Beyond the limit the positions are joined instead
+    (broadcast, as they are still bounded by the partition count).
     """
-    pos = F.broadcast(positions(saved))
+    pos = positions(saved)
+    rows = pos.limit(inline_limit + 1).collect()
+    if len(rows) <= inline_limit:
+        return manifest.where(_after_positions(rows))
+    pos = F.broadcast(pos)
     return (
         manifest.join(pos, "partition_id", "left")
         .where(after_position())
@@ -118,6 +129,27 @@ def pending_objects(manifest: DataFrame, saved: DataFrame) -> DataFrame:
     )
 
 
+def _after_positions(rows) -> F.Column:
+    """``after_position`` with the positions given as literals."""
+    if not rows:
+        return F.lit(True)
+    entries = []
+    for r in rows:
+        entries += [
+            F.lit(r.partition_id),
+            F.struct(
+                F.lit(r.ck_minute_id).cast("bigint").alias("m"),
+                F.lit(r.ck_batch_offset).cast("bigint").alias("o"),
+                F.lit(r.ck_object_key).alias("k"),
+            ),
+        ]
+    ck = F.try_element_at(F.create_map(*entries), F.col("partition_id"))
+    obj_pos = F.struct(
+        F.col("minute_id").alias("m"), F.col("batch_offset").alias("o"), F.col("object_key").alias("k")
+    )
+    return ck.isNull() | (obj_pos > ck)
+
+
 def resume_status(manifest: DataFrame, saved: DataFrame, prefix: str, start: str, end: str) -> DataFrame:
     """Per (minute, partition) present in the range: ``all``, ``partial`` or ``skip``."""
     present = manifest.select("minute_id", "partition_id").distinct()
