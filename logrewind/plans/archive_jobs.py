@@ -29,6 +29,7 @@ def archive_manifest(spark: SparkSession, tables_dir: str, topic: str = "edge-ev
 
 
 def drop_folder_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing rows that are not folder markers (keys ending in ``/``), before anything parses names."""
     return M.drop_folder_markers(_listing(spark, tables_dir)).select("object_key", "size_bytes", "modified_at")
 
 
@@ -44,10 +45,12 @@ def stray_objects(spark: SparkSession, tables_dir: str, quarantine: bool = True)
 
 
 def misfiled_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects whose file name disagrees with their folder on minute or partition; replay follows the folder."""
     return M.misfiled_objects(M.archive_manifest(_listing(spark, tables_dir), None, strict=False))
 
 
 def discover_partitions(spark: SparkSession, tables_dir: str, topic: str = "edge-events") -> DataFrame:
+    """Source partitions present in each minute of a topic, with their object counts."""
     return M.discover_partitions(M.archive_manifest(_listing(spark, tables_dir), topic))
 
 
@@ -79,6 +82,7 @@ def read_objects(
 
 
 def decompress_objects(spark: SparkSession, tables_dir: str, topic: str = "edge-events") -> DataFrame:
+    """Every object of a topic decompressed by its last suffix (gzip, bzip2, LZO1X blocks, else as stored)."""
     man = M.archive_manifest(_listing(spark, tables_dir), topic, extra=("content",))
     return D.decompress_objects(man, keep=("object_key", "codec")).select(
         "object_key", "codec", "raw_length", "raw"
@@ -93,14 +97,17 @@ def _decompress_codec(spark, tables_dir, topic, codec) -> DataFrame:
 
 
 def decompress_gzip(spark: SparkSession, tables_dir: str, topic: str = "win.notices") -> DataFrame:
+    """The gzip objects of a topic, decompressed; a bad stream fails naming its path."""
     return _decompress_codec(spark, tables_dir, topic, "gz")
 
 
 def decompress_bzip2(spark: SparkSession, tables_dir: str, topic: str = "win.notices") -> DataFrame:
+    """The bzip2 objects of a topic, decompressed; a bad stream fails naming its path."""
     return _decompress_codec(spark, tables_dir, topic, "bz2")
 
 
 def decompress_lzo(spark: SparkSession, tables_dir: str, topic: str = "edge-events") -> DataFrame:
+    """The LZO1X block-stream objects of a topic, decompressed block by block."""
     return _decompress_codec(spark, tables_dir, topic, "lzo")
 
 
@@ -115,6 +122,7 @@ def records(spark: SparkSession, tables_dir: str, topics=REPORT_TOPICS) -> DataF
 
 
 def explode_records(spark: SparkSession, tables_dir: str, topic: str = "edge-events") -> DataFrame:
+    """One row per (key, value) pair of each batch of a topic, ``pos`` in array order."""
     man = M.archive_manifest(_listing(spark, tables_dir), topic, extra=("content",))
     return D.explode_records(man, keep=("object_key", "minute_id", "partition_id", "batch_offset")).select(
         "object_key", "minute_id", "partition_id", "batch_offset", "pos", "key", "value"
@@ -124,6 +132,7 @@ def explode_records(spark: SparkSession, tables_dir: str, topic: str = "edge-eve
 def to_messages(
     spark: SparkSession, tables_dir: str, source: str = "win.notices", target: str = "win-replay"
 ) -> DataFrame:
+    """A topic's records as outgoing messages for a target topic, on their source partition."""
     man = M.archive_manifest(_listing(spark, tables_dir), source, extra=("content",))
     recs = D.explode_records(man, keep=("object_key", "partition_id"))
     return recs.select(
@@ -150,36 +159,44 @@ def corrupt_objects(spark: SparkSession, tables_dir: str, quarantine: bool = Tru
 
 
 def declared_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects whose name's record count differs from the records they hold."""
     return S.declared_count_mismatch(summary(spark, tables_dir, REPORT_TOPICS))
 
 
 def batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many batches hold each number of records, per topic, with the cumulative share."""
     return S.batch_sizes(summary(spark, tables_dir, REPORT_TOPICS))
 
 
 def archive_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects, records and bytes per topic, minute and partition, with minute, topic and grand subtotals."""
     return S.archive_volume(summary(spark, tables_dir, REPORT_TOPICS)).select(
         "topic", "minute_id", "partition_id", "objects", "records", "bytes"
     )
 
 
 def archive_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects, records and partitions per topic and calendar hour."""
     return S.archive_volume_by_hour(summary(spark, tables_dir, REPORT_TOPICS))
 
 
 def partition_skew(spark: SparkSession, tables_dir: str, topic: str = "edge-events") -> DataFrame:
+    """Records per partition of a topic, with their share and ratio to the mean partition."""
     return S.partition_skew(summary(spark, tables_dir, (topic,)))
 
 
 def codec_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects, stored bytes and empty objects per topic and codec."""
     return S.codec_mix(M.archive_manifest(_listing(spark, tables_dir), None, strict=False))
 
 
 def object_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of stored object size per topic and codec."""
     return S.object_size_quantiles(M.archive_manifest(_listing(spark, tables_dir), None, strict=False))
 
 
 def upload_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late objects land after their minute ends, per topic and hour."""
     man = M.archive_manifest(_listing(spark, tables_dir), None, strict=False, extra=("modified_at",))
     return S.upload_lag(man)
 
@@ -199,20 +216,25 @@ def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes between a topic's first and last object minute that hold no object of it."""
     return S.archive_gaps(M.archive_manifest(_listing(spark, tables_dir), None, strict=False))
 
 
 def null_key_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with null or empty keys and values, per topic and partition."""
     return S.null_key_records(records(spark, tables_dir))
 
 
 def hot_keys(spark: SparkSession, tables_dir: str, topic: str = "edge-events", top: int = 20) -> DataFrame:
+    """The most frequent record keys of a topic, with the partitions they occur in."""
     return S.hot_keys(records(spark, tables_dir, (topic,)), top)
 
 
 def user_activity(spark: SparkSession, tables_dir: str, topic: str = "edge-events") -> DataFrame:
+    """Records per user id (the key's numeric last token) with first and last minute."""
     return S.user_activity(records(spark, tables_dir, (topic,)))
 
 
 def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and an estimate of distinct keys per topic and hour."""
     return S.approx_distinct_keys(records(spark, tables_dir))

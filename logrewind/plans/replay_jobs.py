@@ -89,14 +89,17 @@ def publish(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
 
 
 def replay_bytes(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Messages, payload and key bytes a replay would send per target partition."""
     return R.replay_bytes(planned_messages(spark, tables_dir, **params))
 
 
 def replay_dedup(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """A replay's messages with repeats removed, keeping each first occurrence in send order."""
     return R.replay_dedup(planned_messages(spark, tables_dir, **params))
 
 
 def replay_counts(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Messages a replay would send per minute and partition, per minute and in total (0 when none)."""
     rng = _range(**{**EDGE_RANGE, **params})
     listing, log = _inputs(spark, tables_dir)
     pend = R.pending(listing, log, rng)
@@ -108,6 +111,7 @@ def replay_counts(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
 
 
 def pending_objects(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Objects of the range still to be sent: strictly after each partition's checkpoint."""
     rng = _range(**{**EDGE_RANGE, **params})
     listing, log = _inputs(spark, tables_dir)
     return R.pending(listing, log, rng, extra=()).select(
@@ -116,6 +120,7 @@ def pending_objects(spark: SparkSession, tables_dir: str, **params) -> DataFrame
 
 
 def resume_status(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """For each minute and partition of the range, whether a rerun sends all, part or none of it."""
     rng = _range(**{**EDGE_RANGE, **params})
     listing, log = _inputs(spark, tables_dir)
     objs = R.range_objects(listing, rng, extra=())
@@ -151,6 +156,7 @@ def merge_checkpoints(spark: SparkSession, tables_dir: str, **params) -> DataFra
 
 
 def latest_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current value of every checkpoint key: the row of its highest version."""
     return C.latest_checkpoints(read_table(spark, tables_dir, "replay_checkpoints"))
 
 
@@ -158,29 +164,35 @@ def read_checkpoints(
     spark: SparkSession, tables_dir: str, prefix: str = "ro_",
     start: str = "202510312350", end: str = "202511010009",
 ) -> DataFrame:
+    """Saved position of each partition for exactly one range and prefix."""
     return C.read_checkpoints(read_table(spark, tables_dir, "replay_checkpoints"), prefix, start, end)
 
 
 def checkpoint_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per checkpoint key: log rows, distinct writes, repeats, first and last write."""
     return C.checkpoint_history(read_table(spark, tables_dir, "replay_checkpoints"))
 
 
 def checkpoint_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which checkpoint keys parse as a range checkpoint id, and their parts."""
     return C.checkpoint_key_check(read_table(spark, tables_dir, "replay_checkpoints"))
 
 
 def dangling_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkpoints whose current value names no object in the archive."""
     listing, log = _inputs(spark, tables_dir)
     return C.dangling_checkpoints(C.latest_checkpoints(log), listing)
 
 
 def skipped_late_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects a batch replay skips because they landed behind a checkpoint already written."""
     listing, log = _inputs(spark, tables_dir)
     man = M.archive_manifest(listing, None, strict=False, extra=("modified_at",))
     return C.skipped_late_objects(C.parsed_latest(log), man)
 
 
 def replay_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per checkpointed range and partition, objects already sent and still to send."""
     listing, log = _inputs(spark, tables_dir)
     man = M.archive_manifest(listing, None, strict=False)
     return C.replay_progress(C.parsed_latest(log), man)
@@ -194,36 +206,44 @@ def _requests(spark, tables_dir):
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's bounds checked as calendar minutes, with its length in minutes."""
     return Q.validate_requests(_requests(spark, tables_dir))
 
 
 def minute_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every calendar minute of each valid request's range with its archive folder prefix."""
     return Q.request_minutes(Q.validated(_requests(spark, tables_dir))).select("request_id", "minute_id", "prefix")
 
 
 def request_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes of each valid request's range in which its source topic has no object."""
     man = M.archive_manifest(read_listing(spark, tables_dir), None, strict=False)
     return Q.request_gaps(_requests(spark, tables_dir), man)
 
 
 def target_partition_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source partitions in each request's range that its target topic lacks."""
     man = M.archive_manifest(read_listing(spark, tables_dir), None, strict=False)
     return Q.target_partition_check(_requests(spark, tables_dir), man, read_table(spark, tables_dir, "topic_layout"))
 
 
 def request_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose different range overlaps another of the same topics, so both resend the shared minutes."""
     return Q.request_overlap(_requests(spark, tables_dir))
 
 
 def repeated_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests submitted again within minutes under a new id, with the first of each chain."""
     return Q.repeated_requests(_requests(spark, tables_dir))
 
 
 def checkpoint_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose checkpoint ids coincide with those of other topics' requests."""
     return Q.checkpoint_key_collisions(_requests(spark, tables_dir))
 
 
 def replay_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status and message count of every request, each evaluated alone against the stored checkpoints."""
     listing, log = _inputs(spark, tables_dir)
     return RR.request_counts(
         spark, _requests(spark, tables_dir), listing, log, read_table(spark, tables_dir, "topic_layout")
@@ -231,6 +251,7 @@ def replay_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_queue_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All requests run in submission order, each seeing the commits of the earlier ones."""
     listing, log = _inputs(spark, tables_dir)
     return RR.run_queue(
         spark, _requests(spark, tables_dir), listing, log, read_table(spark, tables_dir, "topic_layout")
@@ -245,6 +266,7 @@ def _keyed(spark, tables_dir):
 
 
 def route_by_key(spark: SparkSession, tables_dir: str, n: int = 7) -> DataFrame:
+    """Partition of each keyed message from its key's last ``_`` token, over ``n`` partitions."""
     return K.route(read_table(spark, tables_dir, "keyed_messages"), n)
 
 
@@ -271,12 +293,15 @@ def publish_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyed_retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed messages that repeat the previous message of their producer batch."""
     return K.keyed_retry_duplicates(read_table(spark, tables_dir, "keyed_messages"))
 
 
 def keyed_publish_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per routed partition: messages, first and last sent, and messages created out of order."""
     return K.keyed_publish_order(*_keyed(spark, tables_dir))
 
 
 def keyed_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per routed partition: messages, null keys and the heaviest key with its count."""
     return K.keyed_batch_counts(*_keyed(spark, tables_dir))

@@ -27,6 +27,7 @@ def _path(tables_dir: str, name: str) -> str:
 def replay_stream(
     spark: SparkSession, tables_dir: str, source: str = "edge-events", target: str = "edge-replay"
 ) -> DataFrame:
+    """Stream the archive listing and publish each increment's records on their source partitions."""
     out = run_dir(spark, "replay-stream")
     listing = S.table_stream(spark, _path(tables_dir, "archive_objects"), S.LISTING_SCHEMA, max_files=1)
     S.replay_stream(listing, source, target, out).awaitTermination()
@@ -34,6 +35,7 @@ def replay_stream(
 
 
 def stream_archive_counts(spark: SparkSession, tables_dir: str, topics=("edge-events", "win.notices")) -> DataFrame:
+    """Stream the archive listing and keep objects and records per topic and minute, late objects included."""
     out = run_dir(spark, "archive-counts-stream")
     listing = S.table_stream(spark, _path(tables_dir, "archive_objects"), S.LISTING_SCHEMA, max_files=1)
     S.archive_counts_stream(listing, tuple(topics), out).awaitTermination()
@@ -41,6 +43,7 @@ def stream_archive_counts(spark: SparkSession, tables_dir: str, topics=("edge-ev
 
 
 def stream_keyed_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream keyed messages and publish each increment to the partitions their keys route to."""
     out = run_dir(spark, "keyed-publish-stream")
     keyed = S.table_stream(spark, _path(tables_dir, "keyed_messages"), S.KEYED_SCHEMA, max_files=1)
     layout = read_table(spark, tables_dir, "topic_layout")
@@ -49,6 +52,7 @@ def stream_keyed_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_checkpoint_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the checkpoint log into a table holding each key's latest value."""
     out = run_dir(spark, "checkpoint-compaction-stream")
     log = S.table_stream(spark, _path(tables_dir, "replay_checkpoints"), S.CHECKPOINT_LOG_SCHEMA, max_files=1)
     S.checkpoint_compaction_stream(log, out).awaitTermination()
