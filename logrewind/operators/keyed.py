@@ -4,17 +4,16 @@ Routing is a JVM-side expression (:mod:`logrewind.functions.routing`). Send
 order within a (topic, partition) is (batch_id, batch_pos). Send numbers come
 from range-partitioned numbering and neighbours meet through a join on them,
 never by gathering a whole partition, whose heaviest key may hold a large
-share of all messages. Retry detection looks only within one producer batch,
-whose size the producer bounds.
+share of all messages; retry detection works the same way within a batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.routing import route_by_key, unroutable_reason
-from .numbering import number_rows
+from .numbering import carry_from_run_start, number_rows
 
 
 def route(keyed: DataFrame, n: int) -> DataFrame:
@@ -53,21 +52,33 @@ def publish_by_key(keyed: DataFrame, layout: DataFrame) -> DataFrame:
 
 def keyed_retry_duplicates(keyed: DataFrame) -> DataFrame:
     """Messages equal (topic, key, value; null equals null) to the previous
-    message of their batch, with the first message of the run they repeat."""
-    w = Window.partitionBy("batch_id").orderBy("batch_pos", "msg_id")
-    same = (
-        F.col("target_topic").eqNullSafe(F.lag("target_topic").over(w))
-        & F.col("key").eqNullSafe(F.lag("key").over(w))
-        & F.col("value").eqNullSafe(F.lag("value").over(w))
-        & F.lag("msg_id").over(w).isNotNull()
+    message of their batch, with the first message of the run they repeat.
+
+    Messages are numbered within their batch by range partitioning; each
+    meets its predecessor through an equi-join on (batch, number), and the run's
+    first message is carried forward with :func:`carry_from_run_start`, so a
+    very large batch is never gathered in one task.
+    """
+    cols = ["msg_id", "batch_id", "batch_pos", "target_topic", "key", "value"]
+    numbered = number_rows(keyed.select(*cols), ["batch_id"], ["batch_pos", "msg_id"], "_i")
+    prev = numbered.select(
+        F.col("batch_id").alias("_pb"),
+        (F.col("_i") + 1).alias("_pi"),
+        F.col("target_topic").alias("_pt"),
+        F.col("key").alias("_pk"),
+        F.col("value").alias("_pv"),
     )
-    df = keyed.select("msg_id", "batch_id", "batch_pos", same.alias("_retry"))
-    wr = w.rowsBetween(Window.unboundedPreceding, 0)
-    df = df.select(
-        "msg_id", "batch_id", "_retry",
-        F.last(F.when(~F.col("_retry"), F.col("msg_id")), ignorenulls=True).over(wr).alias("original_id"),
+    same = (
+        F.col("_pi").isNotNull()
+        & F.col("target_topic").eqNullSafe(F.col("_pt"))
+        & F.col("key").eqNullSafe(F.col("_pk"))
+        & F.col("value").eqNullSafe(F.col("_pv"))
     )
-    return df.where(F.col("_retry")).select("msg_id", "original_id", "batch_id")
+    flagged = numbered.join(
+        prev, (F.col("batch_id") == F.col("_pb")) & (F.col("_i") == F.col("_pi")), "left"
+    ).select("msg_id", "batch_id", "_i", (~same).alias("_start"))
+    runs = carry_from_run_start(flagged, ["batch_id"], "_i", "_start", "msg_id", "original_id")
+    return runs.where(~F.col("_start")).select("msg_id", "original_id", "batch_id")
 
 
 def keyed_publish_order(keyed: DataFrame, layout: DataFrame) -> DataFrame:

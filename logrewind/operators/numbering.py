@@ -45,23 +45,56 @@ def number_rows(
     placed = (
         df.repartitionByRange(n, *group, *order)
         .sortWithinPartitions(*group, *order)
-        .select("*", F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias("_mid"))
+        .select("*", F.spark_partition_id().alias("__nr_task"), F.monotonically_increasing_id().alias("__nr_mid"))
         .checkpoint(eager=True)
     )
-    per_task = placed.groupBy(*group, "_task").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
+    per_task = placed.groupBy(*group, "__nr_task").agg(
+        F.count(F.lit(1)).alias("__nr_n"), F.min("__nr_mid").alias("__nr_first")
     )
-    before = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    keys = [f"_g{i}" for i in range(len(group))]
+    before = Window.partitionBy(*group).orderBy("__nr_task").rowsBetween(Window.unboundedPreceding, -1)
+    keys = [f"__nr_g{i}" for i in range(len(group))]
     starts = per_task.select(
         *[F.col(c).alias(k) for c, k in zip(group, keys)],
-        F.col("_task").alias("_t"),
-        "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
+        F.col("__nr_task").alias("__nr_t"),
+        "__nr_first",
+        F.coalesce(F.sum("__nr_n").over(before), F.lit(0)).alias("__nr_start"),
     )
     # Null group values must meet their own counts, so the join is null-safe.
-    cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(group, keys)] + [F.col("_task") == F.col("_t")]
+    cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(group, keys)] + [F.col("__nr_task") == F.col("__nr_t")]
     return placed.join(starts, cond).select(
         *df.columns,
-        (F.col("_start") + F.col("_mid") - F.col("_first")).cast("bigint").alias(name),
+        (F.col("__nr_start") + F.col("__nr_mid") - F.col("__nr_first")).cast("bigint").alias(name),
     )
+
+
+def carry_from_run_start(
+    df: DataFrame,
+    group: Sequence[str],
+    position: str,
+    is_start: str,
+    value: str,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: ``value`` of the nearest row at or before each row (by
+    ``position``, numbered densely from 0 in its group) whose ``is_start`` is
+    true; null before the first start.
+
+    This is a fill-forward without a window. A row at position ``i`` that is
+    the ``k``-th (from 0) row without a start has ``i - k`` starts at or before
+    it, so its run began at start number ``i - k - 1``; numbering the starts
+    and the other rows separately turns the lookup into an equi-join.
+    """
+    group = list(group)
+    starts = number_rows(df.where(F.col(is_start)), group, [position], "__nr_start_no")
+    others = number_rows(df.where(~F.col(is_start)), group, [position], "__nr_other_no")
+    keys = [f"__nr_k{i}" for i in range(len(group))]
+    lookup = starts.select(
+        *[F.col(c).alias(k) for c, k in zip(group, keys)],
+        F.col("__nr_start_no").alias("__nr_want"),
+        F.col(value).alias("__nr_carried"),
+    )
+    cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(group, keys)] + [
+        F.col("__nr_want") == F.col(position) - F.col("__nr_other_no") - 1
+    ]
+    filled = others.join(lookup, cond, "left").select(*df.columns, F.col("__nr_carried").alias(name))
+    return starts.select(*df.columns, F.col(value).alias(name)).unionByName(filled)

@@ -41,3 +41,26 @@ def test_numbers_are_dense_per_group_with_repeated_rows(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "g int, o int")
     assert number_rows(df, ["g"], ["o"]).count() == 0
+
+
+def test_carry_from_run_start_matches_fill_forward(spark):
+    import random
+
+    from logrewind.operators.numbering import carry_from_run_start
+
+    rnd = random.Random(5)
+    rows, want = [], {}
+    for g in (1, 2, None):
+        last = None
+        for i in range(1500 if g == 1 else 40):
+            # Long runs in group 1 cross task boundaries; rows before the first start get null.
+            start = i > 0 and rnd.random() < (0.002 if g == 1 else 0.3)
+            value = 1000 * (g or 0) + i
+            if start:
+                last = value
+            rows.append((g, i, start, value))
+            want[(g, i)] = value if start else last
+    df = spark.createDataFrame(rows, "g int, i long, s boolean, v long")
+    got = carry_from_run_start(df, ["g"], "i", "s", "v", "carried").collect()
+    assert len(got) == len(rows)
+    assert {(r.g, r.i): r.carried for r in got} == want
