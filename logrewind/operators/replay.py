@@ -93,9 +93,18 @@ def saved_positions(log: DataFrame, rng: ReplayRange) -> DataFrame:
     return C.read_checkpoints(log, rng.key_prefix, rng.start, rng.end)
 
 
-def pending(listing: DataFrame, log: DataFrame, rng: ReplayRange, extra=("content",), within=None) -> DataFrame:
-    """Objects of the range (or of its sub-range ``within``) still to be sent."""
-    return C.pending_objects(range_objects(listing, rng, extra, within), saved_positions(log, rng))
+def pending(
+    listing: DataFrame, log: DataFrame | None, rng: ReplayRange, extra=("content",), within=None, saved=None
+) -> DataFrame:
+    """Objects of the range (or of its sub-range ``within``) still to be sent.
+
+    ``saved`` may give the range's saved positions already read; otherwise
+    they are read from ``log``.
+    """
+    if saved is None:
+        saved = saved_positions(log, rng)
+    return C.pending_objects(range_objects(listing, rng, extra, within), saved)
+
 
 
 def to_messages(records: DataFrame, target: str) -> DataFrame:

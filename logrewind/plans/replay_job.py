@@ -19,11 +19,12 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.minutes import parse_minute_text
 from ..operators import checkpoints as C
 from ..operators import replay as R
-from ..sinks.store import CheckpointStore, TableSink
+from ..sinks.store import LOG_SCHEMA, CheckpointStore, TableSink
 
 
 @dataclass
@@ -64,20 +65,43 @@ def run_replay(
     rng: R.ReplayRange,
     run_id: str | None = None,
 ) -> ReplayResult:
-    """Replay ``rng`` from ``listing`` into ``sink``, committing to ``store``."""
+    """Replay ``rng`` from ``listing`` into ``sink``, committing to ``store``.
+
+    The range's checkpoints are read once; a run owns its checkpoint id, so
+    afterwards it applies its own commits (at most one row per source
+    partition per chunk) to that copy instead of reading the store again.
+    """
     result = ReplayResult(run_id or uuid.uuid4().hex[:12])
     if rng.reversed:
         return result
+    known = _range_checkpoints(store.log(), rng)
     for lo, hi in hour_chunks(rng.start, rng.end):
-        log = store.log()
-        objs = R.pending(listing, log, rng, extra=("content",), within=(lo, hi))
-        names_only = R.pending(listing, log, rng, extra=(), within=(lo, hi))
+        saved = R.saved_positions(spark.createDataFrame(list(known.values()), LOG_SCHEMA), rng)
+        objs = R.pending(listing, None, rng, extra=("content",), within=(lo, hi), saved=saved)
+        # The same plan without bodies: Catalyst prunes content from its scan.
+        names_only = objs.drop("content")
         sent = sink.write(R.messages(objs, rng.target), result.run_id, lo)
-        committed = store.append(C.commit_rows(names_only, rng.key_prefix, rng.start, rng.end))
+        commit = C.commit_rows(names_only, rng.key_prefix, rng.start, rng.end).select("checkpoint_key", "object_key")
+        rows = commit.collect()
+        committed = store.append(spark.createDataFrame(rows, commit.schema))
+        for r in rows:
+            version = known[r.checkpoint_key][2] + 1 if r.checkpoint_key in known else 1
+            known[r.checkpoint_key] = (r.checkpoint_key, r.object_key, version, None)
         result.chunks.append(ChunkResult(lo, int(sent), committed))
     return result
 
 
+def _range_checkpoints(log: DataFrame, rng: R.ReplayRange) -> dict:
+    """Latest log row of each key of this range's checkpoint id, by key
+    (at most a few per source partition)."""
+    stem = f"{rng.key_prefix}{rng.start}_{rng.end}_"
+    latest = C.latest_checkpoints(log.where(F.col("checkpoint_key").startswith(stem)))
+    return {
+        r.checkpoint_key: (r.checkpoint_key, r.object_key, r.version, r.written_at)
+        for r in latest.select("checkpoint_key", "object_key", "version", "written_at").collect()
+    }
+
+
 def replay_into_tables(
     spark: SparkSession,
     listing: DataFrame,
