@@ -40,6 +40,7 @@ class CheckpointStore:
         self.spark = spark
         self.path = path
         self.base = base.select(*LOG_COLUMNS) if base is not None else None
+        self._top: int | None = None
 
     def own_log(self) -> DataFrame:
         """Only the rows this store appended."""
@@ -56,8 +57,14 @@ class CheckpointStore:
         after the log's highest; the latest value of a key is still its row of
         highest version. The rows land in one job (all or nothing). Returns
         the number of rows written.
+
+        The log's highest version is read on the first commit and then
+        continued from; keys of one checkpoint id are written by one run at a
+        time, so each key's versions still only increase.
         """
-        top = self.log().agg(F.max("version")).first()[0] or 0
+        if self._top is None:
+            self._top = self.log().agg(F.max("version")).first()[0] or 0
+        top = self._top
         obs = Observation(f"commit_{uuid.uuid4().hex[:12]}")
         out = rows.select(
             "checkpoint_key",
@@ -66,6 +73,7 @@ class CheckpointStore:
             F.current_timestamp().alias("written_at"),
         ).observe(obs, F.count(F.lit(1)).alias("rows"))
         out.coalesce(1).write.mode("append").parquet(self.path)
+        self._top = top + 1
         return int(obs.get.get("rows", 0))
 
 
