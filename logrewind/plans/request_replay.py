@@ -26,7 +26,7 @@ from ..operators import checkpoints as C
 from ..operators import decode as D
 from ..operators import manifest as M
 from ..operators import requests as Q
-from ..session import run_dir
+from ..session import run_dir, work_dir
 from ..sinks.store import CheckpointStore
 
 
@@ -125,6 +125,7 @@ def run_queue(
     calendar-hour chunk; a failed run keeps the commits of chunks before the
     failing one. Returns status and messages sent per request."""
     out_dir = out_dir or run_dir(spark, "request-queue")
+    work_dir(spark)
     v = Q.validated(requests)
     valid = v.where(F.col("valid"))
     w = Window.partitionBy("stem").orderBy("submitted_at", "request_id")
@@ -139,9 +140,11 @@ def run_queue(
     rounds = ranked.agg(F.max("_round")).first()[0] or 0
     for r in range(1, rounds + 1):
         these = ranked.where(F.col("_round") == r)
+        # The round's (request, object) rows feed both its results and its
+        # commit, so they are evaluated once and read twice.
         ev = _evaluate(
             req_objs.join(these.select("request_id"), "request_id", "left_semi"), health, store.log(), these, layout
-        )
+        ).checkpoint(eager=True)
         first_fail = ev.where(F.col("fails")).groupBy("request_id").agg(F.min("hour").alias("_fail_hour"))
         sent = (
             ev.where(F.col("pending"))
