@@ -5,7 +5,7 @@ sketches against exact answers."""
 
 import math
 import os
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pandas as pd
 import pytest
