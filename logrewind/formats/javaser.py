@@ -68,12 +68,15 @@ class _ClassDesc:
 
 
 class _Reader:
-    __slots__ = ("buf", "pos", "handles")
+    __slots__ = ("buf", "pos", "handles", "pair_desc", "bytes_desc")
 
     def __init__(self, buf: bytes):
         self.buf = buf
         self.pos = 0
         self.handles: list = []
+        # Handles of the Tuple2 and byte[] class descriptors, once read.
+        self.pair_desc = -1
+        self.bytes_desc = -1
 
     def take(self, n: int) -> bytes:
         end = self.pos + n
@@ -135,7 +138,11 @@ class _Reader:
             raise UnpackError(f"unexpected class {name!r}")
         self.take(8)  # serialVersionUID differs between Scala versions; not checked
         desc = _ClassDesc(name, [], None)
-        self.new_handle(desc)
+        handle = self.new_handle(desc)
+        if name == PAIR_CLASS:
+            self.pair_desc = handle
+        elif name == BYTES_CLASS:
+            self.bytes_desc = handle
         flags = self.byte()
         if flags & 0x01 or flags & 0x04 or not flags & 0x02:
             raise UnpackError(f"unsupported serialization flags 0x{flags:02x} for {name}")
@@ -213,6 +220,62 @@ class _Reader:
         self.handles[slot] = v
         return v
 
+    def common_pair(self):
+        """Read the usual shape of a pair after the first: a new Tuple2 of an
+        already described class, a short string or null, and a new byte array
+        of an already described class or null. Returns None, with nothing
+        consumed, for any other shape; :meth:`pair` then reads it."""
+        buf, q, end = self.buf, self.pos, len(self.buf)
+        if self.pair_desc < 0 or q + 7 > end or buf[q] != TC_OBJECT or buf[q + 1] != TC_REFERENCE:
+            return None
+        if _I32(buf, q + 2)[0] - BASE_HANDLE != self.pair_desc or not self.handles[self.pair_desc].key_first:
+            return None
+        q += 6
+        tc = buf[q]
+        if tc == TC_STRING:
+            if q + 3 > end:
+                return None
+            stop = q + 3 + _U16(buf, q + 1)[0]
+            if stop > end:
+                return None
+            key = decode_modified_utf8(buf[q + 3:stop])
+            new_key = True
+            q = stop
+        elif tc == TC_NULL:
+            key, new_key = None, False
+            q += 1
+        else:
+            return None
+        if q >= end:
+            return None
+        tc = buf[q]
+        if tc == TC_ARRAY:
+            if self.bytes_desc < 0 or q + 10 > end or buf[q + 1] != TC_REFERENCE:
+                return None
+            if _I32(buf, q + 2)[0] - BASE_HANDLE != self.bytes_desc:
+                return None
+            size = _I32(buf, q + 6)[0]
+            stop = q + 10 + size
+            if size < 0 or stop > end:
+                return None
+            value = bytes(buf[q + 10:stop])
+            new_value = True
+            q = stop
+        elif tc == TC_NULL:
+            value, new_value = None, False
+            q += 1
+        else:
+            return None
+        # Handles in the order the general reader assigns them: pair, key, value.
+        p = (key, value)
+        self.handles.append(p)
+        if new_key:
+            self.handles.append(key)
+        if new_value:
+            self.handles.append(value)
+        self.pos = q
+        return p
+
     def pair(self):
         tc = self.byte()
         if tc == TC_REFERENCE:
@@ -260,4 +323,8 @@ def unpack_pairs(data: bytes) -> list[tuple[str | None, bytes | None]]:
     if size < 0:
         raise UnpackError("negative array length")
     # Like ObjectInputStream.readObject, bytes after the array are not read.
-    return [r.pair() for _ in range(size)]
+    out = []
+    for _ in range(size):
+        p = r.common_pair()
+        out.append(p if p is not None else r.pair())
+    return out
