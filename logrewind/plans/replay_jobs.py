@@ -258,6 +258,19 @@ def request_queue_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def request_queue_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the request queue and reports each failed request: the calendar
+    hour its run stopped in, why (unparsable name, undecodable object, or a
+    partition missing on the target), and an object of that hour that caused
+    it, so operators know what to fix before resubmitting."""
+    listing, log = _inputs(spark, tables_dir)
+    out = run_dir(spark, "request-queue")
+    RR.run_queue(
+        spark, _requests(spark, tables_dir), listing, log, read_table(spark, tables_dir, "topic_layout"), out
+    )
+    return RR.queue_failures(spark, out)
+
+
 # -- keyed messages -------------------------------------------------------------
 
 

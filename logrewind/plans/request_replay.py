@@ -82,11 +82,18 @@ def _evaluate(req_objs: DataFrame, health: DataFrame, log: DataFrame, requests:
     fails = F.col("bad_name") | (pending & undecodable) | (
         pending & ~undecodable & (F.col("records") > 0) & no_partition
     )
+    # Why a row fails its request, in this order of precedence.
+    reason = (
+        F.when(F.col("bad_name"), F.lit("unparsable_name"))
+        .when(pending & undecodable, F.lit("undecodable"))
+        .when(fails, F.lit("missing_partition"))
+    )
     return rows.select(
         "request_id", "object_key", "partition_id", "minute_id", "batch_offset", "stem",
         hour_id(F.col("minute_id")).alias("hour"),
         pending.alias("pending"),
         fails.alias("fails"),
+        reason.alias("fail_reason"),
         F.coalesce(F.col("records"), F.lit(0)).alias("records"),
     )
 
@@ -159,6 +166,16 @@ def run_queue(
             F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages"),
         )
         result.write.mode("overwrite").parquet(f"{out_dir}/results/round={r}")
+        # The failing chunk of each failed request: the first reason by
+        # precedence among its failing rows, and the least such object key.
+        rank = F.when(F.col("fail_reason") == "unparsable_name", 0).when(F.col("fail_reason") == "undecodable", 1).otherwise(2)
+        failing = ev.where(F.col("fails")).join(first_fail, "request_id").where(F.col("hour") == F.col("_fail_hour"))
+        failing.groupBy("request_id").agg(
+            F.min(F.struct(rank.alias("_rank"), F.col("fail_reason").alias("reason"), F.col("object_key").alias("key"))).alias("_f"),
+            F.first("_fail_hour").alias("fail_hour"),
+        ).select(
+            "request_id", "fail_hour", F.col("_f.reason").alias("reason"), F.col("_f.key").alias("object_key")
+        ).write.mode("overwrite").parquet(f"{out_dir}/failures/round={r}")
         last = F.max(F.struct("minute_id", "batch_offset", "object_key"))
         commit = sent.groupBy("stem", "partition_id").agg(last.alias("_last")).select(
             F.concat(F.col("stem"), F.col("partition_id").cast("string")).alias("checkpoint_key"),
@@ -173,3 +190,14 @@ def run_queue(
         "request_id", F.lit("invalid").alias("status"), F.lit(None).cast("bigint").alias("messages")
     )
     return ran.unionByName(invalid)
+
+
+def queue_failures(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Failed requests of a queue run into ``out_dir``: the hour each stopped
+    in, why, and an object of that hour that caused it."""
+    try:
+        return spark.read.parquet(f"{out_dir}/failures").drop("round")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], "request_id bigint, fail_hour bigint, reason string, object_key string")
+        raise

@@ -78,9 +78,10 @@ def _chunks(s, e):
     return out
 
 
-def _run(req, objects, checkpoints, parts, chunked):
+def _run(req, objects, checkpoints, parts, chunked, failures=None):
     """Replay one request against ``checkpoints`` (updated in place when
-    ``chunked``); return (status, messages)."""
+    ``chunked``); return (status, messages). A failed chunked run adds
+    (hour, reason, object) to ``failures``."""
     s, e = _minute(req.range_start), _minute(req.range_end)
     if s is None or e is None:
         return "invalid", None
@@ -103,10 +104,15 @@ def _run(req, objects, checkpoints, parts, chunked):
                 continue
             if pos is None or (o["minute"], o["offset"], o["key"]) > pos:
                 pending.append(o)
+        reasons = [(0, "unparsable_name", o["key"]) for o in objs if o["bad"]]
         for o in pending:
-            if o["records"] is None or (o["records"] > 0 and (n is None or o["partition"] >= n)):
-                failed = True
-        if failed:
+            if o["records"] is None:
+                reasons.append((1, "undecodable", o["key"]))
+            elif o["records"] > 0 and (n is None or o["partition"] >= n):
+                reasons.append((2, "missing_partition", o["key"]))
+        if failed or reasons:
+            if failures is not None and chunked:
+                failures[req.request_id] = (lo // 100 * 100, *min(reasons)[1:])
             return "failed", (sent if chunked else None)
         sent += sum(o["records"] for o in pending)
         if chunked:
@@ -132,9 +138,11 @@ def test_request_counts(spark, world):
 def test_request_queue(spark, world):
     tables, objects, checkpoints, requests, parts = world
     state = dict(checkpoints)
-    want = []
+    want, failures = [], {}
     for r in requests.sort_values(["submitted_at", "request_id"]).itertuples(index=False):
-        want.append((r.request_id, *_run(r, objects, state, parts, chunked=True)))
+        want.append((r.request_id, *_run(r, objects, state, parts, chunked=True, failures=failures)))
     got = RJ.request_queue_replay(spark, tables).toPandas()
     got_rows = sorted((int(a), b, None if pd.isna(c) else int(c)) for a, b, c in zip(got.request_id, got.status, got.messages))
     assert got_rows == sorted(want)
+    got = RJ.request_queue_failures(spark, tables).collect()
+    assert {r.request_id: (r.fail_hour, r.reason, r.object_key) for r in got} == failures
