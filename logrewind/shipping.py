@@ -1,13 +1,14 @@
 """Make this package importable in Python workers.
 
-Decoding runs Python code on executors. When the package is not installed on
-the cluster, the first decoding job zips it into the work folder and adds it
-with ``addPyFile``, once per Spark context.
+Decoding runs Python code on executors. The first such job of a Spark context zips the
+package on the driver and adds it with ``addPyFile``: executors fetch it from the
+driver, so neither an installed package nor a shared folder is needed.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -17,27 +18,15 @@ _shipped: set[str] = set()
 
 def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
-    ident = sc.applicationId
-    if ident in _shipped:
+    if sc.applicationId in _shipped:
         return
-    from .session import run_dir
-
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = run_dir(spark, "pyfiles")
-    local_target = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local_target:
-        # A shared remote folder: rely on the package being installed or passed
-        # with --py-files.
-        _shipped.add(ident)
-        return
-    os.makedirs(local_target, exist_ok=True)
-    archive = os.path.join(local_target, "logrewind.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="logrewind-"), "logrewind.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
-                    rel = os.path.relpath(full, os.path.dirname(pkg_dir))
-                    zf.write(full, rel)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
-    _shipped.add(ident)
+    _shipped.add(sc.applicationId)
