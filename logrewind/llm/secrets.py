@@ -62,7 +62,7 @@ def most_entropy(string: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
 
     def step(state: Column, i: Column) -> Column:
-        inner = F.substr(string, i - (WINDOW - 2), F.lit(WINDOW - 1))
+        inner = F.substr(string, F.greatest(i - (WINDOW - 2), F.lit(1)), F.least(i, F.lit(WINDOW - 1)))
         change = F.lit(0.0)
         for sign, at in ((1, i + 1), (-1, i - (WINDOW - 1))):
             char = F.substr(string, at, F.lit(1))
