@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from .minutes import minute_ts
 
-KEY_PATTERN = r"^(.*)([0-9]{12})_([0-9]{12})_([0-9]+)$"
+KEY_PATTERN = r"(?s)^(.*)([0-9]{12})_([0-9]{12})_([0-9]+)\z"
 
 DEFAULT_PREFIX_SEPARATOR = ">"
 

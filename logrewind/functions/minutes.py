@@ -41,7 +41,7 @@ def minute_ts(text: Column) -> Column:
     Null unless the text is exactly 12 ASCII digits forming a real calendar
     minute (month 1-12, an existing day, hour 0-23, minute 0-59).
     """
-    ok = text.rlike("^[0-9]{12}$")
+    ok = text.rlike(r"^[0-9]{12}\z")
     ts = F.try_make_timestamp_ntz(
         F.substring(text, 1, 4).cast("int"),
         F.substring(text, 5, 2).cast("int"),

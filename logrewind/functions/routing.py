@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 def _trimmed(key: Column) -> Column:
-    return F.regexp_replace(key, "_+$", "")
+    return F.regexp_replace(key, r"_+\z", "")
 
 
 def key_suffix(key: Column) -> Column:
@@ -27,7 +27,7 @@ def key_suffix(key: Column) -> Column:
 def suffix_number(key: Column) -> Column:
     """The suffix as a 32-bit integer, or null when it is not one."""
     s = key_suffix(key)
-    return F.when(s.rlike("^[+-]?[0-9]+$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("int"))
 
 
 def route_by_key(key: Column, n: Column | int) -> Column:

@@ -8,6 +8,8 @@ reducing on read acts as an upsert. Keys are compared exactly.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +64,7 @@ def read_checkpoints(log: DataFrame, prefix: str, start: str, end: str) -> DataF
     part_text = F.substring(F.col("checkpoint_key"), len(stem) + 1, 1 << 30)
     return (
         latest_checkpoints(log.where(F.col("checkpoint_key").startswith(stem)))
-        .where(part_text.rlike("^[0-9]+$") & part_text.try_cast("int").isNotNull())
+        .where(part_text.rlike(r"^[0-9]+\z") & part_text.try_cast("int").isNotNull())
         .withColumn("partition_id", part_text.try_cast("int"))
         # '07' and '7' are different keys; only the canonical spelling is this range's.
         .where(F.col("partition_id").cast("string") == part_text)
@@ -104,50 +106,23 @@ def after_position() -> F.Column:
     return F.col("ck_object_key").isNull() | (obj_pos > ck_pos)
 
 
-# Most saved positions inlined into a predicate; more fall back to a join.
-INLINE_POSITIONS = 4096
-
-
-def pending_objects(manifest: DataFrame, saved: DataFrame, inline_limit: int = INLINE_POSITIONS) -> DataFrame:
+def pending_objects(manifest: DataFrame, saved: DataFrame) -> DataFrame:
     """Objects strictly after their partition's saved position.
 
-    ``saved`` has at most one row per source partition. Up to ``inline_limit``
-    positions become a literal map in the filter: a filter on key-derived
-    columns lets a ``binaryFile`` scan skip already-sent objects unopened,
-    which a join cannot. Beyond the limit the positions are joined instead
-    (broadcast, as they are still bounded by the partition count).
+    ``saved`` has at most one row per source partition. The positions become one
+    literal map in the filter: a filter on key-derived columns lets a
+    ``binaryFile`` scan skip already-sent objects unopened, which a join cannot.
     """
-    pos = positions(saved)
-    rows = pos.limit(inline_limit + 1).collect()
-    if len(rows) <= inline_limit:
-        return manifest.where(_after_positions(rows))
-    pos = F.broadcast(pos)
-    return (
-        manifest.join(pos, "partition_id", "left")
-        .where(after_position())
-        .drop("ck_minute_id", "ck_batch_offset", "ck_object_key")
-    )
-
-
-def _after_positions(rows) -> F.Column:
-    """``after_position`` with the positions given as literals."""
+    rows = positions(saved).collect()
     if not rows:
-        return F.lit(True)
-    entries = []
-    for r in rows:
-        entries += [
-            F.lit(r.partition_id),
-            F.struct(
-                F.lit(r.ck_minute_id).cast("bigint").alias("m"),
-                F.lit(r.ck_batch_offset).cast("bigint").alias("o"),
-                F.lit(r.ck_object_key).alias("k"),
-            ),
-        ]
-    ck = F.try_element_at(F.create_map(*entries), F.col("partition_id"))
+        return manifest
+    text = json.dumps({r.partition_id: {"m": r.ck_minute_id, "o": r.ck_batch_offset, "k": r.ck_object_key} for r in rows})
+    known = F.from_json(F.lit(text), "map<string,struct<m:bigint,o:bigint,k:string>>")
+    ck = F.try_element_at(known, F.col("partition_id").cast("string"))
     obj_pos = F.struct(
         F.col("minute_id").alias("m"), F.col("batch_offset").alias("o"), F.col("object_key").alias("k")
     )
-    return ck.isNull() | (obj_pos > ck)
+    return manifest.where(ck.isNull() | (obj_pos > ck))
 
 
 def resume_status(manifest: DataFrame, saved: DataFrame, prefix: str, start: str, end: str) -> DataFrame:

@@ -19,6 +19,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..formats.codecs import DecompressError, decompress
@@ -215,3 +216,9 @@ def summarize_objects(df: DataFrame, keep: Sequence[str] = ("object_key",)) -> D
             yield _out_batch(batch, keep, list(range(len(keys))), extra, arrow_schema)
 
     return _prepare(df, keep).mapInArrow(run, schema)
+
+
+def decodable(summary: DataFrame) -> DataFrame:
+    """``summary`` unchanged, but an object that could not be decoded fails the query, naming its path."""
+    message = F.concat(F.lit("cannot decode archive object "), F.col("object_key"))
+    return summary.where(F.when(F.col("status") == "ok", F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))

@@ -51,26 +51,28 @@ def archive_manifest(
     topic: str | None = None,
     strict: bool = True,
     extra: tuple[str, ...] = (),
+    minutes: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Typed table of archived objects: topic, minute, partition, offset, count, codec.
 
     Folder markers and keys outside partition folders are ignored. With
     ``strict`` an unparsable name under a partition folder fails the query,
-    naming its path, as soon as that row is evaluated (so a filter on minute or
-    partition applied later still lets the rest of the archive be read);
-    otherwise such names are left out. ``extra`` keeps more listing columns,
-    such as ``content`` or ``modified_at``.
+    naming its path; otherwise such names are left out. ``minutes`` keeps the
+    objects whose folder minute lies in an inclusive range, and only names in it
+    are checked. ``extra`` keeps more listing columns, such as ``content`` or
+    ``modified_at``.
     """
     df = classify(listing).where(
         F.col("stray_reason").isNull() | (F.col("stray_reason") == "bad_name")
     )
     if topic is not None:
         df = df.where(F.col("topic") == topic)
+    if minutes is not None:
+        df = df.where(F.col("minute_id").between(*map(F.lit, minutes)))
     if strict:
-        checked_key = F.when(F.col("stray_reason").isNull(), F.col("object_key")).otherwise(
-            F.raise_error(F.concat(F.lit("unparsable archive object name: "), F.col("object_key")))
-        )
-        df = df.withColumn("object_key", checked_key)
+        # In a filter, not a column: the check must run whichever columns are used later.
+        message = F.concat(F.lit("unparsable archive object name: "), F.col("object_key"))
+        df = df.where(F.when(F.col("stray_reason").isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
     else:
         df = df.where(F.col("stray_reason").isNull())
     return df.select(*MANIFEST_COLUMNS, *extra)
@@ -108,8 +110,3 @@ def misfiled_objects(manifest: DataFrame) -> DataFrame:
 def discover_partitions(manifest: DataFrame) -> DataFrame:
     """The source partitions present in each minute, with their object counts."""
     return manifest.groupBy("minute_id", "partition_id").agg(F.count(F.lit(1)).alias("objects"))
-
-
-def in_range(manifest: DataFrame, start: int, end: int) -> DataFrame:
-    """Objects whose folder minute lies in the inclusive range."""
-    return manifest.where(F.col("minute_id").between(F.lit(start), F.lit(end)))

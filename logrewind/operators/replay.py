@@ -33,7 +33,7 @@ class ReplayRange:
     start: str
     end: str
     prefix: str | None = None
-    period: str = "minutely"
+    period: str | None = None
 
     def __post_init__(self):
         # Both bounds are validated before any Spark work.
@@ -48,34 +48,21 @@ class ReplayRange:
     def reversed(self) -> bool:
         return parse_minute_text(self.start) > parse_minute_text(self.end)
 
-    def hour_prefixes(self, within: tuple[str, str] | None = None) -> list[str]:
-        """Key prefixes of the hour folders the range touches (for scan pushdown)."""
-        import datetime as dt
-
-        lo, hi = within or (self.start, self.end)
-        s = parse_minute_text(lo).replace(minute=0)
-        e = parse_minute_text(hi)
-        out = []
-        while s <= e:
-            out.append(f"topics/{self.source}/{self.period}/{s:%Y/%m/%d/%H}/")
-            s += dt.timedelta(hours=1)
-        return out
-
 
 def range_listing(listing: DataFrame, rng: ReplayRange, within=None) -> DataFrame:
-    """Listing rows under the hour folders of the range (or of ``within``, a
-    sub-range of it).
+    """Listing rows that the range (or ``within``, a sub-range of it) can hold.
 
-    ``startswith`` filters reach the Parquet scan, so a listing table sorted by
-    key skips row groups of other hours.
+    The bounds are plain comparisons of the key, which reach the Parquet scan: one
+    lower and one upper bound when the range names its period folder, else the
+    topic's prefix. Objects in any period folder belong to the archive.
     """
     if rng.reversed:
         return listing.where(F.lit(False))
-    prefixes = rng.hour_prefixes(within)
-    cond = F.lit(False)
-    for p in prefixes:
-        cond = cond | F.col("object_key").startswith(p)
-    return listing.where(cond)
+    topic = f"topics/{rng.source}/"
+    if rng.period is None:
+        return listing.where(F.col("object_key").startswith(topic))
+    lo, hi = (f"{topic}{rng.period}/{parse_minute_text(x):%Y/%m/%d/%H/%M}/" for x in within or (rng.start, rng.end))
+    return listing.where((F.col("object_key") >= lo) & (F.col("object_key") < f"{hi[:-1]}0"))
 
 
 def range_objects(listing: DataFrame, rng: ReplayRange, extra=("content",), within=None) -> DataFrame:
@@ -85,8 +72,7 @@ def range_objects(listing: DataFrame, rng: ReplayRange, extra=("content",), with
     Unparsable names in the range fail the query, naming the path.
     """
     lo, hi = within or (rng.start, rng.end)
-    man = M.archive_manifest(range_listing(listing, rng, within), rng.source, strict=True, extra=extra)
-    return M.in_range(man, int(lo), int(hi))
+    return M.archive_manifest(range_listing(listing, rng, within), rng.source, extra=extra, minutes=(int(lo), int(hi)))
 
 
 def saved_positions(log: DataFrame, rng: ReplayRange) -> DataFrame:

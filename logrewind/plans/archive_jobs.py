@@ -59,8 +59,8 @@ def scan_archive(
     start: str = "202510312200", end: str = "202511010329",
 ) -> DataFrame:
     """Objects of a topic whose folder minute lies in [start, end], with content."""
-    man = M.archive_manifest(_listing(spark, tables_dir), topic, extra=("content",))
-    return M.in_range(man, int(start), int(end)).select(
+    man = M.archive_manifest(_listing(spark, tables_dir), topic, extra=("content",), minutes=(int(start), int(end)))
+    return man.select(
         "object_key", "minute_id", "partition_id", "batch_offset", "codec", "content"
     )
 
@@ -71,12 +71,12 @@ def read_objects(
 ) -> DataFrame:
     """Complete bytes of each object in the range, failing if a length differs
     from the listed size."""
-    man = M.archive_manifest(_listing(spark, tables_dir), topic, extra=("content",))
+    man = M.archive_manifest(_listing(spark, tables_dir), topic, extra=("content",), minutes=(int(start), int(end)))
     length = F.coalesce(F.length("content"), F.lit(0)).cast("bigint")
     checked = F.when(length == F.col("size_bytes"), length).otherwise(
         F.raise_error(F.concat(F.lit("object size differs from listing: "), F.col("object_key")))
     )
-    return M.in_range(man, int(start), int(end)).select(
+    return man.select(
         "object_key", checked.alias("length"), F.coalesce("content", F.lit(b"")).alias("content")
     )
 
@@ -160,29 +160,29 @@ def corrupt_objects(spark: SparkSession, tables_dir: str, quarantine: bool = Tru
 
 def declared_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects whose name's record count differs from the records they hold."""
-    return S.declared_count_mismatch(summary(spark, tables_dir, REPORT_TOPICS))
+    return S.declared_count_mismatch(D.decodable(summary(spark, tables_dir, REPORT_TOPICS)))
 
 
 def batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many batches hold each number of records, per topic, with the cumulative share."""
-    return S.batch_sizes(summary(spark, tables_dir, REPORT_TOPICS))
+    return S.batch_sizes(D.decodable(summary(spark, tables_dir, REPORT_TOPICS)))
 
 
 def archive_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects, records and bytes per topic, minute and partition, with minute, topic and grand subtotals."""
-    return S.archive_volume(summary(spark, tables_dir, REPORT_TOPICS)).select(
+    return S.archive_volume(D.decodable(summary(spark, tables_dir, REPORT_TOPICS))).select(
         "topic", "minute_id", "partition_id", "objects", "records", "bytes"
     )
 
 
 def archive_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects, records and partitions per topic and calendar hour."""
-    return S.archive_volume_by_hour(summary(spark, tables_dir, REPORT_TOPICS))
+    return S.archive_volume_by_hour(D.decodable(summary(spark, tables_dir, REPORT_TOPICS)))
 
 
 def partition_skew(spark: SparkSession, tables_dir: str, topic: str = "edge-events") -> DataFrame:
     """Records per partition of a topic, with their share and ratio to the mean partition."""
-    return S.partition_skew(summary(spark, tables_dir, (topic,)))
+    return S.partition_skew(D.decodable(summary(spark, tables_dir, (topic,))))
 
 
 def codec_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

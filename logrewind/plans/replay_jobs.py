@@ -104,10 +104,7 @@ def replay_counts(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     listing, log = _inputs(spark, tables_dir)
     pend = R.pending(listing, log, rng)
     summ = D.summarize_objects(pend, keep=("object_key", "minute_id", "partition_id"))
-    checked = F.when(F.col("status") == "ok", F.col("records")).otherwise(
-        F.raise_error(F.concat(F.lit("cannot decode archive object "), F.col("object_key")))
-    )
-    return R.replay_counts(summ.withColumn("records", checked))
+    return R.replay_counts(D.decodable(summ))
 
 
 def pending_objects(spark: SparkSession, tables_dir: str, **params) -> DataFrame:

@@ -97,7 +97,7 @@ def archive_counts_stream(listing: DataFrame, topics: tuple[str, ...], out: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         man = M.archive_manifest(batch, None, strict=False, extra=("content",)).where(F.col("topic").isin(*topics))
-        summ = D.summarize_objects(man, keep=("object_key", "topic", "minute_id"))
+        summ = D.decodable(D.summarize_objects(man, keep=("object_key", "topic", "minute_id")))
         part = summ.groupBy("topic", "minute_id").agg(
             F.count(F.lit(1)).alias("objects"), F.coalesce(F.sum("records"), F.lit(0)).alias("records")
         )
