@@ -19,9 +19,10 @@ from ..operators import manifest as M
 from ..operators import replay as R
 from ..operators import requests as Q
 from ..session import run_dir, work_dir
-from ..sources.archive import read_listing, read_table
+from ..sinks.store import CheckpointStore, TableSink
+from ..sources.archive import read_listing, read_table, scan_files
 from . import request_replay as RR
-from .replay_job import replay_into_tables
+from .replay_job import ReplayResult, replay_into_tables, run_replay
 
 EDGE_RANGE = dict(
     source="edge-events", target="edge-replay", start="202510312350", end="202511010009",
@@ -49,6 +50,23 @@ def replay_range(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return msgs.select(*R.MESSAGE_COLUMNS)
 
 
+def resume_replay(
+    spark: SparkSession, tables_dir: str, out_dir: str, sink=None, archive_root: str | None = None, **params
+) -> ReplayResult:
+    """Replay one range, continuing from the progress kept in ``out_dir``; returns the message count per chunk.
+
+    A second run of a finished range sends nothing. Messages go to ``sink``, by default
+    Parquet files in ``out_dir``. Objects come from the files under ``archive_root`` if
+    it is given, else from the listing table.
+    """
+    rng = _range(**{**EDGE_RANGE, **params})
+    listing, log = _inputs(spark, tables_dir)
+    if archive_root is not None:
+        listing = scan_files(spark, archive_root, rng.source, start=rng.start, end=rng.end)
+    store = CheckpointStore(spark, f"{out_dir}/checkpoints", log)
+    return run_replay(spark, listing, store, sink or TableSink(f"{out_dir}/messages"), rng)
+
+
 def replay_chunked(
     spark: SparkSession, tables_dir: str, start: str = "202510312130", end: str = "202511010329", **params
 ) -> DataFrame:

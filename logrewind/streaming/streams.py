@@ -120,6 +120,7 @@ def keyed_publish_stream(keyed: DataFrame, layout: DataFrame, out: str, **kw) ->
         msgs = K.routed(batch, layout)
         (
             msgs.select("msg_id", "topic", "partition", "key", "value", "batch_id", "batch_pos")
+            .repartitionByRange("topic", "partition", "batch_id", "batch_pos")
             .sortWithinPartitions("topic", "partition", "batch_id", "batch_pos")
             .write.mode("overwrite")
             .parquet(_batch_path(out, "messages", batch_id))
