@@ -7,7 +7,9 @@ travels to Python as UTF-8 bytes, where ``bytes.split`` cuts exactly these runs.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +79,52 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+SPACE = re.compile(rb"[ \t-\r]")
+BLOCK = 1 << 18  # bytes hashed at once
+BASE = 0xD1342543DE82EF95
+
+
+@cache
+def byte_codes() -> np.ndarray:
+    """A random number for each byte; A-Z have those of a-z, white space has 0."""
+    codes = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
+    codes[list(UPPER)] = codes[list(LOWER)]
+    codes[[9, 10, 11, 12, 13, 32]] = 0
+    return codes
+
+
+@cache
+def powers(base: int, n: int) -> np.ndarray:
+    """base ** 0 to base ** (n - 1), modulo 2 ** 64."""
+    return np.multiply.accumulate(np.array([1] + [base] * (n - 1), np.uint64))
+
+
+def lower_word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash for each word of a text, A-Z counting as lower case.
+
+    A word's hash is the polynomial of its bytes, taken from running sums over the
+    text, so no word becomes a Python object. Long texts are cut between words.
+    """
+    found, at = [np.empty(0, np.uint64)], 0
+    while at < len(text):
+        cut = SPACE.search(text, at + BLOCK)
+        end = cut.end() if cut else len(text)
+        codes = byte_codes()[np.frombuffer(text, np.uint8, end - at, at)]
+        size = 1 << (end - at).bit_length()
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * powers(BASE, size)[: end - at])])
+        inside = np.concatenate([[False], codes != 0, [False]])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        first, last = edges[::2], edges[1::2]
+        found.append(mix((sums[last] - sums[first]) * powers(pow(BASE, -1, 2**64), size)[first]))
+        at = end
+    return np.concatenate(found)
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def window_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash for each run of ``width`` consecutive words, in order."""
     n = len(word_hashes) - width + 1

@@ -9,7 +9,7 @@ with a chance of about 2 in 100,000.
 Candidates are confirmed on their full shingle sets. Groups of copies are never
 expanded into pairs: documents with equal sets share one representative, and in
 each round a representative is compared with a single hub from its tables.
-Linked documents merge and need no more comparison. Once few hubs are confirmed,
+Linked documents merge and need no more comparison. Once a round links few documents,
 what is left is compared with the rest of its tables through the rarest shingles of each set,
 an exact filter: two sets that are similar enough always share one of them.
 """
@@ -17,43 +17,47 @@ an exact filter: two sets that are similar enough always share one of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .corpus import WordHashes, lower_words, map_batches, stored, utf8, window_hashes
+from .corpus import lower_word_hashes, map_batches, sorted_distinct, stored, utf8, window_hashes
 
 KEYS = 16  # keys in either collection
 ROWS = 3  # minhashes in a key
+WORDS = 8  # 64-bit words of a parity bitmap
 
 
-def shingle_set(hashes: np.ndarray, width: int) -> np.ndarray:
+def shingle_set(text: bytes, width: int) -> np.ndarray:
     """Sorted distinct shingles; a text shorter than one shingle is a single one."""
-    return np.unique(window_hashes(hashes, min(width, len(hashes)) or 1))
+    hashes = lower_word_hashes(text)
+    return sorted_distinct(window_hashes(hashes, min(width, len(hashes)) or 1))
 
 
 def minhash_keys(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     """Both collections of keys, one after the other, from a non-empty set."""
-    least = np.full(len(multipliers), np.iinfo(np.uint64).max)
-    for at in range(0, len(shingles), 4096):
-        least = np.minimum(least, (shingles[at : at + 4096, None] * multipliers).min(axis=0))
-    return window_hashes(least, ROWS)[::ROWS]
+    least = np.full(len(multipliers), np.iinfo(np.uint32).max)
+    upper = (shingles >> np.uint64(32)).astype(np.uint32)
+    for at in range(0, len(upper), 256):
+        least = np.minimum(least, (multipliers[:, None] * upper[at : at + 256]).min(axis=1))
+    return window_hashes(least.astype(np.uint64), ROWS)[::ROWS]
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, n_shingles, a digest of the set, and its minhash keys (both null when empty)."""
-    multipliers = np.random.default_rng(20).integers(0, 2**63, 2 * KEYS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+    multipliers = np.random.default_rng(20).integers(0, 2**32, 2 * KEYS * ROWS, np.uint32) | np.uint32(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             counts, digests, keys = [], [], []
             for text in batch.column(1).to_pylist():
-                found = shingle_set(hashes.of(lower_words(text)), width)
+                found = shingle_set(text, width)
                 counts.append(len(found))
                 digests.append(blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
                 keys.append(minhash_keys(found, multipliers).view(np.int64) if len(found) else None)
@@ -67,18 +71,28 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """One bit per hash slot: whether an odd number of the shingles falls in it.
+
+    Two sets differ in at least as many shingles as their bitmaps differ in bits.
+    """
+    slots = np.bincount((shingles & np.uint64(64 * WORDS - 1)).astype(np.int64), minlength=64 * WORDS)
+    return np.packbits(slots & 1).view(np.int64)
+
+
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """node (the doc_id) and its whole shingle set."""
+    """node (the doc_id), n (the size of its shingle set), the whole set, and the parity bitmap of the set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                sets = [shingle_set(hashes.of(lower_words(t)), width).view(np.int64) for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+                sets = [shingle_set(t, width) for t in part.column(1).to_pylist()]
+                columns = [pa.array(x, pa.list_(pa.int64())) for x in ([s.view(np.int64) for s in sets], [parities(s) for s in sets])]
+                counts = pa.array(map(len, sets), pa.int64())
+                yield pa.RecordBatch.from_arrays([part.column(0), counts, *columns], ["node", "n", "shingles", "bits"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), utf8("text")), run, "node long, shingles array<long>")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), utf8("text")), run, "node long, n long, shingles array<long>, bits array<long>")
 
 
 def tables(nodes: DataFrame) -> DataFrame:
@@ -100,28 +114,39 @@ def tables(nodes: DataFrame) -> DataFrame:
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (node, other) whose full sets are at least ``percent`` similar."""
+    sets = sets.select("node", "shingles")
     both = pairs.join(sets, "node").join(sets.select(F.col("node").alias("other"), F.col("shingles").alias("theirs")), "other")
     common = F.size(F.array_intersect("shingles", "theirs"))
     union = F.size("shingles") + F.size("theirs") - common
     return both.filter(100 * common >= percent * union).select("node", "other")
 
 
-def hub_pairs(entries: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+def may_link(percent: int) -> Column:
+    """Whether sets of ``n`` and ``other_n`` shingles can be similar enough, judged by their parity bitmaps."""
+    differ = reduce(add, (F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("other_bits")[i])) for i in range(WORDS)))
+    return differ * (100 + percent) <= (100 - percent) * (F.col("n") + F.col("other_n"))
+
+
+def hub_pairs(entries: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, turn: int) -> DataFrame:
     """For each node whose tables hold other groups, one node of another group to compare with.
 
     Each table entry offers one node, the first in an order that changes with ``turn``;
-    of those, the one offered most often is likely the most similar.
+    of those that can be similar enough, the one offered most often is likely the most similar.
     """
     now = entries.join(labels, "node")
     order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), F.col("node").alias("other"), F.col("label").alias("other_label"))
     hubs = now.groupBy("bucket").agg(F.min(order).alias("hub"), F.min("label").alias("a"), F.max("label").alias("z")).filter("a < z")
+    sizes = sets.select("node", "n", "bits")
     return (
         now.join(hubs, "bucket")
         .filter(F.col("label") != F.col("hub.other_label"))
         .groupBy("node", "label", "hub.other", "hub.other_label")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("offers"))
+        .join(sizes, "node")
+        .join(sizes.toDF("other", "other_n", "other_bits"), "other")
+        .filter(may_link(percent))
         .groupBy("node", "label")
-        .agg(F.max(F.struct("n", "other", "other_label")).alias("best"))
+        .agg(F.max(F.struct("offers", "other", "other_label")).alias("best"))
         .select("node", "label", "best.other", "best.other_label")
     )
 
@@ -132,26 +157,28 @@ def rare_shingle_pairs(entries: DataFrame, labels: DataFrame, sets: DataFrame, p
     Shingles are ranked from rare to common, rare meaning in few of the sets whose
     tables still hold several groups. Two sets of n and m shingles that are similar enough
     have percent * (n + m) / (100 + percent) in common, so that many must be left from the
-    rank of the first common one on in either set. Per shingle, the nodes of its largest
-    group are paired with the others only.
+    rank of the first common one on in either set (``left``). Per shingle, the nodes of its
+    largest group are paired with the others only. Pairs whose parity bitmaps prove that the
+    sets differ in too many shingles are left out by the join itself.
     """
     now = entries.join(labels, "node")
     mixed = now.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("z")).filter("a < z").select("bucket")
-    near = now.join(mixed, "bucket").select("node", "label").distinct().join(sets, "node")
-    each = stored(near.select("node", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "near-shingles")
-    ranked = each.join(each.groupBy("shingle").agg(F.count("*").alias("df")), "shingle").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("node").orderBy("df", "shingle"))
-    )
-    rare = ranked.filter((F.col("df") > 1) & (F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1))
-    rare = stored(rare.select("node", "label", "shingle", "n", (F.col("n") - F.col("rank") + 1).alias("left")), "rare-shingles")
+    near = now.join(mixed, "bucket").select("node", "label").distinct().join(sets.select("node", "n", "shingles"), "node")
+    each = stored(near.select("node", "label", "n", F.explode("shingles").alias("shingle")), "near-shingles")
+    shared = each.groupBy("shingle").agg(F.count("*").alias("df")).filter("df > 1")
+    common_first = Window.partitionBy("node").orderBy(F.desc("df"), F.desc("shingle"))
+    ranked = each.join(shared, "shingle").withColumn("left", F.row_number().over(common_first)).drop("df")
+    rare = ranked.filter(100 * F.col("left") >= percent * F.col("n"))
+    rare = stored(rare.join(sets.select("node", "bits"), "node"), "rare-shingles")
     largest = rare.groupBy("shingle", "label").agg(F.count("*").alias("size")).groupBy("shingle")
     largest = largest.agg(F.max(F.struct("size", "label")).alias("most"), F.count("*").alias("groups")).filter("groups > 1")
     mine = rare.join(largest, "shingle").filter("label != most.label").select(*rare.columns)
-    theirs = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "label", "left")))
+    theirs = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "label", "left", "bits")))
     return (
         mine.join(theirs, "shingle")
         .filter("label != other_label")
         .filter(F.least("left", "other_left") * (100 + percent) >= percent * (F.col("n") + F.col("other_n")))
+        .filter(may_link(percent))
         .select(F.greatest("node", "other_node").alias("node"), F.least("node", "other_node").alias("other"))
         .distinct()
     )
@@ -204,10 +231,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = stored(shingle_sets(texts, width), "shingle-sets")
     turn, productive = 0, True
     while productive:
-        pairs = stored(hub_pairs(entries, labels, turn), "hub-pairs")
+        pairs = stored(hub_pairs(entries, labels, sets, percent, turn), "hub-pairs")
         links = stored(confirmed(pairs, sets, percent).join(pairs, ["node", "other"]), "links")
         labels = merged(labels, links.select("label", "other_label"))
-        productive = 50 * links.count() > pairs.count()
+        productive = 50 * links.count() > labels.count()
         turn += 1
     rest = confirmed(stored(rare_shingle_pairs(entries, labels, sets, percent), "rest-pairs"), sets, percent)
     rest = rest.join(labels, "node").join(labels.toDF("other", "other_label"), "other")
