@@ -2,7 +2,10 @@
 
 import random
 
-from logrewind.llm.near_dups import keep_one_of_each, near_duplicates
+import numpy as np
+
+from logrewind.llm.corpus import lower_word_hashes, lower_words
+from logrewind.llm.near_dups import keep_one_of_each, near_duplicates, parities
 
 
 def shingles(text, width):
@@ -42,3 +45,19 @@ def test_keeps_one_row_of_each_group_and_rows_without_id(spark):
 
 def test_empty_table(make_docs):
     assert near_duplicates(make_docs(["a"]).filter("doc_id < 0")).count() == 0
+
+
+def test_bitmaps_never_differ_in_more_bits_than_the_sets_in_shingles():
+    rng = np.random.default_rng(5)
+    for size in (1, 30, 700, 5000):
+        a = np.unique(rng.integers(0, 2**63, size, np.uint64))
+        b = np.union1d(a[: size // 2], rng.integers(0, 2**63, size // 3, np.uint64))
+        bits = sum(int(x).bit_count() for x in (parities(a) ^ parities(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
+
+
+def test_word_hashes_match_words_across_blocks():
+    text = b"x" * 300_000 + b" \x0bAb\x00 cd\r\nab\x00 \xc3\x89 " * 60_000
+    words, hashes = lower_words(text), lower_word_hashes(text).tolist()
+    assert len(words) == len(hashes)
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
