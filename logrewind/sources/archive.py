@@ -61,11 +61,11 @@ def scan_files(
     spark: SparkSession,
     root: str,
     topic: str,
-    period: str = "minutely",
+    period: str | None = None,
     start: str | None = None,
     end: str | None = None,
 ) -> DataFrame:
-    """Listing of a topic's archive files under ``root``.
+    """Listing of a topic's archive files under ``root``, in all its period folders or in ``period``.
 
     With ``start`` and ``end`` only the folders of that inclusive minute range
     are listed, through one brace glob; a range without folders gives an empty
@@ -74,13 +74,13 @@ def scan_files(
     """
     if topic.startswith(("_", ".")) or "/" in topic:
         raise ValueError(f"unsupported topic name {topic!r}")
-    base = f"{root.rstrip('/')}/topics/{topic}/{period}"
+    folder = f"{root.rstrip('/')}/topics/{topic}"
     if start is not None and end is not None:
         if parse_minute_text(start) > parse_minute_text(end):
             return _empty_listing(spark)
-        path = base + "/{" + ",".join(_minute_globs(start, end)) + "}"
+        path = f"{folder}/{period or '*'}/{{{','.join(_minute_globs(start, end))}}}"
     else:
-        path = base
+        path = f"{folder}/{period}" if period else folder
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     try:
         df = reader.load(path)
@@ -88,8 +88,8 @@ def scan_files(
         if "PATH_NOT_FOUND" in str(exc) and start is not None:
             return _empty_listing(spark)
         raise
-    tail = re.escape(f"topics/{topic}/{period}/")
-    key = F.regexp_extract(F.col("_metadata.file_path"), f"^.*/({tail}[0-9]{{4}}/.*)$", 1)
+    tail = re.escape(f"topics/{topic}/") + (re.escape(period) if period else "[^/]+")
+    key = F.regexp_extract(F.col("_metadata.file_path"), f"^.*/({tail}/[0-9]{{4}}/.*)$", 1)
     return df.select(
         key.alias("object_key"),
         F.col("length").alias("size_bytes"),

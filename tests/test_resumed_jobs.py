@@ -4,7 +4,9 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+import archive_builder as B
 from logrewind.plans import replay_jobs as P
+from logrewind.sinks.store import LOG_SCHEMA
 from logrewind.sources.archive import read_listing
 from logrewind.streaming import jobs as S
 
@@ -28,6 +30,27 @@ def test_replay_from_archive_files_equals_that_from_the_listing(spark, sf001, tm
     assert found.total == P.planned_messages(spark, sf001, **times).count() > 0
 
 
+def test_archive_files_of_every_period_folder_are_sent(spark, tmp_path):
+    # A made-up archive: the second minute lies in another period folder.
+    keys = [B.object_key("clicks", 202402010000 + i, 0, i, 1) for i in range(3)]
+    keys[1] = keys[1].replace("/minutely/", "/hourly/")
+    objects = [(key, B.serialize([(f"k_{i}", b"v")])) for i, key in enumerate(keys)]
+    for key, body in objects:
+        path = tmp_path / "archive" / key
+        path.parent.mkdir(parents=True)
+        path.write_bytes(body)
+    tables = str(tmp_path / "tables")
+    B.listing(spark, objects).write.parquet(f"{tables}/archive_objects.parquet")
+    spark.createDataFrame([], LOG_SCHEMA).write.parquet(f"{tables}/replay_checkpoints.parquet")
+    job = {"source": "clicks", "target": "again", "start": "202402010000", "end": "202402010002", "prefix": "ro_"}
+    sent = {}
+    for route, root in (("table", None), ("files", str(tmp_path / "archive"))):
+        P.resume_replay(spark, tables, str(tmp_path / route), archive_root=root, **job)
+        rows = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / route / "messages"))
+        sent[route] = sorted(r.object_key for r in rows.collect())
+    assert sent["files"] == sent["table"] == sorted(keys)
+
+
 def test_messages_go_to_the_given_sink(spark, sf001, tmp_path):
     class Counting:
         chunks: list[str] = []
