@@ -1,7 +1,7 @@
 """Licence texts found by the digest of their canonical form.
 
-Case, punctuation, white space, copyright lines and equivalent spellings do not count, so a
-licence is recognised by one hash join on the digest of the entire text.
+Case, punctuation, white space, copyright statements, holders' names and equivalent spellings do
+not count, so a licence is recognised by one hash join on the digest of the entire text.
 """
 
 from __future__ import annotations
@@ -11,13 +11,30 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .corpus import map_batches, utf8
 from .decontaminate import terms_of
 
-COPYRIGHT_LINE = re.compile(rb"^[\W_]*(?:copyright\b|\(c\)|\xc2\xa9|all rights reserved\b)[^\n]*", re.I | re.M)
+# A copyright statement: the word or sign with a year, a placeholder or a name after it. Licence
+# wording such as "copyright notice" may also begin a line, wherever the text happens to be wrapped.
+COPYRIGHT = re.compile(
+    rb"""^[^\n0-9A-Za-z]*(?:
+        (?i:copyright)[\s:,]*(?:(?i:\(c\)|\xc2\xa9|&copy;)|[0-9]{4}\b|[<\[{])
+        | (?:Copyright(?=[ \t:]+(?:the[ ])?[A-Z])|COPYRIGHT(?=[ \t:]+[A-Z][a-z]))[ \t:]+(?!(?i:notice|holder|owner|licen[cs]e|law|act|and|or|in|is|of|treaty|statement|permission|protection|interest|right)s?\b)
+        | (?i:\(c\)|\xc2\xa9)[^\n]*\b(?:19|20)[0-9]{2}\b
+        | (?i:all[ ]rights[ ]reserved)\b
+    )[^\n]*(?:\s+(?i:(?:(?:all\s+)?rights\s+)?reserved)\b)?""",
+    re.M | re.X,
+)
+
+# Places where a licence names its holder, in canonical form, each with the wording that stands for all.
+HOLDERS = [
+    (b"neither the name", re.compile(rb"\bneither the names? of .{1,200}? nor the names of (?:its|their|any|other) "), b"neither the name of the holder nor the names of its "),
+    (b"software is provided by ", re.compile(rb"\bsoftware is provided by .{1,200}? as is "), b"software is provided by the holder as is "),
+    (b"in no event shall ", re.compile(rb"\bin no event shall .{1,200}? be liable "), b"in no event shall the holder be liable "),
+]
 
 # Spellings that count as equal, each with the one that stands for both.
 SPELLINGS = {
@@ -105,27 +122,37 @@ KNOWN = [
 NAMES_A_LICENCE = re.compile(rb"licen[cs]e|permission|released under", re.I)
 
 
-def canonical(text: bytes) -> bytes:
-    words = terms_of(COPYRIGHT_LINE.sub(b"", text))
-    return b" ".join(map(SPELLINGS.get, words, words))
-
-
 def digest(text: bytes) -> str | None:
-    """SHA-256 of the canonical form; None when nothing of the text is left."""
-    form = canonical(text)
+    """SHA-256 of the canonical form; None when the text has no words."""
+    words = terms_of(text)
+    form = b" ".join(map(SPELLINGS.get, words, words))
+    for sign, place, wording in HOLDERS:
+        if sign in form:
+            form = place.sub(wording, form)
     return sha256(form).hexdigest() if form else None
 
 
+def digests(text: bytes) -> list[str | None]:
+    """Digest of the text without copyright statements and, if it has any, of the text with them.
+
+    Some licences hold statements of their own. These are told from a holder's only by line
+    breaks, so the text with them is what stays the same however it is wrapped.
+    """
+    bare = COPYRIGHT.sub(b"", text)
+    return [digest(bare)] if bare == text else [digest(bare), digest(text)]
+
+
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN) -> DataFrame:
     """(digest, licence) of each known text."""
-    found = {digest(text.encode()): name for name, text in texts}
+    found = {x: name for name, text in texts for x in digests(text.encode()) if x}
     return spark.createDataFrame(list(found.items()), "digest string, licence string")
 
 
 def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
     """One row per document: doc_id, digest, licence and notices.
 
-    digest is that of the entire text, and licence the known licence with this digest, else null.
+    digest is that of the entire text without copyright statements, and licence the known licence
+    with this digest, or with that of the text as it stands, else null.
     notices lists, sorted and once each, the licences whose text or notice is a line of the document. Null and
     empty texts have a null digest and no notices. ``licences`` has one row per digest.
     """
@@ -134,16 +161,21 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
         for batch in batches:
             whole, lines = [], []
             for text in batch.column(1).to_pylist():
-                whole.append(digest(text))
+                whole.append(digests(text))
                 each = {line for line in text.split(b"\n") if NAMES_A_LICENCE.search(line)}
-                lines.append(sorted(x for x in map(digest, each) if x))
+                lines.append(sorted({x for line in each if (x := digests(line)[0])}))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(whole, pa.string()), pa.array(lines, pa.list_(pa.string()))], ["doc_id", "digest", "lines"]
+                [batch.column(0), pa.array([x[0] for x in whole], pa.string()), *(pa.array(x, pa.list_(pa.string())) for x in (whole, lines))],
+                ["doc_id", "digest", "texts", "lines"],
             )
 
-    rows = map_batches(docs.select(F.col("doc_id").cast("long"), utf8("text")), run, "doc_id long, digest string, lines array<string>")
+    rows = map_batches(docs.select(F.col("doc_id").cast("long"), utf8("text")), run, "doc_id long, digest string, texts array<string>, lines array<string>")
     rows = rows.withColumn("row", F.monotonically_increasing_id())
-    units = rows.select("row", "doc_id", "digest", F.explode(F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.col("digest").alias("unit"))), F.transform("lines", lambda x: F.struct(F.lit(False).alias("whole"), x.alias("unit"))))).alias("u"))
+
+    def marked(column: str, whole: bool) -> Column:
+        return F.transform(column, lambda x: F.struct(F.lit(whole).alias("whole"), x.alias("unit")))
+
+    units = rows.select("row", "doc_id", "digest", F.explode(F.concat(marked("texts", True), marked("lines", False))).alias("u"))
     named = units.join(licences.toDF("unit_digest", "licence"), F.col("u.unit") == F.col("unit_digest"), "left")
     return (
         named.groupBy("row", "doc_id", "digest")

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import textwrap
 from collections import Counter
 from math import log10
 
@@ -89,6 +90,19 @@ def test_licence_texts_in_other_spelling(spark, make_docs):
     assert found[2].notices == ["MIT"] and found[3].notices == [] and found[4].digest is None
 
 
+def wrapped(text, width):
+    return "\n\n".join(textwrap.fill(x, width, break_long_words=False) for x in re.split(r"\n\s*\n", text))
+
+
+@pytest.mark.parametrize("holder", ["Copyright (c) 2020 Someone", "Copyright 2019-2021, The Someone Authors. All rights reserved.", "Copyright Someone Else"])
+def test_licence_digests_do_not_depend_on_line_breaks(holder):
+    for name, text in licences.KNOWN:
+        known = licences.digests(text.encode())
+        for width in (*range(30, 130, 7), 10**6):
+            assert set(licences.digests(wrapped(text, width).encode())) & set(known), (name, width)
+            assert licences.digests(f"{holder}\n\n{wrapped(text, width)}".encode())[0] in known, (name, width)
+
+
 def test_benchmark_passages(spark, make_docs, prose):
     items = [f"{prose(i, 20 + i % 30, 'q')}. {prose(i + 500, 6, 'z')}." for i in range(60)]
     benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, "")], "item_id long, text string")
