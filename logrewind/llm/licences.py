@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import sha256
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,11 +30,14 @@ COPYRIGHT = re.compile(
     re.M | re.X,
 )
 
+NO_WORDS = re.compile(rb"(?:[^\n0-9A-Za-z]*\n)*")  # lines without any
+
 # Places where a licence names its holder, in canonical form, each with the wording that stands for all.
 HOLDERS = [
     (b"neither the name", re.compile(rb"\bneither the names? of .{1,200}? nor the names of (?:its|their|any|other) "), b"neither the name of the holder nor the names of its "),
     (b"software is provided by ", re.compile(rb"\bsoftware is provided by .{1,200}? as is "), b"software is provided by the holder as is "),
     (b"in no event shall ", re.compile(rb"\bin no event shall .{1,200}? be liable "), b"in no event shall the holder be liable "),
+    (b" disclaims all warranties", re.compile(rb"\bas is and .{1,100}? disclaims all warranties"), b"as is and the holder disclaims all warranties"),
 ]
 
 # Spellings that count as equal, each with the one that stands for both.
@@ -96,17 +100,41 @@ ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVE
 PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
 THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-# Licence texts, and the notices by which documents name a licence.
+APACHE_NOTICE = 'Licensed under the Apache License, Version 2.0 (the "License");'
+APACHE_HEADER = f"""{APACHE_NOTICE} you may not use this file except in compliance with the License.
+You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
+an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+specific language governing permissions and limitations under the License."""
+
+# Headings under which a licence text may stand.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "BSD License", "New BSD License"],
+    "Zlib": ["zlib License", "The zlib License"],
+    "BSL-1.0": ["Boost Software License"],
+    "Unlicense": ["The Unlicense", "Unlicense"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0"],
+    "CC0-1.0": ["Creative Commons Legal Code"],
+    "CC-BY-SA-4.0": ["Creative Commons"],
+}
+NUMBER = re.compile(r"^[ \t]*\(?[0-9][.)][ \t]", re.M)  # before a list item; others have bullets
+
+# Short licence texts, and the notices by which documents name a licence. The texts in the folder
+# licence_texts come on top: the name of a file is the licence's, up to "_" or ".txt".
 KNOWN = [
     ("MIT", MIT_GRANT),
-    ("MIT", f"MIT License\n{MIT_GRANT}"),
-    ("MIT", f"The MIT License (MIT)\n{MIT_GRANT}"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("ISC", f"{ISC_GRANT}\n{ISC_DISCLAIMER}"),
-    ("ISC", f"ISC License\n{ISC_GRANT}\n{ISC_DISCLAIMER}"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License, Version 2.0."),
+    ("Apache-2.0", APACHE_NOTICE),
+    ("Apache-2.0", f"{APACHE_NOTICE} you may not use this file except in compliance with the License."),
+    ("Apache-2.0", APACHE_HEADER),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
@@ -133,18 +161,35 @@ def digest(text: bytes) -> str | None:
 
 
 def digests(text: bytes) -> list[str | None]:
-    """Digest of the text without copyright statements and, if it has any, of the text with them.
+    """Digest of the text without copyright statements and, if it has any, without those it begins with.
 
-    Some licences hold statements of their own. These are told from a holder's only by line
-    breaks, so the text with them is what stays the same however it is wrapped.
+    Some licences hold statements of their own. Where these end is told by line breaks alone, so
+    the text that keeps them is what stays the same however it is wrapped.
     """
     bare = COPYRIGHT.sub(b"", text)
-    return [digest(bare)] if bare == text else [digest(bare), digest(text)]
-
-
-def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN) -> DataFrame:
+    if bare == text:
+        return [digest(text)]
+    start = NO_WORDS.match(text).end()
+    while found := COPYRIGHT.match(text, start):
+        start = NO_WORDS.match(text, found.end()).end()
+    return [digest(bare), digest(text[start:])]
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """(licence, text) of all licence texts, with and without headings and list numbers, and of all notices."""
+    folder = files(__package__) / "licence_texts"
+    full = [(x.name.removesuffix(".txt").split("_")[0], x.read_text("utf-8")) for x in folder.iterdir() if x.name.endswith(".txt")]
+    found = []
+    for name, text in [*KNOWN, *full]:
+        for form in dict.fromkeys([text, NUMBER.sub("", text)]):
+            found += [(name, form), *((name, f"{title}\n\n{form}") for title in TITLES.get(name, []))]
+    ids = (folder / "spdx_ids").read_text("utf-8").split()
+    return [*((name, f"SPDX-License-Identifier: {name}") for name in ids), *found]
+
+
+def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """(digest, licence) of each known text."""
-    found = {x: name for name, text in texts for x in digests(text.encode()) if x}
+    found = {x: name for name, text in texts or known_texts() for x in digests(text.encode()) if x}
     return spark.createDataFrame(list(found.items()), "digest string, licence string")
 
 
@@ -152,7 +197,7 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
     """One row per document: doc_id, digest, licence and notices.
 
     digest is that of the entire text without copyright statements, and licence the known licence
-    with this digest, or with that of the text as it stands, else null.
+    with this digest, or with that of the text less the statements it begins with, else null.
     notices lists, sorted and once each, the licences whose text or notice is a line of the document. Null and
     empty texts have a null digest and no notices. ``licences`` has one row per digest.
     """

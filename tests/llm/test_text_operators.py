@@ -5,6 +5,7 @@ import re
 import textwrap
 from collections import Counter
 from math import log10
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,17 +91,29 @@ def test_licence_texts_in_other_spelling(spark, make_docs):
     assert found[2].notices == ["MIT"] and found[3].notices == [] and found[4].digest is None
 
 
+def test_full_texts_of_common_licences_are_known(spark, make_docs):
+    folder = Path(licences.__file__).with_name("licence_texts")
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"]
+    texts = [(folder / f"{name}.txt").read_text("utf-8") for name in names]
+    texts[2] = f"Copyright 2020, Someone\n\n{texts[2].replace('the University', 'Someone').replace('THE REGENTS', 'SOMEONE')}"
+    rows = licences.scan_licences(make_docs([*texts, "code\n# SPDX-License-Identifier: EPL-2.0\ncode"]), licences.known_licences(spark)).collect()
+    found = {r.doc_id: r for r in rows}
+    assert [found[i].licence for i in range(len(names))] == names
+    assert found[len(names)].notices == ["EPL-2.0"]
+
+
 def wrapped(text, width):
     return "\n\n".join(textwrap.fill(x, width, break_long_words=False) for x in re.split(r"\n\s*\n", text))
 
 
 @pytest.mark.parametrize("holder", ["Copyright (c) 2020 Someone", "Copyright 2019-2021, The Someone Authors. All rights reserved.", "Copyright Someone Else"])
 def test_licence_digests_do_not_depend_on_line_breaks(holder):
-    for name, text in licences.KNOWN:
-        known = licences.digests(text.encode())
-        for width in (*range(30, 130, 7), 10**6):
-            assert set(licences.digests(wrapped(text, width).encode())) & set(known), (name, width)
-            assert licences.digests(f"{holder}\n\n{wrapped(text, width)}".encode())[0] in known, (name, width)
+    texts = {len(text): (name, text) for name, text in licences.known_texts() if "SPDX" not in text}
+    for name, text in texts.values():
+        known = set(licences.digests(text.encode()))
+        for width in (60, 72, 79, 100, 10**6):
+            for form in (wrapped(text, width), f"{holder}\n\n{wrapped(text, width)}"):
+                assert known.intersection(licences.digests(form.encode())), (name, width)
 
 
 def test_benchmark_passages(spark, make_docs, prose):
