@@ -15,18 +15,33 @@ CANDIDATE = r"([A-Za-z0-9+/_=-]{20,})"
 
 WINDOW = 20
 # Least entropy in bits of a window, by the characters that the whole string uses. The most
-# that 20 characters can have is 4.3; random ones have about 3.3, 3.9 and 4.1 here.
-ENTROPY = [(r"^[0-9a-f]+$|^[0-9A-F]+$", 3.0), (r"^[0-9a-z]+$|^[0-9A-Z]+$", 3.6), (r".", 3.8)]
-# Strings that look random but are no secrets: those without a digit or without a letter (words,
-# numbers, rules), UUIDs, paths and slugs of words, dates with a time, and marked examples.
+# that 20 characters can have is 4.3; random ones have about 3.3, 3.7, 4.0, 3.9 and 4.1 here.
+ENTROPY = [
+    (r"^[0-9a-f]+$|^[0-9A-F]+$", 3.0),
+    (r"^[^0-9A-Z]+$|^[^0-9a-z]+$", 3.3),
+    (r"^[^0-9]+$", 3.6),
+    (r"^[0-9a-z]+$|^[0-9A-Z]+$", 3.6),
+    (r".", 3.8),
+]
+# Strings that look random but are no secrets: those without a letter (numbers, rules), UUIDs, dates
+# with a time, and marked examples.
 ALLOWED = [
-    r"^[^0-9]*$",
     r"^[^A-Za-z]*$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^/?([A-Za-z]*|[0-9]{1,4})([/_=-]([A-Za-z]*|[0-9]{1,4}))+$",
     r"^[0-9]{4}-?[0-9]{2}-?[0-9]{2}[T_-]",
     r"(?i)example|sample|dummy|placeholder|xxxx",
 ]
+# What words, paths and slugs do not have: a long number, or one that touches a letter.
+NO_WORDS = r"[0-9]{5}|[0-9][A-Za-z]|[A-Za-z][0-9]"
+# Each letter with those that hardly ever follow it in English, German, French and Spanish words.
+STRANGE = """
+    aq bghkmnpqtvwxz cbgjnqvwx djqxz fjkmpqvwxy gcdjpqvxyz hdjqx iwy jbcdfghijlmnpqrstvwxyz kbcdfgjkmpqrvwxyz lgkqx
+    mcjnqvxz njqx oqyz pbgjkmnqvwxz qabcdefghijklmnopqrstvwxyz rjqx sjx tjqx uqwyz vbcdfghjklmnpqrtuvwxyz
+    wbcdfgjklmpqtvwxyz xbdfghjklnqrsuvwyz ydfgjkquvwxyz zbcdfghjkmnopqrsvxyz
+""".split()
+# A capital after a small letter begins a new word.
+STRANGE_PAIR = "|".join(f"(?=[{x[0]}{x[0].upper()}][{x[1:]}]|{x[0].upper()}[{x[1:].upper()}])" for x in STRANGE)
+LETTERS_A_PAIR = 16  # words have at most one strange pair in so many characters
 
 
 def spans_of(text: Column, kind: str, pattern: str, keep) -> Column:
@@ -77,11 +92,17 @@ def most_entropy(string: Column) -> Column:
     return F.log2(F.lit(float(WINDOW))) - F.aggregate(places, begin, step)["least"] / WINDOW
 
 
+def splits_into_words(string: Column) -> Column:
+    """Whether a candidate is made of letters and short numbers, with letters that follow each other as in words."""
+    return ~string.rlike(NO_WORDS) & (F.regexp_count(string, F.lit(STRANGE_PAIR)) * LETTERS_A_PAIR <= F.length(string))
+
+
 def looks_random(string: Column) -> Column:
     """Whether a candidate has a window above the entropy of its character class and is not allowed."""
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | string.rlike(pattern)
+    allowed = allowed | splits_into_words(string)
     (first, least), *more = ENTROPY
     limit = F.when(string.rlike(first), least)
     for pattern, least in more:

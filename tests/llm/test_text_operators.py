@@ -1,11 +1,13 @@
 """Language model, languages, quality, secrets, licences and decontamination on small tables."""
 
 import hashlib
+import random
 import re
 import textwrap
 from collections import Counter
 from math import log10
 from pathlib import Path
+from string import ascii_letters, ascii_lowercase, ascii_uppercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +77,17 @@ def test_secret_places(make_docs):
             assert [text[s.start : s.end] for s in row.spans] == ["q8Zr2Lw9Xc4Vb7Nm1Kj5"]
 
 
+def test_random_letters_are_told_from_words(spark):
+    # Made-up keys, for the test only.
+    rng = random.Random(4)
+    keys = ["".join(rng.choices(letters, k=n)) for letters in (ascii_lowercase, ascii_uppercase, ascii_letters) for n in (24, 32, 40) for _ in range(50)]
+    words = ["Donaudampfschifffahrtsgesellschaft", "anticonstitutionnellement", "getElementsByClassNameAndId", "docs/guides/getting-started", "MAXIMUM_CONNECTION_TIMEOUT", "-" * 30]
+    rows = spark.createDataFrame([(s,) for s in [*keys, *words]], "s string").select(secrets.looks_random(F.col("s"))).collect()
+    found = [r[0] for r in rows]
+    assert sum(found[: len(keys)]) > 0.95 * len(keys)
+    assert not any(found[len(keys) :])
+
+
 def test_entropy_by_increments_equals_entropy_by_counting(spark):
     strings = ["a" * 25, "q8Zr2Lw9Xc4Vb7Nm1Kj5", hashlib.sha256(b"x").hexdigest(), "abababababababababababab12345678"]
     found = spark.createDataFrame([(s,) for s in strings], "s string").select("s", secrets.most_entropy(F.col("s"))).collect()
