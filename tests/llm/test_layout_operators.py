@@ -54,6 +54,21 @@ def test_mix_meets_weights_and_keeps_all(make_docs):
     assert mixing.mix_sources(docs.filter("doc_id < 0")).count() == 0
 
 
+@pytest.mark.parametrize(("wanted", "others", "taken"), [(10, 5 * 10**9 - 10, 5 * 10**8), (7, 9, 5), (3, 0, 2), (40, 60, 90)])
+def test_draws_follow_the_exact_law_at_every_size(wanted, others, taken):
+    rng = np.random.default_rng(5)
+    found = Counter(sharding.drawn(rng, wanted, others, taken) for _ in range(20_000))
+    chance = 1.0  # of the least number; each other follows from the one before
+    least, most = max(0, taken - others), min(wanted, taken)
+    chances = [chance]
+    for n in range(least, most):
+        chance *= (wanted - n) * (taken - n) / ((n + 1) * (others - taken + n + 1))
+        chances.append(chance)
+    for n, chance in enumerate(chances, least):
+        assert found[n] / 20_000 == pytest.approx(chance / sum(chances), abs=0.015)
+    assert sum(found[n] for n in range(least, most + 1)) == 20_000
+
+
 @pytest.mark.parametrize("rows", [0, 5, 1003])
 def test_shards_have_exact_sizes(spark, rows):
     docs = spark.range(rows).repartition(7).withColumns({"shard": F.lit("old"), "cell": F.lit(1)})
