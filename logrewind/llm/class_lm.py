@@ -117,8 +117,12 @@ def exchange(classes: np.ndarray, after: np.ndarray, before: np.ndarray, part: n
     ahead = np.log(pairs + 0.1) - np.log(sizes + 0.1 * width)[:, None]
     back = np.log(pairs + 0.1).T - np.log(pairs.sum(axis=0) + 0.1 * width)[:, None]
     gain = after[part] @ ahead.T + before[part] @ back.T
-    # A unit supports its present class with its own counts; take most of that advantage away.
-    gain[np.arange(len(part)), classes[part]] -= 0.5
+    # A unit supports its present class with its own counts, so that class is judged without them.
+    own = np.zeros(len(part))
+    for mine, table in ((after[part], pairs), (before[part], pairs.T)):
+        rest = table[classes[part]] - mine
+        own += (mine * (np.log(rest + 0.1) - np.log(rest.sum(axis=1) + 0.1 * width)[:, None])).sum(axis=1)
+    gain[np.arange(len(part)), classes[part]] = own
     moved = classes.copy()
     moved[part] = gain.argmax(axis=1)
     return moved

@@ -9,6 +9,7 @@ from math import log10
 from pathlib import Path
 from string import ascii_letters, ascii_lowercase, ascii_uppercase
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,16 @@ def test_class_model_beats_word_frequencies(make_docs, prose):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_a_dominant_word_joins_the_class_of_like_words():
+    big, like, other, context = range(4)
+    text = np.array([context, big] * 1000 + [context, like] * 10 + [context] + [other] * 5)
+    classes = np.array([0, 1, 0, 2])
+    after, before = np.zeros((2, 4, 3))
+    np.add.at(after, (text[:-1], classes[text[1:]]), 1)
+    np.add.at(before, (text[1:], classes[text[:-1]]), 1)
+    assert class_lm.exchange(classes, after, before, np.array([big])).tolist() == [1, 1, 0, 2]
+
+
 def test_languages_of_unseen_and_mixed_texts(make_docs, prose):
     texts = [prose(i, 40, ("ka", "mo")[i % 2]) for i in range(60)] + [f"{prose(99, 30, 'ka')} {prose(98, 20, 'mo')}", *ODD, "12 34"]
     docs = make_docs(texts, lang=[("kk", "mm")[i % 2] if i < 40 else None for i in range(len(texts))])
@@ -141,8 +152,6 @@ def test_benchmark_passages(spark, make_docs, prose):
 
 def test_block_max_wand_equals_scoring_every_item(prose):
     index = decontaminate.ItemIndex([(i, prose(i, 12 + i % 9)) for i in range(100)])
-    import numpy as np
-
     for seed in range(30):
         terms = np.unique([index.terms[w.encode()] for w in prose(seed, 40).split() if w.encode() in index.terms])
         scores = Counter()
