@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import class_lm, decontaminate, language, licences, mixing, near_dups, quality, secrets, sharding, warc
+from . import class_lm, decontaminate, hard_negatives, language, licences, merkle, mixing, near_dups, personal, quality, secrets, sharding, warc
 from .corpus import read_table
 
 
@@ -81,3 +81,34 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of documents over shingles of four words, and which document each keeps."""
     return near_dups.near_duplicates(read_table(spark, tables_dir, "documents"), width=4)
+
+
+def sign_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, and whether each still fits it after half of them lose their line ends."""
+    docs = read_table(spark, tables_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    after = merkle.row_digest(*fields[:-1], F.replace("text", F.lit("\n"), F.lit("")))
+    leaves = docs.select("doc_id", "source", merkle.row_digest(*fields).alias("leaf"), F.when(changed, after).alias("after"))
+    proved = merkle.merkle_manifest(leaves).withColumn("folded_root", merkle.fold(F.coalesce("after", "leaf"), F.col("proof")))
+    beside = F.sha2(merkle.beside_path(F.col("proof")), 256)
+    return proved.select("doc_id", "leaf", "subroot", "root", beside.alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def mine_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for one in 50 vectors, after one in 7 changed its label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def find_personal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of personal data in each document: counts and a digest of plain ones, and all spans."""
+    plain = F.filter("spans", lambda x: ~x["disguised"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return personal.find_personal(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", *map(count, personal.KINDS), F.sha2(personal.joined(plain), 256).alias("base_sha256"), personal.joined(F.col("spans")).alias("spans")
+    )
