@@ -5,7 +5,7 @@ from math import floor, isfinite
 import numpy as np
 from pyspark.sql import functions as F
 
-from logrewind.llm import hard_negatives
+from logrewind.llm import hard_negatives, jobs
 
 
 def test_strassen_is_exact():
@@ -51,3 +51,10 @@ def test_without_vectors_or_anchors(spark):
     assert hard_negatives.mine_negatives(vectors, F.col("vec_id") > 5).count() == 0
     assert hard_negatives.mine_negatives(vectors.limit(0), F.col("vec_id") > 0).count() == 0
     assert hard_negatives.mine_negatives(vectors, F.col("vec_id") > 0).count() == 0
+
+
+def test_job_changes_the_label_of_every_seventh_vector(spark, data_root):
+    rows = [tuple(r) for r in spark.read.parquet(f"{data_root}/odd/embeddings.parquet").select("vec_id", "embedding", "label").collect()]
+    rows = [(i, v, (label + 1) % 10 if label is not None and i % 7 == 0 else label) for i, v, label in rows]
+    found = jobs.mine_negatives(spark, f"{data_root}/odd").collect()
+    assert found and sorted(map(tuple, found)) == brute_force([(i, v or [None], label) for i, v, label in rows], 50)

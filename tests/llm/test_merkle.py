@@ -1,11 +1,12 @@
 """Merkle manifests against a plain computation of the whole tree."""
 
 import hashlib
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from logrewind.llm import merkle
+from logrewind.llm import jobs, merkle
 
 
 def h(text):
@@ -24,12 +25,14 @@ def tree(leaves):
     return level[0], beside
 
 
-def expected(rows):
-    def part(x):
-        return "-" if x is None else f"{len(str(x).encode())}:{x}"
+def digest(*values):
+    return h("".join("-" if x is None else f"{len(str(x).encode())}:{x}" for x in values))
+
 
+def expected(rows):
+    """Rows start with an id and a source."""
     sources = sorted({r[1] for r in rows}, key=lambda s: (s is not None, (s or "").encode()))
-    groups = [sorted((i, h("".join(map(part, (i, s, t))))) for i, s, t in rows if s == source) for source in sources]
+    groups = [sorted((r[0], digest(*r)) for r in rows if r[1] == source) for source in sources]
     trees = [tree([leaf for _, leaf in group]) for group in groups]
     root, above = tree([subroot for subroot, _ in trees])
     return [
@@ -63,3 +66,13 @@ def test_finds_changed_rows(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, leaf string")
     assert merkle.merkle_manifest(docs).count() == 0
+
+
+def test_job_finds_lost_line_ends(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
+    rows = [tuple(r) for r in docs.select("doc_id", "source", "lang", "n_chars", "text").collect()]
+    found = jobs.sign_documents(spark, f"{data_root}/odd").collect()
+    assert sorted((r.doc_id, r.leaf, r.subroot, r.root, r.proof_sha256) for r in found) == sorted((*x[:4], h(x[4])) for x in expected(rows))
+    changed = {r[0] for r in rows if zlib.crc32(str(r[0]).encode()) % 2 == 0 and "\n" in (r[4] or "")}
+    assert changed and {r.doc_id for r in found if not r.verified} == changed
+    assert all(r.verified == (r.folded_root == r.root) for r in found)
