@@ -1,4 +1,4 @@
-"""Whole-object decompression of archived batches, chosen by the name's suffix.
+"""Whole-object compression of archived batches, chosen by the name's suffix.
 
 Codec names are ``gz``, ``bz2``, ``lzo`` and ``none``. An empty gzip or bzip2
 stream is an error (there is no stream header to read); an empty LZO object is
@@ -11,7 +11,7 @@ import bz2
 import gzip
 import zlib
 
-from .lzo1x import LzoError, decompress_blocks
+from .lzo1x import LzoError, decompress_blocks, store_blocks
 
 CODECS = ("none", "gz", "bz2", "lzo")
 
@@ -39,3 +39,16 @@ def decompress(codec: str, data: bytes) -> bytes:
     except (OSError, EOFError, ValueError, zlib.error, LzoError) as exc:
         raise DecompressError(f"{codec} stream is invalid: {exc}") from None
     raise DecompressError(f"unknown codec {codec!r}")
+
+
+def compress(codec: str, raw: bytes) -> bytes:
+    """The inverse of :func:`decompress`. LZO objects hold their bytes as literals, without getting smaller."""
+    if codec == "gz":
+        return gzip.compress(raw, mtime=0)
+    if codec == "bz2":
+        return bz2.compress(raw)
+    if codec == "lzo":
+        return store_blocks(raw)
+    if codec == "none":
+        return raw
+    raise ValueError(f"unknown codec {codec!r}")

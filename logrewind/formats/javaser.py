@@ -1,4 +1,4 @@
-"""Decoder for archived batches: a Java-serialized ``scala.Tuple2[]`` of pairs.
+"""Archived batches: a Java-serialized ``scala.Tuple2[]`` of pairs, read and written.
 
 Each archived batch body is the Java Object Serialization form of an array of
 ``scala.Tuple2(String key, byte[] value)``. Only that shape is accepted: the
@@ -328,3 +328,75 @@ def unpack_pairs(data: bytes) -> list[tuple[str | None, bytes | None]]:
         p = r.common_pair()
         out.append(p if p is not None else r.pair())
     return out
+
+
+# serialVersionUID of each class, as Scala 2.13 on JDK 17 writes it. Readers of other versions compare them.
+CLASS_UIDS = {PAIR_ARRAY_CLASS: 0x2ECC00DFD14FD7C0, PAIR_CLASS: 0x01FBDDCD22E7347A, BYTES_CLASS: 0xACF317F8060854E0}
+
+
+def encode_modified_utf8(text: str) -> bytes:
+    """The inverse of :func:`decode_modified_utf8`."""
+    if text.isascii() and "\0" not in text:
+        return text.encode("ascii")
+    units = memoryview(text.encode("utf-16-le")).cast("H")
+    return "".join(map(chr, units)).encode("utf-8", "surrogatepass").replace(b"\0", b"\xc0\x80")
+
+
+class _Writer:
+    """Numbers everything a later element may refer back to, as readers do."""
+
+    def __init__(self):
+        self.out = bytearray(STREAM_MAGIC)
+        self.handles = 0
+        self.classes: dict[str, bytes] = {}
+
+    def count(self) -> bytes:
+        """A back-reference to what is written next."""
+        self.handles += 1
+        return struct.pack(">BI", TC_REFERENCE, BASE_HANDLE + self.handles - 1)
+
+    def class_desc(self, name: str, fields: tuple[str, ...] = ()) -> None:
+        """Describe a class the first time, then refer back to it."""
+        if name in self.classes:
+            self.out += self.classes[name]
+            return
+        self.out += struct.pack(f">BH{len(name)}sQBH", TC_CLASSDESC, len(name), name.encode(), CLASS_UIDS[name], 2, len(fields))
+        self.classes[name] = self.count()
+        kind = b""
+        for field in fields:
+            self.out += struct.pack(f">cH{len(field)}s", b"L", len(field), field.encode())
+            self.out += kind or b"\x74\x00\x12Ljava/lang/Object;"
+            kind = kind or self.count()
+        self.out += bytes((TC_ENDBLOCKDATA, TC_NULL))
+
+    def array(self, name: str, size: int) -> None:
+        self.out.append(TC_ARRAY)
+        self.class_desc(name)
+        self.count()
+        self.out += struct.pack(">i", size)
+
+    def pair(self, key: str | None, value: bytes | None) -> None:
+        self.out.append(TC_OBJECT)
+        self.class_desc(PAIR_CLASS, ("_1", "_2"))
+        self.count()
+        if key is None:
+            self.out.append(TC_NULL)
+        else:
+            text = encode_modified_utf8(key)
+            short = len(text) <= 0xFFFF
+            self.out += struct.pack(">BH" if short else ">BQ", TC_STRING if short else TC_LONGSTRING, len(text)) + text
+            self.count()
+        if value is None:
+            self.out.append(TC_NULL)
+        else:
+            self.array(BYTES_CLASS, len(value))
+            self.out += value
+
+
+def pack_pairs(pairs: list[tuple[str | None, bytes | None]]) -> bytes:
+    """Serialize one batch, so that :func:`unpack_pairs` and Java readers return these pairs."""
+    writer = _Writer()
+    writer.array(PAIR_ARRAY_CLASS, len(pairs))
+    for key, value in pairs:
+        writer.pair(key, value)
+    return bytes(writer.out)

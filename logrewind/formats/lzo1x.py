@@ -1,4 +1,4 @@
-"""LZO1X decompression and the block framing used by archived ``.lzo`` batches.
+"""LZO1X blocks and the framing used by archived ``.lzo`` batches.
 
 An archived ``.lzo`` object is a sequence of blocks with no file header. Each
 block is a 4-byte big-endian uncompressed length, a 4-byte big-endian
@@ -169,3 +169,28 @@ def decompress_blocks(data: bytes) -> bytes:
         parts.append(decompress_block(data[pos:pos + comp_len], raw_len))
         pos += comp_len
     return b"".join(parts)
+
+
+BLOCK_BYTES = 1 << 18
+END = b"\x11\x00\x00"
+
+
+def store_block(data: bytes) -> bytes:
+    """A raw LZO1X stream that holds its data as one run of literals."""
+    n = len(data)
+    if not n:
+        return END
+    if n <= 238:
+        return bytes([n + 17]) + data + END
+    full, rest = divmod(n - 19, 255)
+    return bytes(full + 1) + bytes([rest + 1]) + data + END
+
+
+def store_blocks(data: bytes) -> bytes:
+    """Frame data as blocks that any LZO1X reader takes, without compressing it."""
+    parts = []
+    for at in range(0, len(data), BLOCK_BYTES):
+        piece = data[at : at + BLOCK_BYTES]
+        block = store_block(piece)
+        parts += [_HEADER.pack(len(piece), len(block)), block]
+    return b"".join(parts)

@@ -56,6 +56,14 @@ def _fail(key: str, exc: Exception) -> ArchiveDecodeError:
     return ArchiveDecodeError(f"cannot {stage} archive object {key}: {exc}")
 
 
+def read_batch(key: str, codec: str, content: bytes | None) -> list[tuple[str | None, bytes | None]]:
+    """The pairs of one object; an undecodable one is an error that names its key."""
+    try:
+        return unpack_pairs(decompress(codec, content or b""))
+    except (DecompressError, UnpackError) as exc:
+        raise _fail(key, exc) from None
+
+
 def _schema(df: DataFrame, keep: Sequence[str], fields: list[T.StructField]) -> T.StructType:
     by_name = {f.name: f for f in df.schema.fields}
     return T.StructType([by_name[k] for k in keep] + fields)
@@ -128,11 +136,7 @@ def explode_records(df: DataFrame, keep: Sequence[str] = ("object_key",)) -> Dat
             contents = batch.column("content").to_pylist()
             idx, pos, rkeys, rvals, size = [], [], [], [], 0
             for i, (k, c, data) in enumerate(zip(keys, codecs, contents)):
-                try:
-                    pairs = unpack_pairs(decompress(c, data or b""))
-                except (DecompressError, UnpackError) as exc:
-                    raise _fail(k, exc) from None
-                for p, (rk, rv) in enumerate(pairs):
+                for p, (rk, rv) in enumerate(read_batch(k, c, data)):
                     idx.append(i)
                     pos.append(p)
                     rkeys.append(rk)

@@ -92,6 +92,17 @@ def pending(
     return C.pending_objects(range_objects(listing, rng, extra, within), saved)
 
 
+def in_send_order(objects: DataFrame, whole_partitions: bool = False) -> DataFrame:
+    """Objects placed so that decoding them gives messages in send order.
+
+    Compressed objects are moved and sorted, never their records. Each task gets
+    single minutes of a partition, or ``whole_partitions`` for a target that needs one
+    writer for each.
+    """
+    tasks = int(objects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = ["partition_id"] if whole_partitions else ["partition_id", "minute_id"]
+    return objects.repartition(tasks, *place).sortWithinPartitions("partition_id", "minute_id", "batch_offset", "object_key")
+
 
 def to_messages(records: DataFrame, target: str) -> DataFrame:
     """Outgoing messages: the target topic, the record's source partition, key
@@ -111,34 +122,34 @@ def messages(pending_objects: DataFrame, target: str) -> DataFrame:
     return to_messages(recs, target).select(*MESSAGE_COLUMNS)
 
 
-def with_seq(msgs: DataFrame, group: str = "partition") -> DataFrame:
-    """Number each partition's messages from 0 in replay order.
+def with_seq(msgs: DataFrame, group: tuple[str, ...] = ("partition",)) -> DataFrame:
+    """Number each group's messages from 0 in replay order.
 
     A plain ``row_number`` over the partition would put a hot partition in one
     task. Instead: prefix sums over minute totals (few rows per partition),
     then over objects within one minute, then ``pos`` within the object.
     """
-    per_obj = msgs.groupBy(group, "minute_id", "batch_offset", "object_key").agg(
+    per_obj = msgs.groupBy(*group, "minute_id", "batch_offset", "object_key").agg(
         F.count(F.lit(1)).alias("_n")
     )
-    per_min = per_obj.groupBy(group, "minute_id").agg(F.sum("_n").alias("_mn"))
-    w_min = Window.partitionBy(group).orderBy("minute_id").rowsBetween(Window.unboundedPreceding, -1)
+    per_min = per_obj.groupBy(*group, "minute_id").agg(F.sum("_n").alias("_mn"))
+    w_min = Window.partitionBy(*group).orderBy("minute_id").rowsBetween(Window.unboundedPreceding, -1)
     per_min = per_min.select(
-        group, "minute_id", F.coalesce(F.sum("_mn").over(w_min), F.lit(0)).alias("_mbase")
+        *group, "minute_id", F.coalesce(F.sum("_mn").over(w_min), F.lit(0)).alias("_mbase")
     )
     w_obj = (
-        Window.partitionBy(group, "minute_id")
+        Window.partitionBy(*group, "minute_id")
         .orderBy("batch_offset", "object_key")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     per_obj = per_obj.select(
-        group, "minute_id", "object_key",
+        *group, "minute_id", "object_key",
         F.coalesce(F.sum("_n").over(w_obj), F.lit(0)).alias("_obase"),
     )
-    bases = per_obj.join(per_min, [group, "minute_id"]).select(
-        group, "object_key", (F.col("_mbase") + F.col("_obase")).alias("_base")
+    bases = per_obj.join(per_min, [*group, "minute_id"]).select(
+        *group, "object_key", (F.col("_mbase") + F.col("_obase")).alias("_base")
     )
-    return msgs.join(bases, [group, "object_key"]).withColumn(
+    return msgs.join(bases, [*group, "object_key"]).withColumn(
         "seq", (F.col("_base") + F.col("pos")).cast("bigint")
     ).drop("_base")
 

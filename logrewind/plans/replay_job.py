@@ -3,7 +3,7 @@
 For each calendar-hour chunk of the range, in time order:
 
 1. read the checkpoint store (including commits of earlier chunks),
-2. plan the chunk's pending objects, decode and order them,
+2. plan the chunk's pending objects, put them in send order and decode them,
 3. write them to the sink (a failed write fails the run and commits nothing),
 4. append the chunk's checkpoints: per partition sent, the last object.
 
@@ -67,6 +67,9 @@ def run_replay(
 ) -> ReplayResult:
     """Replay ``rng`` from ``listing`` into ``sink``, committing to ``store``.
 
+    The sink gets messages in send order within each task: single minutes of a
+    partition, or whole partitions if it has ``whole_partitions`` set.
+
     The range's checkpoints are read once; a run owns its checkpoint id, so
     afterwards it applies its own commits (at most one row per source
     partition per chunk) to that copy instead of reading the store again.
@@ -80,7 +83,8 @@ def run_replay(
         objs = R.pending(listing, None, rng, extra=("content",), within=(lo, hi), saved=saved)
         # The same plan without bodies: Catalyst prunes content from its scan.
         names_only = objs.drop("content")
-        sent = sink.write(R.messages(objs, rng.target), result.run_id, lo)
+        ordered = R.in_send_order(objs, getattr(sink, "whole_partitions", False))
+        sent = sink.write(R.messages(ordered, rng.target), result.run_id, lo)
         commit = C.commit_rows(names_only, rng.key_prefix, rng.start, rng.end).select("checkpoint_key", "object_key")
         rows = commit.collect()
         committed = store.append(spark.createDataFrame(rows, commit.schema))

@@ -59,10 +59,23 @@ def resume_replay(
     Parquet files in ``out_dir``. Objects come from the files under ``archive_root`` if
     it is given, else from the listing table.
     """
-    rng = _range(**{**EDGE_RANGE, **params})
     listing, log = _inputs(spark, tables_dir)
     if archive_root is not None:
-        listing = scan_files(spark, archive_root, rng.source, start=rng.start, end=rng.end)
+        return replay_files(spark, archive_root, out_dir, sink, log, **params)
+    store = CheckpointStore(spark, f"{out_dir}/checkpoints", log)
+    return run_replay(spark, listing, store, sink or TableSink(f"{out_dir}/messages"), _range(**{**EDGE_RANGE, **params}))
+
+
+def replay_files(
+    spark: SparkSession, archive_root: str, out_dir: str, sink=None, log: DataFrame | None = None, **params
+) -> ReplayResult:
+    """Replay one range from the archive files under ``archive_root``, with no other input.
+
+    Like :func:`resume_replay`, on top of the checkpoints in ``log`` if given. An empty or
+    undecodable file fails the run, naming its path, before anything of its hour is committed.
+    """
+    rng = _range(**{**EDGE_RANGE, **params})
+    listing = scan_files(spark, archive_root, rng.source, start=rng.start, end=rng.end)
     store = CheckpointStore(spark, f"{out_dir}/checkpoints", log)
     return run_replay(spark, listing, store, sink or TableSink(f"{out_dir}/messages"), rng)
 

@@ -6,10 +6,11 @@ reducing to the highest version on read acts as an upsert, and a write either
 lands whole or not at all (Spark's job commit), so a crash never leaves half a
 commit behind.
 
-Sinks take ordered message rows. ``TableSink`` writes Parquet with the order
+Sinks take message rows in send order. ``TableSink`` writes Parquet with the order
 columns, one folder per run and chunk, overwriting that folder on a retry so a
 rerun of a chunk never duplicates it. ``KafkaSink`` publishes with Spark's
-Kafka writer on the explicit ``partition`` column.
+Kafka writer on the explicit ``partition`` column, and ``TopicLog`` keeps
+topics as files where there is no broker.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.checkpoints import LOG_COLUMNS
+from ..operators.replay import with_seq
 
 LOG_SCHEMA = "checkpoint_key string, object_key string, version bigint, written_at timestamp"
 
@@ -80,59 +82,76 @@ class CheckpointStore:
 class TableSink:
     """Parquet sink: ``<path>/<run>/chunk=<id>``, with the order columns.
 
-    Rows are clustered by (partition, minute) and sorted in replay order inside
-    each file, so a hot partition still spreads over many tasks; readers order
-    by the order columns.
+    Messages arrive in send order within each task and are written as they come, so a
+    hot partition spreads over many files; readers order by the order columns.
     """
 
-    def __init__(self, path: str, files_per_chunk: int | None = None):
+    def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self.files_per_chunk = files_per_chunk
 
     def write(self, msgs: DataFrame, run_id: str, chunk_id: str) -> int:
         """Write one chunk; return its message count (from Parquet footers)."""
-        spark = msgs.sparkSession
-        n = self.files_per_chunk or int(spark.conf.get("spark.sql.shuffle.partitions"))
         target = f"{self.path}/{run_id}/chunk={chunk_id}"
-        (
-            msgs.repartition(n, "partition", "minute_id")
-            .sortWithinPartitions("partition", "minute_id", "batch_offset", "object_key", "pos")
-            .write.mode("overwrite")
-            .parquet(target)
-        )
-        return spark.read.parquet(target).count()
+        msgs.write.mode("overwrite").parquet(target)
+        return msgs.sparkSession.read.parquet(target).count()
 
     def read(self, spark: SparkSession, run_id: str) -> DataFrame:
         return spark.read.parquet(f"{self.path}/{run_id}")
 
 
+BROKER_COLUMNS = ("topic", "partition", "offset", "key", "value")
+
+
 class KafkaSink:
     """Kafka sink: each message on its explicit partition, in order per partition.
 
-    Ordered delivery into one Kafka partition needs one writer for it, so rows
-    are grouped by partition and sorted. Idempotent producing with
+    Ordered delivery into one Kafka partition needs one writer for it, so a
+    partition's messages come from one task. Idempotent producing with
     ``acks=all`` keeps retries from reordering. Needs Spark's Kafka connector.
     """
 
+    whole_partitions = True
+
     def __init__(self, bootstrap_servers: str, **options: str):
-        self.options = {
-            "kafka.bootstrap.servers": bootstrap_servers,
-            "kafka.acks": "all",
-            "kafka.enable.idempotence": "true",
-            **options,
-        }
+        self.servers = bootstrap_servers
+        self.options = {"kafka.acks": "all", "kafka.enable.idempotence": "true", **options}
 
     def write(self, msgs: DataFrame, run_id: str, chunk_id: str) -> int:
         """Publish one chunk; return its message count, observed during the write."""
         obs = Observation(f"kafka_{run_id}_{chunk_id}")
-        writer = (
-            msgs.observe(obs, F.count(F.lit(1)).alias("messages"))
-            .repartition("partition")
-            .sortWithinPartitions("partition", "minute_id", "batch_offset", "object_key", "pos")
-            .select("topic", "partition", "key", "value")
-            .write.format("kafka")
-        )
-        for k, v in self.options.items():
-            writer = writer.option(k, v)
-        writer.save()
+        writer = msgs.observe(obs, F.count(F.lit(1)).alias("messages")).select("topic", "partition", "key", "value").write.format("kafka")
+        writer.options(**{"kafka.bootstrap.servers": self.servers, **self.options}).save()
         return int(obs.get.get("messages", 0))
+
+    def read(self, spark: SparkSession, topic: str) -> DataFrame:
+        """All messages of a topic as a consumer gets them, with their offsets."""
+        reader = spark.read.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        return reader.option("subscribe", topic).option("startingOffsets", "earliest").load().select(*BROKER_COLUMNS)
+
+
+class TopicLog:
+    """Topics kept as files: each message with its partition and offset, as a broker has them.
+
+    For replays where no broker can be reached. It has the methods of :class:`KafkaSink`.
+    Offsets continue from the end of each partition.
+    """
+
+    SCHEMA = "topic string, partition int, offset bigint, key binary, value binary"
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def read(self, spark: SparkSession, topic: str) -> DataFrame:
+        return _read_optional(spark, f"{self.path}/log", self.SCHEMA).where(F.col("topic") == topic)
+
+    def write(self, msgs: DataFrame, run_id: str, chunk_id: str) -> int:
+        """Append one chunk; return its message count."""
+        spark = msgs.sparkSession
+        arrived = f"{self.path}/arrived/{run_id}/{chunk_id}"
+        msgs.write.mode("overwrite").parquet(arrived)
+        numbered = with_seq(spark.read.parquet(arrived), ("topic", "partition"))
+        ends = _read_optional(spark, f"{self.path}/log", self.SCHEMA).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
+        offset = (F.col("seq") + F.coalesce("end", F.lit(0))).alias("offset")
+        rows = numbered.join(ends, ["topic", "partition"], "left").select("topic", "partition", offset, F.col("key").cast("binary"), "value")
+        rows.write.mode("append").parquet(f"{self.path}/log")
+        return spark.read.parquet(arrived).count()

@@ -19,11 +19,17 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.minutes import parse_minute_text
+from ..session import run_dir
+from ..shipping import ship_package
+from ..storage import open_folder, read_file
 
 LISTING_COLUMNS = ("object_key", "size_bytes", "modified_at", "content")
 
@@ -57,6 +63,9 @@ def _minute_globs(start: str, end: str) -> list[str]:
     return out
 
 
+LISTING_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp, content binary"
+
+
 def scan_files(
     spark: SparkSession,
     root: str,
@@ -69,36 +78,80 @@ def scan_files(
 
     With ``start`` and ``end`` only the folders of that inclusive minute range
     are listed, through one brace glob; a range without folders gives an empty
-    listing. Zero-byte files and names starting with ``_`` or ``.`` are not
-    returned by the ``binaryFile`` source.
+    listing. No file is left out for its size or name: what Spark's file sources
+    pass over (see :func:`passed_over_files`) is listed beside the rest.
     """
     if topic.startswith(("_", ".")) or "/" in topic:
         raise ValueError(f"unsupported topic name {topic!r}")
     folder = f"{root.rstrip('/')}/topics/{topic}"
+    globs = [""]
     if start is not None and end is not None:
         if parse_minute_text(start) > parse_minute_text(end):
             return _empty_listing(spark)
-        path = f"{folder}/{period or '*'}/{{{','.join(_minute_globs(start, end))}}}"
+        globs = _minute_globs(start, end)
+        path = f"{folder}/{period or '*'}/{{{','.join(globs)}}}"
     else:
         path = f"{folder}/{period}" if period else folder
+    others = passed_over_files(spark, root, topic, period, globs)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     try:
         df = reader.load(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) and start is not None:
-            return _empty_listing(spark)
+            return others if others is not None else _empty_listing(spark)
         raise
     tail = re.escape(f"topics/{topic}/") + (re.escape(period) if period else "[^/]+")
     key = F.regexp_extract(F.col("_metadata.file_path"), f"^.*/({tail}/[0-9]{{4}}/.*)$", 1)
-    return df.select(
+    listed = df.select(
         key.alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content"),
     )
+    return listed if others is None else listed.unionByName(others)
+
+
+def passed_over_files(
+    spark: SparkSession, root: str, topic: str, period: str | None, folders: list[str]
+) -> DataFrame | None:
+    """The files that Spark's own file sources never return: empty ones, and those whose
+    name, or that of a folder above them, starts with ``_`` or ``.``.
+
+    An archived batch among them must not be lost without notice. Tasks list the folders
+    and keep what they find in a table; None if there is nothing. Hadoop's own checksum
+    files (``.name.crc``) are no objects.
+    """
+    ship_package(spark)
+    system, base = open_folder(root)
+    above = f"{base}/topics/{topic}"
+    periods = [period] if period else [
+        x.base_name for x in system.get_file_info(fs.FileSelector(above, allow_not_found=True)) if not x.is_file
+    ]
+    places = [(f"topics/{topic}/{p}/{folder}".rstrip("/"),) for p in periods for folder in folders]
+    if not places:
+        return None
+
+    def hidden(name: str) -> bool:
+        return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = open_folder(root)
+        for place in (x for batch in batches for x in batch["folder"].to_pylist()):
+            for file in system.get_file_info(fs.FileSelector(f"{base}/{place}", allow_not_found=True, recursive=True)):
+                key = file.path[len(base) + 1 :]
+                checksum = file.base_name.startswith(".") and file.base_name.endswith(".crc")
+                if file.is_file and not checksum and (not file.size or any(map(hidden, key.removeprefix(place).split("/")))):
+                    content = read_file(system, file.path) if file.size else b""
+                    columns = [key], [len(content)], [file.mtime], [content]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+    schema = pa.schema([("object_key", pa.string()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us", "UTC")), ("content", pa.binary())])
+    found = run_dir(spark, "passed-over-files")
+    tasks = min(len(places), spark.sparkContext.defaultParallelism)
+    spark.createDataFrame(places, "folder string").repartition(tasks).mapInArrow(run, LISTING_SCHEMA).write.parquet(found)
+    listed = spark.read.schema(LISTING_SCHEMA).parquet(found)
+    return None if listed.isEmpty() else listed
 
 
 def _empty_listing(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [], "object_key string, size_bytes bigint, modified_at timestamp, content binary"
-    )
+    return spark.createDataFrame([], LISTING_SCHEMA)
