@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import work_dir
@@ -98,3 +98,41 @@ def carry_from_run_start(
     ]
     filled = others.join(lookup, cond, "left").select(*df.columns, F.col("__nr_carried").alias(name))
     return starts.select(*df.columns, F.col(value).alias(name)).unionByName(filled)
+
+
+def before_each_row(df: DataFrame, group: Sequence[str], order: Sequence[str], **totals: tuple[str, Column]) -> DataFrame:
+    """Add running totals over the rows before each row of its group, by ``order``.
+
+    Each total is ``name=("sum" or "max", column)``; before the first row a sum is 0 and a
+    maximum null. Like :func:`number_rows`, this spreads a large group over many tasks: totals
+    per task are added to those within a task. Rows that compare equal stay in one task, so end
+    ``order`` with columns that tell rows apart.
+    """
+    spark = df.sparkSession
+    group, order = list(group), list(order)
+    work_dir(spark)
+    placed = (
+        df.select("*", *[column.alias(f"__br_{name}") for name, (_, column) in totals.items()])
+        .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *group, *order)
+        .sortWithinPartitions(*group, *order)
+        .select("*", F.spark_partition_id().alias("__br_task"), F.monotonically_increasing_id().alias("__br_at"))
+        .checkpoint(eager=True)
+    )
+    kinds = {"sum": F.sum, "max": F.max}
+    per_task = placed.groupBy(*group, "__br_task").agg(*[kinds[kind](f"__br_{name}").alias(name) for name, (kind, _) in totals.items()])
+    tasks_before = Window.partitionBy(*group).orderBy("__br_task").rowsBetween(Window.unboundedPreceding, -1)
+    keys = [f"__br_g{i}" for i in range(len(group))]
+    earlier = per_task.select(
+        *[F.col(c).alias(k) for c, k in zip(group, keys)],
+        F.col("__br_task").alias("__br_t"),
+        *[kinds[kind](name).over(tasks_before).alias(f"__br_p_{name}") for name, (kind, _) in totals.items()],
+    )
+    rows_before = Window.partitionBy(*group, "__br_task").orderBy("__br_at").rowsBetween(Window.unboundedPreceding, -1)
+    here = placed.select("*", *[kinds[kind](f"__br_{name}").over(rows_before).alias(f"__br_l_{name}") for name, (kind, _) in totals.items()])
+    cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(group, keys)] + [F.col("__br_task") == F.col("__br_t")]
+
+    def total(name: str, kind: str) -> Column:
+        parts = F.col(f"__br_p_{name}"), F.col(f"__br_l_{name}")
+        return F.greatest(*parts) if kind == "max" else F.coalesce(parts[0], F.lit(0)) + F.coalesce(parts[1], F.lit(0))
+
+    return here.join(earlier, cond).select(*df.columns, *[total(name, kind).alias(name) for name, (kind, _) in totals.items()])

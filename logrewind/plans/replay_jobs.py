@@ -278,6 +278,12 @@ def replay_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def merged_request_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest replays that send every requested minute once, with the messages of each."""
+    listing, layout = read_listing(spark, tables_dir), read_table(spark, tables_dir, "topic_layout")
+    return RR.merged_request_plan(spark, _requests(spark, tables_dir), listing, layout)
+
+
 def request_queue_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All requests run in submission order, each seeing the commits of the earlier ones."""
     listing, log = _inputs(spark, tables_dir)

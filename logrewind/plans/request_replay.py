@@ -2,13 +2,12 @@
 
 Each request is (source, target, typed range, prefix). Its replay reads and
 writes only the checkpoint keys of its stem ``<prefix><start>_<end>_``, so
-requests with different stems never affect each other. Requests are expanded
-to the archive minutes of their ranges and joined to the objects of those
-minutes on (topic, minute) — an equi-join, never a scan per request — and
-every object is decoded once, however many ranges include it.
+requests with different stems never affect each other. Every object is decoded
+once, however many ranges include it.
 
 * :func:`request_counts` evaluates each request alone against the stored
   checkpoints.
+* :func:`merged_request_plan` replaces all requests by the fewest replays.
 * :func:`run_queue` runs requests in submission order, each seeing what the
   earlier ones committed. Requests of one stem run in successive rounds; all
   requests of a round run together, so the number of Spark jobs grows with the
@@ -17,7 +16,7 @@ every object is decoded once, however many ranges include it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import names
@@ -26,7 +25,8 @@ from ..operators import checkpoints as C
 from ..operators import decode as D
 from ..operators import manifest as M
 from ..operators import requests as Q
-from ..session import run_dir, work_dir
+from ..operators.numbering import before_each_row
+from ..session import run_dir, stored, work_dir
 from ..sinks.store import CheckpointStore
 
 
@@ -98,23 +98,104 @@ def _evaluate(req_objs: DataFrame, health: DataFrame, log: DataFrame, requests:
     )
 
 
+def _requested_objects(spark: SparkSession, requests: DataFrame, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the archive holds for valid requests, decoded once however many ask for it.
+
+    The first table has one row per object under a partition folder: its place, records, and
+    whether it is ``undecodable`` or has a ``bad_name``. The second says which merged range of each
+    source and target an archive minute belongs to. Only the bodies of requested minutes are read.
+    """
+    names_only = M.classify(listing.select("object_key")).where(F.col("stray_reason").isNull() | (F.col("stray_reason") == "bad_name"))
+    ranges = stored(Q.merged_ranges(requests), "merged-ranges")
+    held = stored(Q.minutes_in_ranges(names_only.select("topic", "minute_id").distinct(), ranges), "requested-minutes")
+    wanted = stored(held.select(F.col("source_topic").alias("topic"), "minute_id").distinct(), "wanted-minutes")
+    place = ("object_key", "topic", "minute_id", "partition_id", "batch_offset")
+    readable = M.archive_manifest(listing, None, strict=False, extra=("content",)).join(wanted, ["topic", "minute_id"], "left_semi")
+    found = D.summarize_objects(readable, keep=place).select(
+        *place, F.coalesce("records", F.lit(0)).alias("records"), (F.col("status") != "ok").alias("undecodable"), F.lit(False).alias("bad_name")
+    )
+    bad = names_only.where(F.col("stray_reason") == "bad_name").join(wanted, ["topic", "minute_id"], "left_semi")
+    bad = bad.select(*place, F.lit(0).cast("bigint").alias("records"), F.lit(False).alias("undecodable"), F.lit(True).alias("bad_name"))
+    return stored(found.unionByName(bad), "requested-objects"), ranges.join(held, [*Q.TOPICS, "first"], "left")
+
+
+def _target_partitions(layout: DataFrame) -> DataFrame:
+    """One row per topic."""
+    return F.broadcast(layout.select(F.col("topic").alias("target_topic"), F.col("partitions").alias("target_partitions")))
+
+
+def _lacks_partition() -> Column:
+    return (F.col("records") > 0) & (F.col("partition_id") >= F.coalesce("target_partitions", F.lit(0)))
+
+
+def merged_request_plan(spark: SparkSession, requests: DataFrame, listing: DataFrame, layout: DataFrame) -> DataFrame:
+    """The fewest replays that send every requested minute once, and the messages each would send
+    without stored checkpoints: 0 if the archive holds none, null if the replay would fail."""
+    objects, minutes = _requested_objects(spark, requests, listing)
+    objects = objects.withColumnRenamed("topic", "source_topic")
+    key = [*Q.TOPICS, "first", "range_start", "range_end", "requests"]
+    rows = minutes.join(objects, ["source_topic", "minute_id"], "left").join(_target_partitions(layout), "target_topic", "left")
+    fails = F.col("bad_name") | F.col("undecodable") | _lacks_partition()
+    plan = rows.groupBy(*key).agg(F.coalesce(F.bool_or(fails), F.lit(False)).alias("fails"), F.coalesce(F.sum("records"), F.lit(0)).alias("messages"))
+    return plan.select(*Q.TOPICS, "range_start", "range_end", "requests", F.when(~F.col("fails"), F.col("messages")).alias("messages"))
+
+
 def request_counts(
     spark: SparkSession, requests: DataFrame, listing: DataFrame, log: DataFrame, layout: DataFrame
 ) -> DataFrame:
     """Status (``ok``, ``failed``, ``invalid``) and the messages each request's
-    replay would send against the stored checkpoints (null unless ok)."""
+    replay would send against the stored checkpoints (null unless ok).
+
+    A request and source partition meet running totals over the partition's objects at three places:
+    where the range begins and ends, and at the checkpoint. What lies between follows by
+    subtraction, so the work grows with requests and objects, not with their product.
+    """
     v = Q.validated(requests)
-    valid = v.where(F.col("valid"))
-    req_objs = _request_objects(valid, listing)
-    health = _object_health(spark, listing, req_objs, run_dir(spark, "object-health"))
-    ev = _evaluate(req_objs, health, log, valid, layout)
-    per = ev.groupBy("request_id").agg(
-        F.max(F.col("fails").cast("int")).alias("_failed"),
-        F.sum(F.when(F.col("pending"), F.col("records")).otherwise(0)).alias("_msgs"),
+    valid = v.where(F.col("valid") & (F.col("start_ts") <= F.col("end_ts")))
+    objects, _ = _requested_objects(spark, requests, listing)
+    partitions = objects.select(F.col("topic").alias("source_topic"), "partition_id").distinct()
+    asked = valid.join(partitions, "source_topic").withColumn("checkpoint_key", F.concat(F.col("stem"), F.col("partition_id").cast("string")))
+    asked = asked.join(_positions(log), "checkpoint_key", "left")
+
+    # Sorted by minute, then side: before the minute's objects (0), among them (1) or after them (2).
+    order = ["minute_id", "side", "batch_offset", "object_key", "lookup", "request_id"]
+
+    def place(lookup: str, minute: str, side: int, offset: Column, key: Column) -> Column:
+        return F.struct(
+            F.col(minute).alias("minute_id"), F.lit(side).alias("side"), offset.cast("bigint").alias("batch_offset"),
+            key.cast("string").alias("object_key"), F.lit(lookup).alias("lookup"),
+        )
+
+    none = F.lit(None)
+    lookups = F.array(
+        place("begin", "start_minute", 0, none, none), place("end", "end_minute", 2, none, none),
+        place("sent", "ck_minute_id", 1, F.col("ck_batch_offset"), F.col("ck_object_key")),
+    )
+    counted = {"records": F.col("records"), "undecodable": F.col("undecodable").cast("int"), "filled": (F.col("records") > 0).cast("int"), "bad": F.col("bad_name").cast("int")}
+    looked_up = asked.select("request_id", F.col("source_topic").alias("topic"), "partition_id", F.explode(lookups).alias("at"))
+    looked_up = looked_up.select("request_id", "topic", "partition_id", "at.*", *[F.lit(0).alias(f"_{c}") for c in counted])
+    looked_up = looked_up.where(F.col("minute_id").isNotNull())
+    events = objects.select(
+        none.cast("bigint").alias("request_id"), "topic", "partition_id", "minute_id", F.lit(1).alias("side"), "batch_offset", "object_key",
+        none.cast("string").alias("lookup"), *[column.alias(f"_{c}") for c, column in counted.items()],
+    )
+    totals = before_each_row(looked_up.unionByName(events), ["topic", "partition_id"], order, **{c: ("sum", F.col(f"_{c}")) for c in counted})
+
+    def at(lookup: str, column: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col("lookup") == lookup, F.col(column))), F.lit(0))
+
+    def pending(column: str) -> Column:
+        return F.greatest(at("end", column) - F.greatest(at("begin", column), at("sent", column)), F.lit(0)).alias(column)
+
+    per = totals.where(F.col("lookup").isNotNull()).groupBy("request_id", "partition_id").agg(
+        pending("records"), pending("undecodable"), pending("filled"), (at("end", "bad") - at("begin", "bad")).alias("bad")
     )
+    per = per.join(valid.select("request_id", "target_topic"), "request_id").join(_target_partitions(layout), "target_topic", "left")
+    fails = (F.col("bad") > 0) | (F.col("undecodable") > 0) | ((F.col("filled") > 0) & _lacks_partition())
+    per = per.groupBy("request_id").agg(F.bool_or(fails).alias("_failed"), F.sum("records").alias("_msgs"))
     status = (
         F.when(~F.col("valid"), F.lit("invalid"))
-        .when(F.coalesce(F.col("_failed"), F.lit(0)) == 1, F.lit("failed"))
+        .when(F.coalesce("_failed", F.lit(False)), F.lit("failed"))
         .otherwise(F.lit("ok"))
     )
     return v.select("request_id", "valid").join(per, "request_id", "left").select(

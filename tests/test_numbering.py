@@ -64,3 +64,19 @@ def test_carry_from_run_start_matches_fill_forward(spark):
     got = carry_from_run_start(df, ["g"], "i", "s", "v", "carried").collect()
     assert len(got) == len(rows)
     assert {(r.g, r.i): r.carried for r in got} == want
+
+
+def test_running_totals_before_each_row(spark):
+    from pyspark.sql import functions as F
+
+    from logrewind.operators.numbering import before_each_row
+
+    rows = [(None if i % 3 == 0 else "ab"[i % 2], i * 7919 % 5000, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, at int, x int")
+    found = before_each_row(df, ["g"], ["at", "x"], total=("sum", F.col("x")), top=("max", F.struct("x", "at"))).collect()
+    assert len(found) == len(rows)
+    seen = {}
+    for r in sorted(found, key=lambda r: (str(r.g), r.at, r.x)):
+        total, top = seen.get(r.g, (0, None))
+        assert (r.total, r.top and tuple(r.top)) == (total, top)
+        seen[r.g] = total + r.x, max(top or (-1, -1), (r.x, r.at))

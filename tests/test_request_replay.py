@@ -146,3 +146,28 @@ def test_request_queue(spark, world):
     assert got_rows == sorted(want)
     got = RJ.request_queue_failures(spark, tables).collect()
     assert {r.request_id: (r.fail_hour, r.reason, r.object_key) for r in got} == failures
+
+
+def test_merged_request_plan(spark, world):
+    tables, objects, _, requests, parts = world
+    asked = {}
+    for r in requests.itertuples(index=False):
+        s, e = _minute(r.range_start), _minute(r.range_end)
+        if s and e and s <= e:
+            asked.setdefault((r.source_topic, r.target_topic), []).append((s, e))
+    minute = dt.timedelta(minutes=1)
+    want = []
+    for (source, target), ranges in asked.items():
+        merged = []
+        for s, e in sorted(ranges):
+            if merged and s <= merged[-1][1] + minute:
+                merged[-1][1] = max(merged[-1][1], e)
+                merged[-1][2] += 1
+            else:
+                merged.append([s, e, 1])
+        for s, e, n in merged:
+            s, e = (f"{x:%Y%m%d%H%M}" for x in (s, e))
+            fresh = type("Request", (), dict(source_topic=source, target_topic=target, range_start=s, range_end=e, key_prefix=""))
+            want.append((source, target, int(s), int(e), n, _run(fresh, objects, {}, parts, chunked=False)[1]))
+    got = RJ.merged_request_plan(spark, tables).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
