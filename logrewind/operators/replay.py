@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.minutes import parse_minute_text
+from ..functions import names
+from ..functions.minutes import minute_id_ts, minute_ts, minutes_between, parse_minute_text
 from . import checkpoints as C
 from . import decode as D
 from . import manifest as M
@@ -176,6 +177,31 @@ def replay_counts(pending_summary: DataFrame) -> DataFrame:
     )
 
 
+def replay_lag(objects: DataFrame, saved: DataFrame, rng: ReplayRange) -> DataFrame:
+    """Per source partition of the range: its checkpoint's minute, and what is left to send after it.
+
+    ``lag_minutes`` counts the calendar minutes of the range after the checkpoint, all without one,
+    whether or not they hold objects; the other columns count objects still to send. A
+    checkpoint that names no archive object counts as none.
+    """
+    place = saved.where(names.in_partition_folder(F.col("object_key")) & names.name_matches(F.col("object_key")))
+    rows = objects.join(F.broadcast(C.positions(place)), "partition_id", "left")
+    first, last = (minute_ts(F.lit(x)) for x in (rng.start, rng.end))
+    every = minutes_between(first, last)
+    after = F.timestamp_diff("MINUTE", minute_id_ts(F.col("checkpoint_minute")), last)
+    pending = C.after_position()
+    return rows.groupBy("partition_id").agg(
+        F.first("ck_minute_id").alias("checkpoint_minute"),
+        F.count_distinct(F.when(pending, F.col("minute_id"))).alias("pending_minutes"),
+        F.count_if(pending).alias("pending_objects"),
+        F.coalesce(F.sum(F.when(pending, F.col("size_bytes"))), F.lit(0)).alias("pending_bytes"),
+    ).select(
+        "partition_id", "checkpoint_minute",
+        F.coalesce(F.greatest(F.least(after, every), F.lit(0)), every).cast("bigint").alias("lag_minutes"),
+        "pending_minutes", "pending_objects", "pending_bytes",
+    )
+
+
 def replay_bytes(msgs: DataFrame) -> DataFrame:
     """Payload and key bytes sent per target partition."""
     vlen = F.coalesce(F.length("value"), F.lit(0))

@@ -9,6 +9,8 @@ they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from ..session import run_dir, work_dir
 from ..sinks.store import CheckpointStore, TableSink
 from ..sources.archive import read_listing, read_table, scan_files
 from . import request_replay as RR
-from .replay_job import ReplayResult, replay_into_tables, run_replay
+from .replay_job import ReplayResult, replay_into_tables, run_replay, run_rerouted, run_scheduled
 
 EDGE_RANGE = dict(
     source="edge-events", target="edge-replay", start="202510312350", end="202511010009",
@@ -90,6 +92,40 @@ def replay_chunked(
     return msgs.select(F.col("chunk").cast("bigint").alias("chunk_hour"), *R.MESSAGE_COLUMNS)
 
 
+def replay_scheduled(
+    spark: SparkSession, tables_dir: str, start: str = "202510312130", end: str = "202511010329",
+    first: dt.datetime = dt.datetime(2025, 11, 1, tzinfo=dt.UTC), every: dt.timedelta = dt.timedelta(hours=6), **params,
+) -> DataFrame:
+    """Repeat a replay while the archive still fills: per run, what it sent and what no run will ever send."""
+    rng = _range(**{**EDGE_RANGE, "start": start, "end": end, **params})
+    listing, log = _inputs(spark, tables_dir)
+    out = run_dir(spark, "scheduled-replay")
+    runs = run_scheduled(listing, CheckpointStore(spark, f"{out}/checkpoints", log), TableSink(f"{out}/messages"), rng, first, every)
+    return spark.createDataFrame(runs, "run_at timestamp, objects bigint, messages bigint, skipped_objects bigint")
+
+
+def replay_lag_by_partition(
+    spark: SparkSession, tables_dir: str, start: str = "202510312200", end: str = "202511010329", **params
+) -> DataFrame:
+    """How far each source partition of a range is behind its end, to size a catch-up run."""
+    rng = _range(**{**EDGE_RANGE, "start": start, "end": end, **params})
+    listing, log = _inputs(spark, tables_dir)
+    return R.replay_lag(R.range_objects(listing, rng, extra=()), R.saved_positions(log, rng), rng)
+
+
+def replay_rerouted(
+    spark: SparkSession, tables_dir: str, target: str = "edge-replay-small", start: str = "202510312130", end: str = "202511010329", **params
+) -> DataFrame:
+    """Replay a range afresh to a target with another partition count, by key; returns what was written."""
+    rng = _range(**{**EDGE_RANGE, "target": target, "start": start, "end": end, "prefix": None, **params})
+    layout = read_table(spark, tables_dir, "topic_layout").where(F.col("topic") == rng.target).first()
+    if layout is None:
+        raise ValueError(f"no topic {rng.target!r} in the layout")
+    out = run_dir(spark, "rerouted-replay")
+    store = CheckpointStore(spark, f"{out}/checkpoints")
+    return run_rerouted(read_listing(spark, tables_dir), store, rng, layout.partitions, f"{out}/messages")
+
+
 def planned_messages(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     """The messages a replay would send now, without writing (a dry run)."""
     rng = _range(**{**EDGE_RANGE, **params})

@@ -22,19 +22,11 @@ from pyspark.sql import functions as F
 
 from ..operators.checkpoints import LOG_COLUMNS
 from ..operators.replay import with_seq
+from ..sources.archive import read_optional
 
 LOG_SCHEMA = "checkpoint_key string, object_key string, version bigint, written_at timestamp"
 
 
-def _read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 class CheckpointStore:
     """Replay progress: an upsert log at ``path`` on top of an optional ``base`` log."""
 
@@ -46,7 +38,7 @@ class CheckpointStore:
 
     def own_log(self) -> DataFrame:
         """Only the rows this store appended."""
-        return _read_optional(self.spark, self.path, LOG_SCHEMA)
+        return read_optional(self.spark, self.path, LOG_SCHEMA)
 
     def log(self) -> DataFrame:
         own = self.own_log()
@@ -142,7 +134,7 @@ class TopicLog:
         self.path = path.rstrip("/")
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
-        return _read_optional(spark, f"{self.path}/log", self.SCHEMA).where(F.col("topic") == topic)
+        return read_optional(spark, f"{self.path}/log", self.SCHEMA).where(F.col("topic") == topic)
 
     def write(self, msgs: DataFrame, run_id: str, chunk_id: str) -> int:
         """Append one chunk; return its message count."""
@@ -150,7 +142,7 @@ class TopicLog:
         arrived = f"{self.path}/arrived/{run_id}/{chunk_id}"
         msgs.write.mode("overwrite").parquet(arrived)
         numbered = with_seq(spark.read.parquet(arrived), ("topic", "partition"))
-        ends = _read_optional(spark, f"{self.path}/log", self.SCHEMA).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
+        ends = read_optional(spark, f"{self.path}/log", self.SCHEMA).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
         offset = (F.col("seq") + F.coalesce("end", F.lit(0))).alias("offset")
         rows = numbered.join(ends, ["topic", "partition"], "left").select("topic", "partition", offset, F.col("key").cast("binary"), "value")
         rows.write.mode("append").parquet(f"{self.path}/log")

@@ -39,6 +39,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table that a job adds to; empty before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def read_listing(spark: SparkSession, tables_dir: str, name: str = "archive_objects") -> DataFrame:
     return read_table(spark, tables_dir, name).select(*LISTING_COLUMNS)
 
