@@ -67,29 +67,38 @@ def spans_of(text: Column, kind: str, pattern: str, keep) -> Column:
 
 
 def most_entropy(string: Column) -> Column:
-    """The highest Shannon entropy, in bits, of WINDOW consecutive characters.
+    """The highest Shannon entropy, in bits, of WINDOW consecutive characters of an ASCII string.
 
     With n of a character, its part of the entropy follows from n * log2(n). Moving the window
-    by one changes two counts, so only their parts are replaced.
+    by one takes a character out and puts one in; ``counts`` is carried along, a text with one
+    character for each ASCII code whose own code tells how many of it the window has.
     """
 
     def part(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
 
-    def step(state: Column, i: Column) -> Column:
-        inner = F.substr(string, F.greatest(i - (WINDOW - 2), F.lit(1)), F.least(i, F.lit(WINDOW - 1)))
-        change = F.lit(0.0)
-        for sign, at in ((1, i + 1), (-1, i - (WINDOW - 1))):
-            char = F.substr(string, at, F.lit(1))
-            n = F.length(inner) - F.length(F.replace(inner, char, F.lit("")))
-            change = change + F.when(at >= 1, sign * (part(n + 1) - part(n))).otherwise(0.0)
-        now = state["sum"] + change
-        full = i + 1 >= WINDOW
-        return F.struct(now.alias("sum"), F.when(full, F.least(state["least"], now)).otherwise(state["least"]).alias("least"))
-
-    begin = F.struct(F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
-    places = F.sequence(F.lit(0), F.length(string) - 1)
-    return F.log2(F.lit(float(WINDOW))) - F.aggregate(places, begin, step)["least"] / WINDOW
+    def step(state: Column, move: Column) -> Column:
+        place = F.ascii(move["char"])
+        before = F.ascii(F.substr(state["counts"], place, F.lit(1))) - ord("0")
+        after = before + move["change"]
+        now = state["sum"] + part(after) - part(before)
+        return F.struct(
+            F.overlay(state["counts"], F.char(after + ord("0")), place, F.lit(1)).alias("counts"),
+            now.alias("sum"),
+            F.when(move["full"], F.least(state["least"], now)).otherwise(state["least"]).alias("least"),
+        )
+
+    chars = F.split(string, "")
+    left_behind = F.concat(F.array_repeat(F.lit(""), WINDOW), chars)
+    pairs = F.zip_with(chars, left_behind, lambda new, old: F.struct(new.alias("new"), old.alias("old")))
+
+    def moves(x: Column, i: Column) -> Column:
+        out = F.struct(x["old"].alias("char"), F.lit(-1).alias("change"), F.lit(False).alias("full"))
+        return F.array(out, F.struct(x["new"].alias("char"), F.lit(1).alias("change"), (i >= WINDOW - 1).alias("full")))
+
+    both = F.filter(F.flatten(F.transform(F.filter(pairs, lambda x: x["new"] != ""), moves)), lambda x: x["char"] != "")
+    begin = F.struct(F.lit("0" * 127).alias("counts"), F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
+    return F.log2(F.lit(float(WINDOW))) - F.aggregate(both, begin, step)["least"] / WINDOW
 
 
 def splits_into_words(string: Column) -> Column:
