@@ -157,9 +157,11 @@ def rare_shingle_pairs(entries: DataFrame, labels: DataFrame, sets: DataFrame, p
     Shingles are ranked from rare to common, rare meaning in few of the sets whose
     tables still hold several groups. Two sets of n and m shingles that are similar enough
     have percent * (n + m) / (100 + percent) in common, so that many must be left from the
-    rank of the first common one on in either set (``left``). Per shingle, the nodes of its
-    largest group are paired with the others only. Pairs whose parity bitmaps prove that the
-    sets differ in too many shingles are left out by the join itself.
+    rank of the first common one on in either set (``left``). For the smaller of the two this is at
+    least 2 * percent * n / (100 + percent), which few of its shingles satisfy, so the join takes
+    only those on its side. Per shingle, the nodes of its largest group are paired with the
+    others only. Pairs whose parity bitmaps prove that the sets differ in too many shingles are
+    left out by the join itself.
     """
     now = entries.join(labels, "node")
     mixed = now.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("z")).filter("a < z").select("bucket")
@@ -174,8 +176,14 @@ def rare_shingle_pairs(entries: DataFrame, labels: DataFrame, sets: DataFrame, p
     largest = largest.agg(F.max(F.struct("size", "label")).alias("most"), F.count("*").alias("groups")).filter("groups > 1")
     mine = rare.join(largest, "shingle").filter("label != most.label").select(*rare.columns)
     theirs = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "label", "left", "bits")))
+
+    def leaves_enough(left: str, n: str) -> Column:
+        return F.col(left) * (100 + percent) >= 2 * percent * F.col(n)
+
+    smaller = mine.filter(leaves_enough("left", "n")).join(theirs, "shingle").filter("n <= other_n")
+    larger = mine.join(theirs.filter(leaves_enough("other_left", "other_n")), "shingle").filter("n > other_n")
     return (
-        mine.join(theirs, "shingle")
+        smaller.unionByName(larger)
         .filter("label != other_label")
         .filter(F.least("left", "other_left") * (100 + percent) >= percent * (F.col("n") + F.col("other_n")))
         .filter(may_link(percent))

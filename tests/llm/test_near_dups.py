@@ -32,6 +32,9 @@ def test_equals_brute_force(make_docs, prose):
         for copy in range(9):
             words = [f"new{rng.random()}" if rng.random() < 0.006 * copy else w for w in base]
             texts.append(" ".join(words))
+    shared = prose(77, 400).split()
+    for i in range(40):  # much text in common, and yet no links
+        texts.append(" ".join([*shared, *prose(100 + i, 90, "own").split()]))
     texts += [texts[20]] * 40
     found = near_duplicates(make_docs(texts), 4).orderBy("doc_id").collect()
     assert [tuple(r) for r in found] == brute_force(texts, 4, 80)
