@@ -8,11 +8,12 @@ suits short and long items.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
-from itertools import repeat
+from itertools import groupby, repeat
 from math import log
 
 import numpy as np
@@ -20,11 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import run_dir
+from ..shipping import ship_package
+from ..storage import open_folder, read_file, write_file
 from .corpus import LOWER, UPPER, map_batches, utf8
 
 PUNCTUATION = bytes(set(range(33, 127)) - set(UPPER) - set(LOWER) - set(b"0123456789"))
 TO_TERMS = bytes.maketrans(UPPER + PUNCTUATION, LOWER + b" " * len(PUNCTUATION))
 BLOCK = 16  # items in a block of the index
+SHORTEST = 16  # words; shorter items are searched in passages for this length
 GROUPS = 64  # groups of items whose largest weights are checked for all passages at once
 K1, B = 1.2, 0.75
 
@@ -54,26 +59,39 @@ def overlap(part: list[bytes], passage: list[bytes]) -> float:
     return sum(r in there for r in runs) / len(runs)
 
 
+Parts = tuple[list[bytes], list[bytes]]
+
+
+def build_indexes(items: list[tuple[int, str]]) -> list[ItemIndex]:
+    """An index for each length of passage: items of up to 16, 32, 64, ... words.
+
+    So the passages searched for an item depend on its own length only. How rare a term is and how
+    long an item usually is are judged over all ``items``.
+    """
+    parts = sorted(((i, question_and_answer(t)) for i, t in items), key=lambda x: (len(x[1][0]) + len(x[1][1]), x[0]))
+    parts = [x for x in parts if x[1][0] or x[1][1]]
+    in_items = Counter(t for _, (q, a) in parts for t in set(q + a))
+    rarity = {t: log(1 + (len(parts) - n + 0.5) / (n + 0.5)) for t, n in in_items.items()}
+    mean = sum(len(q) + len(a) for _, (q, a) in parts) / max(1, len(parts))
+    lengths = groupby(parts, key=lambda x: max(SHORTEST, 1 << (len(x[1][0]) + len(x[1][1]) - 1).bit_length()))
+    return [ItemIndex(list(some), length, rarity, mean) for length, some in lengths]
+
+
 class ItemIndex:
     """Postings by term: items in order of length, their weights, and the largest weight by block."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        parts = sorted(((i, question_and_answer(t)) for i, t in items), key=lambda x: (len(x[1][0]) + len(x[1][1]), x[0]))
-        parts = [x for x in parts if x[1][0] or x[1][1]]
+    def __init__(self, parts: list[tuple[int, Parts]], longest: int, rarity: dict[bytes, float], mean: float):
         self.items = [i for i, _ in parts]
         self.parts = [qa for _, qa in parts]
+        self.longest = longest
         texts = [q + a for q, a in self.parts]
-        self.longest = max(map(len, texts), default=0)
-        in_items = Counter(t for text in texts for t in set(text))
-        mean = sum(map(len, texts)) / max(1, len(texts))
-        self.terms = {t: k for k, t in enumerate(in_items)}
+        self.terms = {t: k for k, t in enumerate(dict.fromkeys(t for text in texts for t in text))}
         self.postings: list[tuple[list[int], list[float]]] = [([], []) for _ in self.terms]
         self.block_max = np.zeros((len(self.terms), -(-len(texts) // BLOCK)), np.float32)
         for item, text in enumerate(texts):
             weights = {}
             for term, n in Counter(text).items():
-                rarity = log(1 + (len(texts) - in_items[term] + 0.5) / (in_items[term] + 0.5))
-                weights[self.terms[term]] = rarity * n * (K1 + 1) / (n + K1 * (1 - B + B * len(text) / mean))
+                weights[self.terms[term]] = rarity[term] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(text) / mean))
             total = sum(weights.values())
             for term, weight in weights.items():
                 self.postings[term][0].append(item)
@@ -139,34 +157,39 @@ def contaminated(
     """One row per document and test item found in it: doc_id, item_id, score,
     question_overlap and answer_overlap, of the passage that covers the item best.
 
-    ``docs`` needs doc_id and text, ``benchmark`` item_id and text. Passages are twice as long as
-    the longest item and start one such length apart, so each occurrence lies whole in one.
-    A hit needs ``threshold`` of the item's weight, and ``least_overlap`` of the 3-word runs
-    of both its question and its answer. Null or empty texts match nothing. The index
-    sent to executors holds ``items_per_index`` items at most; more items take more passes.
+    ``docs`` needs doc_id and text, ``benchmark`` item_id and text. An item of up to 16, 32, 64, ... words is
+    searched in passages of twice that many words that start so many words apart, so each
+    occurrence lies whole in one. A hit needs ``threshold`` of the item's weight, and ``least_overlap``
+    of the 3-word runs of both its question and its answer. Null or empty texts match nothing.
+
+    Items are dealt to blocks of about ``items_per_index``. Tasks build the indexes of each block
+    and keep them as a file; each block takes one pass over the documents.
     """
-    items = benchmark.filter("text is not null").select(F.col("item_id").cast("long"), "text").distinct().sort("item_id", "text")
-    schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
+    ship_package(docs.sparkSession)
+    items = benchmark.filter("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
+    blocks = -(-items.count() // items_per_index)
+    folder = run_dir(docs.sparkSession, "item-indexes")
+
+    def build(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        rows = sorted(zip(table["item_id"].to_pylist(), table["text"].to_pylist(), strict=True), key=str)
+        system, path = open_folder(folder)
+        write_file(system, f"{path}/{key[0].as_py()}", pickle.dumps(build_indexes(rows)))
+        return pa.table({"block": [key[0].as_py()]})
+
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(blocks, 1))))
+    built = dealt.groupBy("block").applyInArrow(build, "block long").collect()
     rows = docs.select(F.col("doc_id").cast("long"), utf8("text"))
-    found = []
-    held: list[tuple[int, str]] = []
-    for row in items.toLocalIterator():
-        held.append((row[0], row[1]))
-        if len(held) == items_per_index:
-            found.append(map_batches(rows, searcher(docs, ItemIndex(held), threshold, least_overlap), schema))
-            held = []
-    if held or not found:
-        found.append(map_batches(rows, searcher(docs, ItemIndex(held), threshold, least_overlap), schema))
-    return reduce(DataFrame.union, found)
-
-
-def searcher(docs: DataFrame, index: ItemIndex, threshold: float, least_overlap: float):
-    """The task that searches every passage of its documents for the items of ``index``."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
+    found = [map_batches(rows, searcher(f"{folder}/{block}", threshold, least_overlap), schema) for (block,) in sorted(built)]
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
+
+
+def searcher(path: str, threshold: float, least_overlap: float):
+    """The task that searches every passage of its documents for the items of the indexes in a file."""
 
     def best_hits(words: list[bytes], index: ItemIndex) -> dict[int, tuple[float, float, float]]:
         best: dict[int, tuple[float, float, float]] = {}
-        if not words or not index.items:
+        if not words:
             return best
         step = index.longest
         starts = np.arange(0, max(1, len(words) - step), step)
@@ -185,11 +208,12 @@ def searcher(docs: DataFrame, index: ItemIndex, threshold: float, least_overlap:
         return best
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
+        indexes = pickle.loads(read_file(*open_folder(path)))
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                rows += [(doc_id, index.items[i], *hit) for i, hit in best_hits(terms_of(text), index).items()]
+                words = terms_of(text)
+                rows += [(doc_id, index.items[i], *hit) for index in indexes for i, hit in best_hits(words, index).items()]
             types = [pa.int64()] * 2 + [pa.float64()] * 3
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]

@@ -87,9 +87,10 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, max_entropy: float =
     plan = stored(plan.alias("p").join(cuts.alias("c"), F.expr("p.name <=> c.name"), "left").select("p.*", "cut"), "mixing-cuts")
 
     passes = F.floor("repeats").cast("int") + F.coalesce(F.col("place") < F.col("cut"), F.lit(False)).cast("int")
+    # The input row stays whole in a struct, so its columns may have any names.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), shuffled_place(seed).alias("place"))
     return (
-        docs.withColumn("place", shuffled_place(seed))
-        .join(plan, F.col("source").eqNullSafe(F.col("name")))
-        .select(*docs.columns, "repeats", "weight", block.alias("block"), F.explode(F.sequence(F.lit(1), passes)).alias("pass"))
-        .withColumn("block_place", F.xxhash64(F.lit(seed), "pass", "source", "block"))
+        rows.join(plan, F.col("row.source").eqNullSafe(F.col("name")))
+        .select("row", "repeats", "weight", block.alias("block"), F.explode(F.sequence(F.lit(1), passes)).alias("pass"))
+        .select("row.*", "repeats", "weight", "block", "pass", F.xxhash64(F.lit(seed), "pass", "row.source", "block").alias("block_place"))
     )

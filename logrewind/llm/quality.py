@@ -76,9 +76,12 @@ class QualityModel:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """Features of at most ``size`` labelled documents, taken in the order of a hash of doc_id."""
-    chosen = labels.filter("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("good"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "good").limit(size)
+    """Features of at most ``size`` labelled documents, taken in the order of a hash of doc_id.
+
+    Of repeated rows with one doc_id, the least label and the least text count.
+    """
+    chosen = labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
+    chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -94,7 +97,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
                 ["doc_id", "good", "numbers", "values"],
             )
 
-    texts = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "good", utf8("text"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "good").agg(F.min("text").alias("text"))
+    texts = texts.select("doc_id", "good", utf8("text"))
     return map_batches(texts, run, "doc_id long, good int, numbers array<int>, values array<float>")
 
 

@@ -18,11 +18,11 @@ from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_dir
+from ..storage import open_folder
 from .corpus import map_batches, stored
 
 GZIP = 31  # zlib's window setting for gzip framing
@@ -65,15 +65,18 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes, bytes]:
 
 def inflated(source) -> Iterator[bytes]:
     """The bytes of a gzip file of one or more members, in pieces."""
-    engine = zlib.decompressobj(GZIP)
+    engine, inside = zlib.decompressobj(GZIP), False
     while chunk := source.read(CHUNK):
         while chunk:
+            inside = True
             yield engine.decompress(chunk, 4 * CHUNK)
             chunk = engine.unconsumed_tail
             if engine.eof:
-                chunk, engine = engine.unused_data, zlib.decompressobj(GZIP)
-    if (rest := engine.flush()) or not engine.eof and engine.unconsumed_tail:
-        yield rest
+                chunk, engine, inside = engine.unused_data, zlib.decompressobj(GZIP), False
+    if inside:
+        yield engine.flush()
+        if not engine.eof:
+            raise ValueError("the file ends inside a gzip stream")
 
 
 def records(pieces: Iterator[bytes], name: str) -> Iterator[bytes]:
@@ -100,11 +103,6 @@ def records(pieces: Iterator[bytes], name: str) -> Iterator[bytes]:
         raise ValueError(f"{name} ends inside a record")
 
 
-def opened(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path in it."""
-    return fs.FileSystem.from_uri(path)
-
-
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``pages`` (page_id, url, payload, refers_to), one gzip stream per task; returns the paths."""
 
@@ -116,7 +114,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             if not batch.num_rows:
                 continue
             if out is None:
-                system, place = opened(path)
+                system, place = open_folder(path)
                 system.create_dir(place.rpartition("/")[0], recursive=True)
                 out = system.open_output_stream(place, compression=None)
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -140,9 +138,9 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for source in batch.column(0).to_pylist():
                 path = f"{folder}/{uuid.uuid4().hex}.warc.gz"
-                system, place = opened(path)
+                system, place = open_folder(path)
                 system.create_dir(place.rpartition("/")[0], recursive=True)
-                from_system, from_place = opened(source)
+                from_system, from_place = open_folder(source)
                 offset, rows = 0, []
                 with (
                     from_system.open_input_stream(from_place, compression=None) as stream,
@@ -180,7 +178,7 @@ def read_records(index: DataFrame) -> DataFrame:
         for batch in batches:
             places = zip(*(c.to_pylist() for c in batch.columns), strict=True)
             for path, mine in groupby(places, key=lambda x: x[0]):
-                system, place = opened(path)
+                system, place = open_folder(path)
                 rows = []
                 with system.open_input_file(place) as file:
                     for _, offset, length in mine:

@@ -1,6 +1,8 @@
 """Archives, mixing and sharding on small tables."""
 
 import gzip
+import io
+import zlib
 from base64 import b32encode
 from collections import Counter
 from hashlib import sha1
@@ -37,6 +39,17 @@ def test_truncated_archive_is_an_error():
         list(warc.records(iter([data[:-9]]), "x"))
 
 
+def test_gzip_stream_cut_between_records_is_an_error():
+    data = warc.record(1, None, b"abc", None)
+    engine = zlib.compressobj(6, zlib.DEFLATED, warc.GZIP)
+    cut = engine.compress(data) + engine.flush(zlib.Z_SYNC_FLUSH)
+    whole = cut + engine.compress(data) + engine.flush()
+    assert b"".join(warc.inflated(io.BytesIO(whole + gzip.compress(data)))) == data * 3
+    assert b"".join(warc.inflated(io.BytesIO(b""))) == b""
+    with pytest.raises(ValueError, match="ends inside"):
+        list(warc.inflated(io.BytesIO(cut)))
+
+
 def test_mix_meets_weights_and_keeps_all(make_docs):
     sources = ["big"] * 700 + ["small"] * 250 + [None] * 45 + ["silent"] * 5
     docs = make_docs(["w " * (1 + i % 9) if s != "silent" else None for i, s in enumerate(sources)], source=sources)
@@ -54,6 +67,14 @@ def test_mix_meets_weights_and_keeps_all(make_docs):
     assert mixing.mix_sources(docs.filter("doc_id < 0")).count() == 0
 
 
+def test_mix_keeps_columns_with_any_names(make_docs):
+    names = ["name", "cut", "budget", "place", "tokens", "end", "left", "row", "key"]
+    docs = make_docs(["a b", "c"], source=["x", None]).withColumns({name: F.lit(f"my {name}") for name in names})
+    mixed = mixing.mix_sources(docs.withColumn("weight", F.lit("old")))
+    assert mixed.columns == [*docs.columns, "repeats", "weight", "block", "pass", "block_place"]
+    assert all([r[name] for name in names] == [f"my {name}" for name in names] for r in mixed.collect())
+
+
 @pytest.mark.parametrize(("wanted", "others", "taken"), [(10, 5 * 10**9 - 10, 5 * 10**8), (7, 9, 5), (3, 0, 2), (40, 60, 90)])
 def test_draws_follow_the_exact_law_at_every_size(wanted, others, taken):
     rng = np.random.default_rng(5)

@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 import textwrap
+import time
 from collections import Counter
+from itertools import product
 from math import log10
 from pathlib import Path
 from string import ascii_letters, ascii_lowercase, ascii_uppercase
@@ -99,6 +101,18 @@ def test_random_letters_are_told_from_words(spark):
     assert not any(found[len(keys) :])
 
 
+def test_a_very_long_candidate_takes_time_in_proportion(make_docs):
+    letters = (ascii_letters + "0123456789").replace("x", "").replace("X", "")
+    times = []
+    for size in (100, 10_000, 1_000_000):
+        rng = random.Random(size)
+        docs = make_docs(["data " + "".join(rng.choices(letters, k=size))])
+        begin = time.monotonic()
+        assert len(secrets.find_secrets(docs).first().spans) == 1
+        times.append(time.monotonic() - begin)
+    assert times[2] < 100 * times[1]
+
+
 def test_entropy_by_increments_equals_entropy_by_counting(spark):
     strings = ["a" * 25, "q8Zr2Lw9Xc4Vb7Nm1Kj5", hashlib.sha256(b"x").hexdigest(), "abababababababababababab12345678"]
     found = spark.createDataFrame([(s,) for s in strings], "s string").select("s", secrets.most_entropy(F.col("s"))).collect()
@@ -150,9 +164,30 @@ def test_benchmark_passages(spark, make_docs, prose):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(30 + i, i) for i in range(30)]
 
 
+def test_an_item_is_found_alike_beside_much_longer_ones(spark, make_docs, prose):
+    item = f"{prose(1, 30, 'q')}. {prose(2, 6, 'z')}."
+    gaps = [word for i, part in enumerate(item.split()) for word in [part, *prose(i, 75).split()]]
+    docs = make_docs([" ".join(gaps), f"{prose(3, 500)} {item} {prose(4, 500)}"])
+    for others in ([], [(2, prose(5, 5000, "y"))]):
+        benchmark = spark.createDataFrame([(1, item), *others], "item_id long, text string")
+        assert [(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, benchmark).collect()] == [(1, 1)]
+        blocks = decontaminate.contaminated(docs, benchmark, items_per_index=1)
+        assert [(r.doc_id, r.item_id) for r in blocks.collect()] == [(1, 1)]
+    assert decontaminate.contaminated(docs, benchmark.filter("item_id > 5")).count() == 0
+
+
+def test_quality_sample_is_bounded_with_repeated_rows(spark, make_docs, prose):
+    docs = make_docs([prose(i, 60, "ab"[i % 2]) for i in range(40)]).withColumns({"good": F.lit("x"), "quality": F.lit(7)})
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)] * 3, "doc_id long, quality int").withColumn("text", F.lit("z"))
+    many = docs.crossJoin(spark.range(50).drop("id"))
+    assert quality.labelled_sample(many, labels, 20).count() == 20
+    assert quality.fit_quality(many, labels, 30) is not None
+
+
 def test_block_max_wand_equals_scoring_every_item(prose):
-    index = decontaminate.ItemIndex([(i, prose(i, 12 + i % 9)) for i in range(100)])
-    for seed in range(30):
+    indexes = decontaminate.build_indexes([(i, prose(i, 12 + i % 9)) for i in range(100)])
+    assert [index.longest for index in indexes] == [16, 32]
+    for seed, index in product(range(30), indexes):
         terms = np.unique([index.terms[w.encode()] for w in prose(seed, 40).split() if w.encode() in index.terms])
         scores = Counter()
         for t in terms.tolist():
