@@ -11,9 +11,10 @@ from __future__ import annotations
 import datetime as _dt
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DAY = 1440  # minutes
 MINUTE_DIGITS = re.compile(r"[0-9]{12}")
 
 
@@ -75,7 +76,8 @@ def ts_folder(ts: Column) -> Column:
 
 def minutes_between(start_ts: Column, end_ts: Column) -> Column:
     """Inclusive number of calendar minutes from start to end; 0 when reversed."""
-    return F.greatest(F.timestamp_diff("MINUTE", start_ts, end_ts) + 1, F.lit(0)).cast("bigint")
+    length = minute_index(end_ts) - minute_index(start_ts) + 1
+    return F.when(length.isNotNull(), F.greatest(length, F.lit(0)))
 
 
 def hour_id(minute_id: Column) -> Column:
@@ -83,13 +85,32 @@ def hour_id(minute_id: Column) -> Column:
     return (F.floor(minute_id / 100) * 100).cast("bigint")
 
 
-def explode_minutes(start_ts: Column, end_ts: Column) -> Column:
-    """Every calendar minute from start to end inclusive, as an array to explode.
+def minute_index(ts: Column) -> Column:
+    """Minutes since 1970-01-01 00:00 of a ``timestamp_ntz`` (no time zone)."""
+    return F.unix_date(ts.cast("date")).cast("bigint") * DAY + F.hour(ts) * 60 + F.minute(ts)
 
-    Empty when start is after end (``sequence`` itself rejects reversed bounds
-    with a positive step, so the bounds are checked first).
+
+def minute_of_day(day: Column, minute: Column) -> Column:
+    """The ``timestamp_ntz`` of a minute (0 to 1439) of a day counted from 1970-01-01."""
+    return F.date_from_unix_date(day.cast("int")).cast("timestamp_ntz") + F.make_dt_interval(mins=minute.cast("int"))
+
+
+def each_day(df: DataFrame, start_ts: Column, end_ts: Column, name: str = "day") -> DataFrame:
+    """``df`` with one row for every day that start to end touches, in ``name`` as days since 1970."""
+    first, last = (F.floor(minute_index(x) / DAY) for x in (start_ts, end_ts))
+    return df.select("*", F.explode(F.when(first <= last, F.sequence(first, last))).alias(name))
+
+
+def each_minute(df: DataFrame, start_ts: Column, end_ts: Column, name: str = "minute_ts") -> DataFrame:
+    """``df`` with one row for every calendar minute from start to end inclusive, in the ``timestamp_ntz`` ``name``.
+
+    Ranges are cut into days and these into minutes, so even one of a thousand years never
+    is a single array of minutes. A reversed range or one without both ends gives no rows.
     """
-    return F.when(
-        start_ts <= end_ts,
-        F.sequence(start_ts, end_ts, F.expr("INTERVAL 1 MINUTE")),
-    ).otherwise(F.array().cast("array<timestamp_ntz>"))
+    bounded = df.select("*", start_ts.alias("__start"), end_ts.alias("__end")).where("__start <= __end")
+    days = each_day(bounded, F.col("__start"), F.col("__end"), "__day")
+    midnight = F.col("__day") * DAY
+    first, last = minute_index(F.col("__start")) - midnight, minute_index(F.col("__end")) - midnight
+    inside = F.sequence(F.greatest(first, F.lit(0)), F.least(last, F.lit(DAY - 1)))
+    minutes = days.select("*", F.explode(inside).alias("__minute"))
+    return minutes.select(*df.columns, minute_of_day(F.col("__day"), F.col("__minute")).alias(name))

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import checkpoint_keys as ck
 from ..functions import names
+from ..functions.minutes import DAY, each_day, minute_id_ts, minute_index
+from .numbering import before_each_row
 
 LOG_COLUMNS = ("checkpoint_key", "object_key", "version", "written_at")
 
@@ -233,40 +235,62 @@ def dangling_checkpoints(latest: DataFrame, listing: DataFrame) -> DataFrame:
 
 def skipped_late_objects(checkpoints: DataFrame, manifest: DataFrame) -> DataFrame:
     """Objects at or before a checkpoint's position that landed after it was
-    written: a batch replay of that range never sends them."""
-    cks = checkpoints.select(
-        "checkpoint_key", "topic", "partition_id", "range_start", "range_end",
-        "ck_minute_id", "ck_batch_offset", "ck_object_key", "written_at",
+    written: a batch replay of that range never sends them.
+
+    Checkpoints meet objects by topic, partition and calendar day, for the days from the start of the
+    range, or the archive's first object, to the checkpoint's own minute.
+    """
+    first_day = manifest.agg(F.min("minute_id")).first()[0]
+    upto = F.least("range_end", "ck_minute_id")
+    bounds = [minute_id_ts(x) for x in (F.greatest("range_start", F.lit(first_day or 0)), upto)]
+    cks = each_day(checkpoints.withColumnRenamed("object_key", "value"), *bounds)
+    objs = manifest.select(
+        F.col("object_key").alias("key"), "object_key", "topic", "partition_id", "minute_id", "batch_offset", "modified_at",
+        F.floor(minute_index(minute_id_ts(F.col("minute_id"))) / DAY).alias("day"),
     )
-    objs = manifest.select("object_key", "topic", "partition_id", "minute_id", "batch_offset", "modified_at")
-    joined = objs.join(cks, ["topic", "partition_id"])
-    return joined.where(
+    return _late(objs.join(cks, ["topic", "partition_id", "day"]))
+
+
+def _late(pairs: DataFrame) -> DataFrame:
+    return pairs.where(
         F.col("minute_id").between(F.col("range_start"), F.col("range_end"))
         & ~after_position()
         & (F.col("modified_at") > F.col("written_at"))
-    ).select("checkpoint_key", "object_key", "modified_at", "written_at")
+    ).select("checkpoint_key", F.col("key").alias("object_key"), "modified_at", "written_at")
 
 
 def replay_progress(checkpoints: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per parsed checkpoint: objects of its topic, partition and range already
-    sent (at or before the position) and remaining (strictly after)."""
-    cks = checkpoints.select(
-        "checkpoint_key", "topic", "partition_id", "range_start", "range_end",
-        "ck_minute_id", "ck_batch_offset", "ck_object_key",
-    )
-    objs = manifest.select("object_key", "topic", "partition_id", "minute_id", "batch_offset")
-    joined = objs.join(cks, ["topic", "partition_id"]).where(
-        F.col("minute_id").between(F.col("range_start"), F.col("range_end"))
-    )
-    counts = joined.groupBy("checkpoint_key").agg(
-        F.sum(F.when(~after_position(), 1).otherwise(0)).alias("done"),
-        F.sum(F.when(after_position(), 1).otherwise(0)).alias("remaining"),
-    )
-    return (
-        cks.join(counts, "checkpoint_key", "left")
-        .select(
-            "checkpoint_key", "topic", "range_start", "range_end", "partition_id",
-            F.coalesce("done", F.lit(0)).cast("bigint").alias("done"),
-            F.coalesce("remaining", F.lit(0)).cast("bigint").alias("remaining"),
+    sent (at or before the position) and remaining (strictly after).
+
+    Both follow from three ranks among the partition's objects: where the range begins and
+    ends, and at the position. Checkpoints and objects are sorted together for these, never paired.
+    """
+    none = F.lit(None)
+
+    # By minute, then side: before the minute's objects (0), among them (1) or after them (2).
+    def place(lookup: str, minute: str, side: int, offset: Column, key: Column) -> Column:
+        return F.struct(
+            F.lit(lookup).alias("lookup"), F.col(minute).alias("minute_id"), F.lit(side).alias("side"),
+            offset.cast("bigint").alias("batch_offset"), key.cast("string").alias("object_key"),
         )
+
+    places = F.array(
+        place("begin", "range_start", 0, none, none), place("end", "range_end", 2, none, none),
+        place("sent", "ck_minute_id", 1, F.col("ck_batch_offset"), F.col("ck_object_key")),
+    )
+    cks = checkpoints.select("checkpoint_key", "topic", "range_start", "range_end", "partition_id", F.explode(places).alias("at"))
+    cks = cks.select("checkpoint_key", "topic", "range_start", "range_end", "partition_id", "at.*")
+    # An object sorts before a lookup of the same place, since its lookup is null.
+    rows = cks.unionByName(manifest.select("topic", "partition_id", "minute_id", F.lit(1).alias("side"), "batch_offset", "object_key"), allowMissingColumns=True)
+    order = ["minute_id", "side", "batch_offset", "object_key", "lookup", "checkpoint_key"]
+    ranked = before_each_row(rows, ["topic", "partition_id"], order, objects=("sum", F.col("lookup").isNull().cast("int")))
+
+    def rank(lookup: str) -> Column:
+        return F.max(F.when(F.col("lookup") == lookup, F.col("objects")))
+
+    begin, end = rank("begin"), F.greatest(rank("begin"), rank("end"))
+    sent = F.least(F.greatest(rank("sent"), begin), end)
+    return ranked.where(F.col("lookup").isNotNull()).groupBy("checkpoint_key", "topic", "range_start", "range_end", "partition_id").agg(
+        (sent - begin).cast("bigint").alias("done"), (end - sent).cast("bigint").alias("remaining")
     )

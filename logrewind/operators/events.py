@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.minutes import ts_minute_id
+from ..functions.minutes import minute_of_day, ts_minute_id
 from .numbering import before_each_row
 
 HOUR_MS = 3_600_000
@@ -71,7 +71,8 @@ def distinct_events(records: DataFrame, *columns: str) -> DataFrame:
 
 def hour_of(ts: Column) -> Column:
     """The UTC calendar hour of milliseconds since 1970, as ``yyyyMMddHH00``."""
-    return ts_minute_id(F.timestamp_add("HOUR", F.floor(ts / HOUR_MS).cast("int"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")))
+    hour = F.floor(ts / HOUR_MS)
+    return ts_minute_id(minute_of_day(F.floor(hour / 24), F.pmod(hour, F.lit(24)) * 60))
 
 
 def placement_report(records: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import names
-from ..functions.minutes import minute_id_ts, minute_ts, minutes_between, parse_minute_text
+from ..functions.minutes import minute_id_ts, minute_index, minute_ts, minutes_between, parse_minute_text
 from . import checkpoints as C
 from . import decode as D
 from . import manifest as M
@@ -188,7 +188,7 @@ def replay_lag(objects: DataFrame, saved: DataFrame, rng: ReplayRange) -> DataFr
     rows = objects.join(F.broadcast(C.positions(place)), "partition_id", "left")
     first, last = (minute_ts(F.lit(x)) for x in (rng.start, rng.end))
     every = minutes_between(first, last)
-    after = F.timestamp_diff("MINUTE", minute_id_ts(F.col("checkpoint_minute")), last)
+    after = minute_index(last) - minute_index(minute_id_ts(F.col("checkpoint_minute")))
     pending = C.after_position()
     return rows.groupBy("partition_id").agg(
         F.first("ck_minute_id").alias("checkpoint_minute"),

@@ -34,18 +34,30 @@ def test_invalid_bounds(spark, bad):
 
 
 def test_range_is_independent_of_session_time_zone(spark):
-    from logrewind.functions.minutes import explode_minutes, ts_minute_id
+    from logrewind.functions.minutes import each_minute, ts_minute_id
 
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        rows = spark.range(1).select(
-            F.explode(explode_minutes(minute_ts(F.lit("202403100158")), minute_ts(F.lit("202403100202")))).alias("t")
-        ).select(ts_minute_id(F.col("t")).alias("m")).collect()
+        df = each_minute(spark.range(1), minute_ts(F.lit("202403100158")), minute_ts(F.lit("202403100202")), "t")
+        rows = df.select(ts_minute_id(F.col("t")).alias("m")).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r.m for r in rows] == [202403100158, 202403100159, 202403100200, 202403100201, 202403100202]
 
 
+def test_minutes_of_long_reversed_and_open_ranges(spark):
+    from logrewind.functions.minutes import each_minute, ts_minute_id
+
+    ranges = [("196912312358", "197001010001"), ("000101010000", "000301010000"), ("202401020000", "202401010000"), ("202401010000", None), ("202402282359", "202403010000")]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(ranges)], "start int, row string, day string")
+    minutes = each_minute(df, minute_ts(F.col("row")), minute_ts(F.col("day"))).groupBy("start").agg(
+        F.count("*").alias("n"), F.min(ts_minute_id(F.col("minute_ts"))).alias("first"), F.max(ts_minute_id(F.col("minute_ts"))).alias("last")
+    )
+    assert sorted(map(tuple, minutes.collect())) == [
+        (0, 4, 196912312358, 197001010001), (1, 730 * 1440 + 1, 101010000, 301010000), (4, 1442, 202402282359, 202403010000)
+    ]
+
+
 @pytest.mark.parametrize(
     "name,topic,codec",
     [
