@@ -7,6 +7,7 @@ probability on labelled documents it has not seen, and texts are scored in Arrow
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -117,13 +118,9 @@ def logistic_fit(numbers: np.ndarray, values: np.ndarray, rows: np.ndarray, good
     return w, bias
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> QualityModel | None:
-    """Fit on a bounded sample of labelled rows; None unless both labels occur.
-
-    The sample holds at most ``sample`` rows at every input size, so its features fit
-    in the memory of one process. A fifth of it is left out of the fit and calibrates it.
-    """
-    table = labelled_sample(docs, labels, sample).toArrow().sort_by([("doc_id", "ascending"), ("good", "ascending")]).combine_chunks()
+def fit_features(table: pa.Table) -> QualityModel | None:
+    """Fit on the features of labelled rows; a fifth of them is left out of the fit and calibrates it."""
+    table = table.sort_by("doc_id").combine_chunks()
     good = table["good"].to_numpy().astype(float)
     if len(set(good)) < 2:
         return None
@@ -146,6 +143,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> Quali
     return model
 
 
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> QualityModel | None:
+    """Fit on a bounded sample of labelled rows; None unless both labels occur.
+
+    The sample holds at most ``sample`` rows at every input size, so its features fit in
+    the memory of one task, which returns only the model.
+    """
+
+    def fit(table: pa.Table) -> pa.Table:
+        return pa.table({"model": [pickle.dumps(fit_features(table))]})
+
+    found = labelled_sample(docs, labels, sample).groupBy().applyInArrow(fit, "model binary").first()
+    return pickle.loads(found.model) if found else None
+
+
 def judge_quality(
     docs: DataFrame,
     model: QualityModel | None,
