@@ -1,10 +1,11 @@
 """Class-based n-gram language model: words are assigned to classes by exchange
 clustering, and a text is scored by class transitions and word emissions.
 
-Words of at least one in 50,000 tokens are clustered each on their own; rarer ones,
-and words the model has never seen, share the class of their ending. Both kinds are
-bounded in number at every corpus size, while the word counts behind the emissions cover
-the whole vocabulary and stay distributed.
+Exchange clustering first settles the most frequent words, which are few at every
+corpus size. Every other word seen MIN_COUNT times or more then joins the class that makes
+its own neighbours most likely; its neighbour counts stay distributed, and its class is
+chosen in a task. Words too rare to judge, and words the model has never seen, take the
+class of their ending.
 """
 
 from __future__ import annotations
@@ -25,35 +26,49 @@ from .corpus import lower_words, map_batches, stored, utf8
 END = b""  # the token that closes each text
 ENDINGS = 2048  # units shared by rare words, by a hash of their last bytes
 ENDING_BYTES = 3
-UNIT_SHARE = 2e-5  # words this frequent are clustered on their own: 50,000 at most
+UNIT_SHARE = 2e-5  # words this frequent settle the classes: 50,000 at most
 COMMON_SHARE = 1e-6  # words this frequent are looked up in memory: 1,000,000 at most
+MIN_COUNT = 20  # words seen this often are judged by their own neighbours
 ADD = 0.5  # added to each count
 
 
 @dataclass
 class Vocabulary:
-    """Counts of common words, and a unit for every word: its own, or that of its ending."""
+    """Common words by number. Numbers below ENDINGS stand for the endings of all others."""
 
     tokens: int
     words: int
     common: dict[bytes, int]
-    own_unit: dict[bytes, int]
-
-    @property
-    def units(self) -> int:
-        return ENDINGS + len(self.own_unit)
+    counts: np.ndarray  # by number
+    units: np.ndarray  # by number: the word's own unit, or that of its ending
 
     def sequence(self, words: list[bytes]) -> np.ndarray:
-        """Units of a text's words, between two END tokens."""
-        own = self.own_unit.get
-        found = [own(END)]
+        """Numbers of a text's words, between two END tokens."""
+        common = self.common.get
+        found = [ENDINGS]
         for word in words:
-            unit = own(word)
-            found.append(crc32(word[-ENDING_BYTES:]) % ENDINGS if unit is None else unit)
-        found.append(own(END))
+            number = common(word)
+            found.append(ending(word) if number is None else number)
+        found.append(ENDINGS)
         return np.array(found, np.int32)
 
 
+@dataclass
+class ClassModel:
+    """``words`` has every word of the training texts: word, n, and the class that its
+    neighbours gave it (null for the most frequent words and those below MIN_COUNT)."""
+
+    vocabulary: Vocabulary
+    classes: np.ndarray  # by word number
+    transitions: np.ndarray  # log10 P(class | previous class)
+    emission_base: np.ndarray  # log10 of the count all words of a class share, smoothing included
+    words: DataFrame
+
+
+def ending(word: bytes) -> int:
+    return crc32(word[-ENDING_BYTES:]) % ENDINGS
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n) over all texts, lower-cased (A-Z); END counts once per text."""
 
@@ -71,77 +86,130 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    table = counts.filter(F.col("n") >= max(1.0, COMMON_SHARE * total[0])).sort(F.desc("n"), "word").toArrow()
-    common = dict(zip(table["word"].to_pylist(), table["n"].to_pylist(), strict=True))
-    own = [END, *(w for w, n in common.items() if w != END and n >= UNIT_SHARE * total[0])]
-    return Vocabulary(total[0], total[1], common, {w: ENDINGS + i for i, w in enumerate(own)})
+    is_end = F.col("word") == F.lit(END)
+    table = counts.filter(is_end | (F.col("n") >= COMMON_SHARE * total[0])).sort(is_end.desc(), F.desc("n"), "word").toArrow()
+    words, n = table["word"].to_pylist() or [END], table["n"].to_pylist() or [0]
+    own = 1 + sum(x >= UNIT_SHARE * total[0] for x in n[1:])
+    units = [*range(ENDINGS + own), *map(ending, words[own:])]
+    return Vocabulary(total[0], total[1], {w: ENDINGS + i for i, w in enumerate(words)}, np.array([0] * ENDINGS + n), np.array(units, np.int32))
+
 
+def neighbour_counts(sequences: DataFrame, units: np.ndarray, classes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each unit, how often each class follows it and how often each class comes before it.
 
-def neighbour_counts(sequences: DataFrame, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each unit, how often each class follows it and how often each class comes before it."""
-    units, width = len(classes), n_classes
-    shared = sequences.sparkSession.sparkContext.broadcast(classes)
+    ``units`` has the unit of each word number, ``classes`` the class of each word number.
+    """
+    n_units = int(units.max()) + 1
+    shared = sequences.sparkSession.sparkContext.broadcast((units, classes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, counts = shared.value, np.zeros(2 * units * width, np.int64)
+        (units, classes), counts = shared.value, np.zeros(2 * n_units * width, np.int64)
         for batch in batches:
             column = batch.column(0)
             seq = column.flatten().to_numpy()
             lengths = np.diff(column.offsets.to_numpy())
             inner = np.ones(max(len(seq) - 1, 0), bool)
             inner[np.cumsum(lengths)[:-1] - 1] = False  # no pair across two texts
-            one, two = seq[:-1][inner].astype(np.int64), seq[1:][inner].astype(np.int64)
-            counts += np.bincount(one * width + classes[two], minlength=len(counts))
-            counts += np.bincount((units + two) * width + classes[one], minlength=len(counts))
+            one, two = seq[:-1][inner], seq[1:][inner]
+            counts += np.bincount(units[one].astype(np.int64) * width + classes[two], minlength=len(counts))
+            counts += np.bincount((n_units + units[two].astype(np.int64)) * width + classes[one], minlength=len(counts))
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["at", "n"])
 
     table = map_batches(sequences, run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2 * units * width)
+    counts = np.zeros(2 * n_units * width)
     counts[table["at"].to_numpy()] = table["n"].to_numpy()
-    after, before = counts.reshape(2, units, width)
+    after, before = counts.reshape(2, n_units, width)
     return after, before
 
 
-def exchange(classes: np.ndarray, after: np.ndarray, before: np.ndarray, part: np.ndarray) -> np.ndarray:
-    """Move the units of ``part`` to the class that makes their neighbours most likely.
+def class_pairs(classes: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """How often each class follows each class."""
+    pairs = np.zeros((after.shape[1], after.shape[1]))
+    np.add.at(pairs, classes, after)
+    return pairs
+
+
+def best_classes(present: np.ndarray, after: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """For each word, the class that makes its neighbours most likely.
 
-    Each unit is judged against the class counts without its own share. Moves are made
-    together, from the same counts, so that one pass over the corpus serves them all.
+    A word supports its present class with its own counts, so that class is judged
+    without them. Class 0 is that of END and takes no words.
     """
-    width = after.shape[1]
-    pairs = np.zeros((width, width))
-    np.add.at(pairs, classes, after)
+    width = len(pairs)
     # log P(next class | class) and log P(class | previous class) P(word | class), per candidate class
-    sizes = pairs.sum(axis=1)
-    ahead = np.log(pairs + 0.1) - np.log(sizes + 0.1 * width)[:, None]
+    ahead = np.log(pairs + 0.1) - np.log(pairs.sum(axis=1) + 0.1 * width)[:, None]
     back = np.log(pairs + 0.1).T - np.log(pairs.sum(axis=0) + 0.1 * width)[:, None]
-    gain = after[part] @ ahead.T + before[part] @ back.T
-    # A unit supports its present class with its own counts, so that class is judged without them.
-    own = np.zeros(len(part))
-    for mine, table in ((after[part], pairs), (before[part], pairs.T)):
-        rest = table[classes[part]] - mine
+    gain = after @ ahead.T + before @ back.T
+    own = np.zeros(len(present))
+    for mine, table in ((after, pairs), (before, pairs.T)):
+        rest = np.maximum(table[present] - mine, 0)
         own += (mine * (np.log(rest + 0.1) - np.log(rest.sum(axis=1) + 0.1 * width)[:, None])).sum(axis=1)
-    gain[np.arange(len(part)), classes[part]] = own
-    moved = classes.copy()
-    moved[part] = gain.argmax(axis=1)
-    return moved
+    gain[np.arange(len(present)), present] = own
+    return 1 + gain[:, 1:].argmax(axis=1)
 
 
-@dataclass
-class ClassModel:
-    vocabulary: Vocabulary
-    classes: np.ndarray
-    transitions: np.ndarray  # log10 P(class | previous class)
-    emission_base: np.ndarray  # log10 of the count all words of a class share, smoothing included
+def settle_classes(sequences: DataFrame, units: np.ndarray, n_classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of all units by exchange clustering, and how often each class follows each.
+
+    The moves of a pass are made together, from the same counts, so that one pass over the
+    corpus serves them all. Early passes move half of the units, so that like words do not swap.
+    """
+    classes = np.random.default_rng(8).integers(1, n_classes, int(units.max()) + 1)
+    classes[ENDINGS] = 0  # texts begin and end in a class of their own
+    others = np.delete(np.arange(len(classes)), ENDINGS)
+    for step in range(passes):
+        after, before = neighbour_counts(sequences, units, classes[units], n_classes)
+        part = others if step >= passes // 2 else others[(others + step) % 2 == 0]
+        pairs = class_pairs(classes, after)
+        classes[part] = best_classes(classes[part], after[part], before[part], pairs)
+    after, _ = neighbour_counts(sequences, units, classes[units], n_classes)
+    return classes, class_pairs(classes, after)
+
 
+def place_words(docs: DataFrame, vocab: Vocabulary, classes: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """(word, class) of every word that has no unit of its own and occurs MIN_COUNT times or more."""
+    shared = docs.sparkSession.sparkContext.broadcast((vocab, classes, pairs))
+    width = len(pairs)
 
-def fit_class_model(docs: DataFrame, n_classes: int = 64, passes: int = 8) -> tuple[ClassModel, DataFrame]:
-    """The model of the texts in ``docs``, and the (word, n) table of all their words."""
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocab, classes, _ = shared.value
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                found, places = [], [np.empty(0, np.int64)]
+                for text in batch.column(0).slice(at, 1000).to_pylist():
+                    words = lower_words(text)
+                    units = vocab.units[vocab.sequence(words)]
+                    here = np.flatnonzero(units < ENDINGS)
+                    found += [words[i - 1] for i in here]
+                    places.append(classes[units[here + 1]] * width + classes[units[here - 1]])
+                table = pa.table({"word": pa.array(found, pa.binary()), "place": np.concatenate(places)})
+                counted = table.group_by(["word", "place"]).aggregate([([], "count_all")])
+                yield from counted.select(["word", "place", "count_all"]).rename_columns(["word", "place", "n"]).to_batches()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, classes, pairs = shared.value
+        for batch in batches:
+            for at in range(0, batch.num_rows, 5000):
+                part = batch.slice(at, 5000)
+                seen = part.column(1)
+                row = np.repeat(np.arange(len(part)), np.diff(seen.offsets.to_numpy()))
+                place, n = (x.to_numpy() for x in seen.flatten().flatten())
+                after, before = np.zeros((2, len(part), width))
+                np.add.at(after, (row, place // width), n)
+                np.add.at(before, (row, place % width), n)
+                present = classes[[ending(w) for w in part.column(0).to_pylist()]]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(best_classes(present, after, before, pairs))], ["word", "class"])
+
+    seen = map_batches(docs.select(utf8("text")), neighbours, "word binary, place long, n long").groupBy("word", "place").agg(F.sum("n").alias("n"))
+    by_word = seen.groupBy("word").agg(F.collect_list(F.struct("place", "n")).alias("seen"), F.sum("n").alias("n"))
+    return map_batches(by_word.filter(F.col("n") >= MIN_COUNT).select("word", "seen"), choose, "word binary, class long")
+
+
+def fit_class_model(docs: DataFrame, n_classes: int = 64, passes: int = 8) -> ClassModel:
+    """The model of the texts in ``docs``."""
     counts = count_words(docs)
     vocab = vocabulary(counts)
-    if END not in vocab.common:  # no texts at all
-        vocab.own_unit.setdefault(END, ENDINGS)
     shared = docs.sparkSession.sparkContext.broadcast(vocab)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,76 +217,103 @@ def fit_class_model(docs: DataFrame, n_classes: int = 64, passes: int = 8) -> tu
             for at in range(0, batch.num_rows, 1000):
                 texts = batch.column(0).slice(at, 1000).to_pylist()
                 found = [shared.value.sequence(lower_words(t)) for t in texts]
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], ["units"])
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], ["numbers"])
 
-    sequences = stored(map_batches(docs.select(utf8("text")), encode, "units array<int>"), "unit-sequences")
-    classes = np.random.default_rng(8).integers(1, n_classes, vocab.units)
-    classes[vocab.own_unit[END]] = 0  # texts begin and end in a class of their own
-    others = np.delete(np.arange(vocab.units), vocab.own_unit[END])
-    for step in range(passes):
-        after, before = neighbour_counts(sequences, classes, n_classes)
-        part = others if step >= passes // 2 else others[(others + step) % 2 == 0]
-        moved = exchange(classes, after, before, part)
-        moved[others] = np.where(moved[others] == 0, classes[others], moved[others])
-        classes = moved
-    after, _ = neighbour_counts(sequences, classes, n_classes)
+    sequences = stored(map_batches(docs.select(utf8("text")), encode, "numbers array<int>"), "word-numbers")
+    unit_classes, pairs = settle_classes(sequences, vocab.units, n_classes, passes)
+    words = stored(counts.join(place_words(docs, vocab, unit_classes, pairs), "word", "left"), "word-classes")
+
+    classes = unit_classes[vocab.units]
+    placed = words.filter(F.col("class").isNotNull() & (F.col("n") >= COMMON_SHARE * vocab.tokens)).select("word", "class").toArrow()
+    classes[[vocab.common[w] for w in placed["word"].to_pylist()]] = placed["class"].to_numpy()
+    # Transitions count words that are not looked up in memory under the class of their ending.
+    after, _ = neighbour_counts(sequences, classes, classes, n_classes)
     pairs = np.zeros((n_classes, n_classes))
-    np.add.at(pairs, classes, after)
+    pairs[: len(after)] = after
     transitions = np.log10((pairs + ADD) / (pairs + ADD).sum(axis=1, keepdims=True))
-    ending = F.crc32(F.substring("word", -ENDING_BYTES, ENDING_BYTES)) % ENDINGS
-    sizes = np.zeros((2, n_classes))
-    for row in counts.filter(F.col("n") < max(1.0, UNIT_SHARE * vocab.tokens)).groupBy(ending).agg(F.sum("n"), F.count("*")).collect():
-        sizes[:, classes[row[0]]] += row[1], row[2]
-    for word, unit in vocab.own_unit.items():
-        sizes[:, classes[unit]] += vocab.common.get(word, 0), 1
-    return ClassModel(vocab, classes, transitions, np.log10(sizes[0] + ADD * (sizes[1] + 1))), counts
-
 
-def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
+    sizes = np.zeros((2, n_classes))
+    own = vocab.units >= ENDINGS
+    own[:ENDINGS] = False
+    np.add.at(sizes, (0, classes[own]), vocab.counts[own])
+    np.add.at(sizes, (1, classes[own]), 1)
+    others = words.filter((F.col("n") < UNIT_SHARE * vocab.tokens) & (F.col("word") != F.lit(END)))
+    by_ending = F.when(F.col("class").isNull(), F.crc32(F.substring("word", -ENDING_BYTES, ENDING_BYTES)) % ENDINGS)
+    for label, unit, n, distinct in others.groupBy("class", by_ending).agg(F.sum("n"), F.count("*")).collect():
+        sizes[:, unit_classes[unit] if label is None else label] += n, distinct
+    return ClassModel(vocab, classes, transitions, np.log10(sizes[0] + ADD * (sizes[1] + 1)), words)
+
+
+def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity.
 
     Tokens are the words of the text and one END. n_known counts those seen in training.
     base_score is the log10 probability under smoothed word frequencies alone, score that
     under the class model; perplexity is per token. A null text counts as empty.
 
-    Common words are looked up in memory; the others are joined to the word counts. Rows
-    are told apart by their place in the input, so a repeated doc_id does no harm.
+    Common words are looked up in memory; the others are joined to the table of words, and
+    the transitions beside them are added once their classes are known. Rows are told
+    apart by their place in the input, so a repeated doc_id does no harm.
     """
     vocab = model.vocabulary
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((vocab, model.classes, model.transitions, model.emission_base))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        common = {w: log10(n + ADD) for w, n in model.vocabulary.common.items()}
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocab, classes, transitions, base = shared.value
+        emission = np.log10(vocab.counts + ADD)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 rows = []
                 for text in part.column(1).to_pylist():
                     words = lower_words(text)
-                    classes = model.classes[model.vocabulary.sequence(words)]
-                    words.append(END)
-                    found = list(map(common.get, words))
-                    rare = [w for w, c in zip(words, found, strict=True) if c is None]
-                    known = sum(c for c in found if c is not None)
-                    path = float(model.transitions[classes[:-1], classes[1:]].sum() - model.emission_base[classes[1:]].sum())
-                    rows.append((len(words), len(words) - len(rare), known, path, rare))
-                types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, zip(*rows, strict=True), types)], names)
-
-    names = ["doc_id", "n_tokens", "n_common", "emitted", "path", "rare"]
-    schema = "doc_id long, n_tokens long, n_common long, emitted double, path double, rare array<binary>"
-    rows = map_batches(docs.select(F.col("doc_id").cast("long"), utf8("text")), run, schema)
+                    numbers = vocab.sequence(words)
+                    path = classes[numbers]
+                    here = np.flatnonzero(numbers < ENDINGS)
+                    rare = {words[i - 1]: None for i in here}
+                    places = {word: -1 - k for k, word in enumerate(rare)}
+                    path[here] = [places[words[i - 1]] for i in here]
+                    one, two, token = path[:-1], path[1:], numbers[1:]
+                    known, open_ = token >= ENDINGS, (one < 0) | (two < 0)
+                    score = transitions[one[~open_], two[~open_]].sum() - base[two[known]].sum()
+                    unseen = [{"word": w, "class": int(classes[ending(w)])} for w in rare]
+                    rows.append((len(token), int((vocab.counts[token] > 0).sum()), emission[token[known]].sum(), score, one[open_], two[open_], unseen))
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
+
+    def add_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, _, transitions, base = shared.value
+        for batch in batches:
+            rows = []
+            for i in range(batch.num_rows):
+                one, two = (batch.column(c)[i].values.to_numpy() for c in ("one", "two"))
+                place, n, label = (x.to_numpy() for x in batch.column("found")[i].values.flatten())
+                counts, classes = np.zeros(len(place)), np.zeros(len(place), np.int64)
+                counts[place], classes[place] = n, label
+                rare = -1 - two[two < 0]
+                one, two = (np.where(x < 0, classes[np.maximum(-1 - x, 0)], x) for x in (one, two))
+                score = transitions[one, two].sum() - base[classes[rare]].sum()
+                rows.append((int((counts[rare] > 0).sum()), np.log10(counts[rare] + ADD).sum(), score))
+            columns = map(pa.array, zip(*rows, strict=True), (pa.int64(), pa.float64(), pa.float64())) if rows else [[]] * 3
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], ["row", "n_rare", "rare_emitted", "rare_path"])
+
+    names = ["doc_id", "n_tokens", "n_common", "emitted", "path", "one", "two", "rare"]
+    codes, unseen = pa.list_(pa.int32()), pa.list_(pa.struct([("word", pa.binary()), ("class", pa.int64())]))
+    types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), codes, codes, unseen]
+    schema = "doc_id long, n_tokens long, n_common long, emitted double, path double, one array<int>, two array<int>, rare array<struct<word binary, class long>>"
+    rows = map_batches(docs.select(F.col("doc_id").cast("long"), utf8("text")), look_up, schema)
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    seen = counts.filter(F.col("n") < max(1.0, COMMON_SHARE * vocab.tokens))
-    rare = (
-        rows.select("row", F.explode("rare").alias("word"))
+    seen = model.words.filter((F.col("n") < COMMON_SHARE * vocab.tokens) & (F.col("word") != F.lit(END)))
+    found = (
+        rows.select("row", F.posexplode("rare").alias("place", "rare"))
+        .select("row", "place", "rare.word", F.col("rare.class").alias("of_ending"))
         .join(seen, "word", "left")
         .groupBy("row")
-        .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADD)).alias("rare_emitted"))
+        .agg(F.collect_list(F.struct("place", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", "of_ending").alias("class"))).alias("found"))
     )
+    rare = map_batches(rows.select("row", "one", "two").join(found, "row"), add_rare, "row long, n_rare long, rare_emitted double, rare_path double")
     emitted = F.col("emitted") + F.coalesce("rare_emitted", F.lit(0.0))
-    score = F.col("path") + emitted
+    score = F.col("path") + F.coalesce("rare_path", F.lit(0.0)) + emitted
     return rows.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",

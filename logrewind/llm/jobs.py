@@ -17,8 +17,8 @@ def fold(parts: int) -> Column:
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents by a class language model trained on those outside fold 1 of 5."""
     docs = read_table(spark, tables_dir, "documents")
-    model, counts = class_lm.fit_class_model(docs.filter(fold(5) != 1))
-    return class_lm.score_texts(docs, model, counts).select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    model = class_lm.fit_class_model(docs.filter(fold(5) != 1))
+    return class_lm.score_texts(docs, model).select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
 
 
 def find_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,31 +20,61 @@ from logrewind.llm import class_lm, decontaminate, language, licences, quality,
 ODD = [None, "", " \t\n", "a", "Été 中文 " * 3, "word " * 30_000]
 
 
-def test_class_model_beats_word_frequencies(make_docs, prose):
+@pytest.mark.parametrize("common_share", [class_lm.COMMON_SHARE, 0.02])
+def test_class_model_against_a_plain_count(make_docs, prose, monkeypatch, common_share):
+    """With a higher share for common words, most are joined to the table of words instead."""
+    monkeypatch.setattr(class_lm, "COMMON_SHARE", common_share)
+    monkeypatch.setattr(class_lm, "UNIT_SHARE", max(0.005, common_share))
     texts = [prose(i, 60, "xy"[i % 2]) for i in range(200)] + ODD
     docs = make_docs(texts)
-    model, counts = class_lm.fit_class_model(docs.filter("doc_id % 5 != 1"), n_classes=8)
-    rows = {r.doc_id: r for r in class_lm.score_texts(docs, model, counts).collect()}
+    model = class_lm.fit_class_model(docs.filter("doc_id % 5 != 1"), n_classes=8)
+    rows = {r.doc_id: r for r in class_lm.score_texts(docs, model).collect()}
     assert len(rows) == len(texts)
-    tokens = [[*(t or "").lower().split(), None] for t in texts]
+    tokens = [[*(t or "").lower().encode().split(), class_lm.END] for t in texts]
     train = Counter(w for i, ws in enumerate(tokens) if i % 5 != 1 for w in ws)
     n, v = sum(train.values()), len(train)
+
+    placed = {bytes(r.word): r["class"] for r in model.words.collect()}
+    own = {w for w, k in train.items() if w == class_lm.END or k >= class_lm.UNIT_SHARE * n}
+    assert {w for w, c in placed.items() if c is not None} == {w for w, k in train.items() if k >= class_lm.MIN_COUNT} - own
+
+    def class_of(word):
+        if placed.get(word) is not None:
+            return placed[word]
+        return model.classes[model.vocabulary.common[word] if word in own else class_lm.ending(word)]
+
+    mass = np.full(8, 0.5)
+    for word, k in train.items():
+        mass[class_of(word)] += k + 0.5
+    assert np.log10(mass) == pytest.approx(model.emission_base)
+    assert (10**model.transitions).sum(axis=1) == pytest.approx(1)
     for i, words in enumerate(tokens):
         base = sum(log10((train[w] + 0.5) / (n + 0.5 * (v + 1))) for w in words)
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(words), sum(w in train for w in words), n)
         assert rows[i].base_score == pytest.approx(base)
+        path = [class_of(w) for w in [class_lm.END, *words]]
+        score = sum(model.transitions[a, b] + log10((train[w] + 0.5) / mass[b]) for a, b, w in zip(path, path[1:], words, strict=False))
+        assert rows[i].score == pytest.approx(score)
     held = [rows[i] for i in range(1, 200, 5)]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_class_model_without_texts(make_docs):
+    docs = make_docs(["a b", None])
+    model = class_lm.fit_class_model(docs.filter("false"), n_classes=4)
+    assert [(r.n_tokens, r.n_known, r.train_tokens) for r in class_lm.score_texts(docs, model).sort("doc_id").collect()] == [(3, 0, 0), (1, 0, 0)]
+    assert class_lm.score_texts(docs.filter("false"), model).count() == 0
+
+
 def test_a_dominant_word_joins_the_class_of_like_words():
     big, like, other, context = range(4)
     text = np.array([context, big] * 1000 + [context, like] * 10 + [context] + [other] * 5)
-    classes = np.array([0, 1, 0, 2])
-    after, before = np.zeros((2, 4, 3))
+    classes = np.array([1, 2, 1, 3])
+    after, before = np.zeros((2, 4, 4))
     np.add.at(after, (text[:-1], classes[text[1:]]), 1)
     np.add.at(before, (text[1:], classes[text[:-1]]), 1)
-    assert class_lm.exchange(classes, after, before, np.array([big])).tolist() == [1, 1, 0, 2]
+    pairs = class_lm.class_pairs(classes, after)
+    assert class_lm.best_classes(classes[[big]], after[[big]], before[[big]], pairs).tolist() == [2]
 
 
 def test_languages_of_unseen_and_mixed_texts(make_docs, prose):
