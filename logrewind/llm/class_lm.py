@@ -174,13 +174,15 @@ def place_words(docs: DataFrame, vocab: Vocabulary, classes: np.ndarray, pairs:
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab, classes, _ = shared.value
+        wanted = (vocab.units < ENDINGS) & (vocab.counts >= MIN_COUNT)
+        wanted[:ENDINGS] = COMMON_SHARE * vocab.tokens > MIN_COUNT  # else all such words are in memory
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 found, places = [], [np.empty(0, np.int64)]
                 for text in batch.column(0).slice(at, 1000).to_pylist():
                     words = lower_words(text)
-                    units = vocab.units[vocab.sequence(words)]
-                    here = np.flatnonzero(units < ENDINGS)
+                    numbers = vocab.sequence(words)
+                    units, here = vocab.units[numbers], np.flatnonzero(wanted[numbers])
                     found += [words[i - 1] for i in here]
                     places.append(classes[units[here + 1]] * width + classes[units[here - 1]])
                 table = pa.table({"word": pa.array(found, pa.binary()), "place": np.concatenate(places)})
@@ -201,7 +203,9 @@ def place_words(docs: DataFrame, vocab: Vocabulary, classes: np.ndarray, pairs:
                 present = classes[[ending(w) for w in part.column(0).to_pylist()]]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(best_classes(present, after, before, pairs))], ["word", "class"])
 
-    seen = map_batches(docs.select(utf8("text")), neighbours, "word binary, place long, n long").groupBy("word", "place").agg(F.sum("n").alias("n"))
+    # One shuffle by word serves both groupings; no word here is frequent enough to be a hot key.
+    seen = map_batches(docs.select(utf8("text")), neighbours, "word binary, place long, n long").repartition("word")
+    seen = seen.groupBy("word", "place").agg(F.sum("n").alias("n"))
     by_word = seen.groupBy("word").agg(F.collect_list(F.struct("place", "n")).alias("seen"), F.sum("n").alias("n"))
     return map_batches(by_word.filter(F.col("n") >= MIN_COUNT).select("word", "seen"), choose, "word binary, class long")
 
@@ -270,14 +274,15 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
                     numbers = vocab.sequence(words)
                     path = classes[numbers]
                     here = np.flatnonzero(numbers < ENDINGS)
-                    rare = {words[i - 1]: None for i in here}
-                    places = {word: -1 - k for k, word in enumerate(rare)}
-                    path[here] = [places[words[i - 1]] for i in here]
+                    rare: dict[bytes, int] = {}
+                    places = np.array([rare.setdefault(words[i - 1], len(rare)) for i in here], np.int64)
+                    endings = np.zeros(len(rare), np.int32)
+                    endings[places] = path[here]
+                    path[here] = -1 - places
                     one, two, token = path[:-1], path[1:], numbers[1:]
                     known, open_ = token >= ENDINGS, (one < 0) | (two < 0)
                     score = transitions[one[~open_], two[~open_]].sum() - base[two[known]].sum()
-                    unseen = [{"word": w, "class": int(classes[ending(w)])} for w in rare]
-                    rows.append((len(token), int((vocab.counts[token] > 0).sum()), emission[token[known]].sum(), score, one[open_], two[open_], unseen))
+                    rows.append((len(token), int((vocab.counts[token] > 0).sum()), emission[token[known]].sum(), score, one[open_], two[open_], list(rare), endings))
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
 
@@ -286,10 +291,11 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         for batch in batches:
             rows = []
             for i in range(batch.num_rows):
-                one, two = (batch.column(c)[i].values.to_numpy() for c in ("one", "two"))
+                one, two, classes = (batch.column(c)[i].values.to_numpy() for c in ("one", "two", "endings"))
                 place, n, label = (x.to_numpy() for x in batch.column("found")[i].values.flatten())
-                counts, classes = np.zeros(len(place)), np.zeros(len(place), np.int64)
-                counts[place], classes[place] = n, label
+                counts, classes = np.zeros(len(place)), classes.copy()
+                counts[place] = n
+                classes[place[label >= 0]] = label[label >= 0]
                 rare = -1 - two[two < 0]
                 one, two = (np.where(x < 0, classes[np.maximum(-1 - x, 0)], x) for x in (one, two))
                 score = transitions[one, two].sum() - base[classes[rare]].sum()
@@ -297,21 +303,20 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
             columns = map(pa.array, zip(*rows, strict=True), (pa.int64(), pa.float64(), pa.float64())) if rows else [[]] * 3
             yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], ["row", "n_rare", "rare_emitted", "rare_path"])
 
-    names = ["doc_id", "n_tokens", "n_common", "emitted", "path", "one", "two", "rare"]
-    codes, unseen = pa.list_(pa.int32()), pa.list_(pa.struct([("word", pa.binary()), ("class", pa.int64())]))
-    types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), codes, codes, unseen]
-    schema = "doc_id long, n_tokens long, n_common long, emitted double, path double, one array<int>, two array<int>, rare array<struct<word binary, class long>>"
+    names = ["doc_id", "n_tokens", "n_common", "emitted", "path", "one", "two", "rare", "endings"]
+    codes = pa.list_(pa.int32())
+    types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), codes, codes, pa.list_(pa.binary()), codes]
+    schema = "doc_id long, n_tokens long, n_common long, emitted double, path double, one array<int>, two array<int>, rare array<binary>, endings array<int>"
     rows = map_batches(docs.select(F.col("doc_id").cast("long"), utf8("text")), look_up, schema)
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     seen = model.words.filter((F.col("n") < COMMON_SHARE * vocab.tokens) & (F.col("word") != F.lit(END)))
     found = (
-        rows.select("row", F.posexplode("rare").alias("place", "rare"))
-        .select("row", "place", "rare.word", F.col("rare.class").alias("of_ending"))
+        rows.select("row", F.posexplode("rare").alias("place", "word"))
         .join(seen, "word", "left")
         .groupBy("row")
-        .agg(F.collect_list(F.struct("place", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", "of_ending").alias("class"))).alias("found"))
+        .agg(F.collect_list(F.struct("place", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", F.lit(-1)).alias("class"))).alias("found"))
     )
-    rare = map_batches(rows.select("row", "one", "two").join(found, "row"), add_rare, "row long, n_rare long, rare_emitted double, rare_path double")
+    rare = map_batches(rows.select("row", "one", "two", "endings").join(found, "row"), add_rare, "row long, n_rare long, rare_emitted double, rare_path double")
     emitted = F.col("emitted") + F.coalesce("rare_emitted", F.lit(0.0))
     score = F.col("path") + F.coalesce("rare_path", F.lit(0.0)) + emitted
     return rows.join(rare, "row", "left").select(
