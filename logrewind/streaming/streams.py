@@ -7,8 +7,8 @@ replaces its own earlier attempt: together with the stream's checkpoint of
 files seen, a restart never adds rows of a committed increment twice.
 
 State stays in tables, not in the state store: counts are per-batch partial
-sums (summed on read), and the checkpoint table is a chain of snapshots, each
-merged from the previous one and the batch. Late objects are never dropped;
+sums (summed on read), and the checkpoint table is a snapshot with the changes
+since, merged now and then. Late objects are never dropped;
 they add to their own minute.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +25,7 @@ from ..operators import decode as D
 from ..operators import keyed as K
 from ..operators import manifest as M
 from ..operators import replay as R
+from ..sources.archive import read_optional
 
 LISTING_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp, etag string, content binary"
 KEYED_SCHEMA = (
@@ -129,42 +130,37 @@ def keyed_publish_stream(keyed: DataFrame, layout: DataFrame, out: str, **kw) ->
     return _start(keyed, out, handle, **kw)
 
 
-def checkpoint_compaction_stream(log: DataFrame, out: str, **kw) -> StreamingQuery:
+def checkpoint_compaction_stream(log: DataFrame, out: str, merge_every: int = 20, **kw) -> StreamingQuery:
     """Upsert each increment of the checkpoint log into a keyed table.
 
-    Snapshot ``n`` is snapshot ``n-1`` merged with the batch's highest version
-    per key; a lower or repeated version changes nothing.
+    An increment writes only its own highest version per key. Every ``merge_every``
+    increments, these changes and the last snapshot are merged into a new snapshot, so
+    neither a write nor a read grows with the number of increments. A lower or repeated
+    version changes nothing.
     """
     spark = log.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = C.latest_checkpoints(batch).select("checkpoint_key", "object_key", "version", "written_at")
-        prev = _latest_snapshot(spark, out, before=batch_id)
-        merged = prev.unionByName(incoming) if prev is not None else incoming
-        w = Window.partitionBy("checkpoint_key").orderBy(F.col("version").desc())
-        snap = merged.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-        snap.write.mode("overwrite").parquet(_batch_path(out, "snapshots", batch_id))
+        _latest_rows(batch).write.mode("overwrite").parquet(_batch_path(out, "changes", batch_id))
+        if (batch_id + 1) % merge_every == 0:
+            merged = compacted_checkpoints(spark, out, before=batch_id)
+            merged.write.mode("overwrite").parquet(_batch_path(out, "snapshots", batch_id))
 
     return _start(log, out, handle, **kw)
 
 
-def _latest_snapshot(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed snapshot (older than ``before``), found from the
-    snapshot folders' partition values alone."""
-    try:
-        snaps = spark.read.schema(CHECKPOINT_LOG_SCHEMA + ", batch bigint").parquet(f"{out}/snapshots")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
-    if before is not None:
-        snaps = snaps.where(F.col("batch") < before)
-    top = snaps.select("batch").distinct().agg(F.max("batch")).first()[0]
-    if top is None:
-        return None
-    return spark.read.schema(CHECKPOINT_LOG_SCHEMA).parquet(_batch_path(out, "snapshots", top))
+def _latest_rows(log: DataFrame) -> DataFrame:
+    return C.latest_checkpoints(log).select("checkpoint_key", "object_key", "version", "written_at")
 
 
-def compacted_checkpoints(spark: SparkSession, out: str) -> DataFrame:
-    snap = _latest_snapshot(spark, out)
-    return snap if snap is not None else spark.createDataFrame([], CHECKPOINT_LOG_SCHEMA)
+def compacted_checkpoints(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Each key's latest value: the newest snapshot (older than increment ``before``) and the changes since."""
+    schema = CHECKPOINT_LOG_SCHEMA + ", batch bigint"
+    snapshots = read_optional(spark, f"{out}/snapshots", schema)
+    if before is not None:
+        snapshots = snapshots.where(F.col("batch") < before)
+    top = snapshots.agg(F.max("batch")).first()[0]
+    changes = read_optional(spark, f"{out}/changes", schema)
+    if top is not None:
+        changes = snapshots.where(F.col("batch") == top).unionByName(changes.where(F.col("batch") > top))
+    return _latest_rows(changes)

@@ -3,6 +3,7 @@ objects that land after later minutes."""
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -60,3 +61,27 @@ def test_restarted_counts_include_late_objects_once(spark, sf001, tmp_path):
     # Some minutes already counted before the restart grew from objects that landed late.
     after = {(r.topic, r.minute_id): r.objects for r in got.collect()}
     assert any(after[k] > v for k, v in before.items())
+
+
+def test_compaction_writes_changes_and_merges_them_now_and_then(spark, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    # (key, version) per increment: late, repeated and lower versions among them.
+    increments = [[("a", 1), ("b", 5)], [("a", 3), ("a", 2)], [("b", 4), ("c", 6)], [("a", 3)], [("c", 7), ("d", 1)]]
+    newest = {}
+    for i, rows in enumerate(increments):
+        table = pa.table({
+            "checkpoint_key": [k for k, _ in rows],
+            "object_key": [f"{k}{v}" for k, v in rows],
+            "version": pa.array([v for _, v in rows], pa.int64()),
+            "written_at": pa.array([v * 10**6 for _, v in rows], pa.timestamp("us", "UTC")),
+        })
+        pq.write_table(table, landing / f"{i}.parquet")
+        log = S.table_stream(spark, str(landing), S.CHECKPOINT_LOG_SCHEMA)
+        S.checkpoint_compaction_stream(log, out, merge_every=2).awaitTermination()
+        for key, version in rows:
+            newest[key] = max(version, newest.get(key, 0))
+        found = {(r.checkpoint_key, r.object_key, r.version) for r in S.compacted_checkpoints(spark, out).collect()}
+        assert found == {(k, f"{k}{v}", v) for k, v in newest.items()}
+    assert spark.read.parquet(f"{out}/changes").where("batch = 4").count() == 2
+    assert {r.batch for r in spark.read.parquet(f"{out}/snapshots").select("batch").distinct().collect()} == {1, 3}
