@@ -42,6 +42,11 @@ class Vocabulary:
     counts: np.ndarray  # by number
     units: np.ndarray  # by number: the word's own unit, or that of its ending
 
+    @property
+    def places_others(self) -> bool:
+        """Whether words outside ``common`` can be frequent enough for a class by their neighbours."""
+        return COMMON_SHARE * self.tokens > MIN_COUNT
+
     def sequence(self, words: list[bytes]) -> np.ndarray:
         """Numbers of a text's words, between two END tokens."""
         common = self.common.get
@@ -116,7 +121,7 @@ def neighbour_counts(sequences: DataFrame, units: np.ndarray, classes: np.ndarra
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["at", "n"])
 
-    table = map_batches(sequences, run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    table = map_batches(sequences.select("numbers"), run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(2 * n_units * width)
     counts[table["at"].to_numpy()] = table["n"].to_numpy()
     after, before = counts.reshape(2, n_units, width)
@@ -130,6 +135,12 @@ def class_pairs(classes: np.ndarray, after: np.ndarray) -> np.ndarray:
     return pairs
 
 
+def count_class_pairs(sequences: DataFrame, classes: np.ndarray, width: int) -> np.ndarray:
+    """The same, counted from the corpus; ``classes`` has the class of each word number."""
+    after, _ = neighbour_counts(sequences, classes, classes, width)
+    return np.pad(after, ((0, width - len(after)), (0, 0)))
+
+
 def best_classes(present: np.ndarray, after: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """For each word, the class that makes its neighbours most likely.
 
@@ -163,31 +174,30 @@ def settle_classes(sequences: DataFrame, units: np.ndarray, n_classes: int, pass
         part = others if step >= passes // 2 else others[(others + step) % 2 == 0]
         pairs = class_pairs(classes, after)
         classes[part] = best_classes(classes[part], after[part], before[part], pairs)
-    after, _ = neighbour_counts(sequences, units, classes[units], n_classes)
-    return classes, class_pairs(classes, after)
+    return classes, count_class_pairs(sequences, classes[units], n_classes)
 
 
-def place_words(docs: DataFrame, vocab: Vocabulary, classes: np.ndarray, pairs: np.ndarray) -> DataFrame:
+def place_words(sequences: DataFrame, vocab: Vocabulary, classes: np.ndarray, pairs: np.ndarray) -> DataFrame:
     """(word, class) of every word that has no unit of its own and occurs MIN_COUNT times or more."""
-    shared = docs.sparkSession.sparkContext.broadcast((vocab, classes, pairs))
+    shared = sequences.sparkSession.sparkContext.broadcast((vocab, classes, pairs))
     width = len(pairs)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab, classes, _ = shared.value
         wanted = (vocab.units < ENDINGS) & (vocab.counts >= MIN_COUNT)
-        wanted[:ENDINGS] = COMMON_SHARE * vocab.tokens > MIN_COUNT  # else all such words are in memory
+        wanted[:ENDINGS] = vocab.places_others
+        words, names = pa.array(vocab.common.keys(), pa.binary()), ["word", "place", "n"]
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                found, places = [], [np.empty(0, np.int64)]
-                for text in batch.column(0).slice(at, 1000).to_pylist():
-                    words = lower_words(text)
-                    numbers = vocab.sequence(words)
-                    units, here = vocab.units[numbers], np.flatnonzero(wanted[numbers])
-                    found += [words[i - 1] for i in here]
-                    places.append(classes[units[here + 1]] * width + classes[units[here - 1]])
-                table = pa.table({"word": pa.array(found, pa.binary()), "place": np.concatenate(places)})
-                counted = table.group_by(["word", "place"]).aggregate([([], "count_all")])
-                yield from counted.select(["word", "place", "count_all"]).rename_columns(["word", "place", "n"]).to_batches()
+            numbers = batch.column("numbers").flatten().to_numpy()
+            path = classes[vocab.units[numbers]]
+            here = np.flatnonzero(wanted[numbers])
+            place = path[here + 1] * width + path[here - 1]
+            known = numbers[here] >= ENDINGS
+            at, n = np.unique((numbers[here][known] - ENDINGS) * width**2 + place[known], return_counts=True)
+            yield pa.RecordBatch.from_arrays([words.take(pa.array(at // width**2)), pa.array(at % width**2), pa.array(n)], names)
+            others = pa.table({"word": batch.column("others").flatten(), "place": place[~known]})
+            counted = others.group_by(["word", "place"]).aggregate([([], "count_all")])
+            yield from counted.select(["word", "place", "count_all"]).rename_columns(names).to_batches()
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, classes, pairs = shared.value
@@ -204,7 +214,7 @@ def place_words(docs: DataFrame, vocab: Vocabulary, classes: np.ndarray, pairs:
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(best_classes(present, after, before, pairs))], ["word", "class"])
 
     # One shuffle by word serves both groupings; no word here is frequent enough to be a hot key.
-    seen = map_batches(docs.select(utf8("text")), neighbours, "word binary, place long, n long").repartition("word")
+    seen = map_batches(sequences, neighbours, "word binary, place long, n long").repartition("word")
     seen = seen.groupBy("word", "place").agg(F.sum("n").alias("n"))
     by_word = seen.groupBy("word").agg(F.collect_list(F.struct("place", "n")).alias("seen"), F.sum("n").alias("n"))
     return map_batches(by_word.filter(F.col("n") >= MIN_COUNT).select("word", "seen"), choose, "word binary, class long")
@@ -219,21 +229,23 @@ def fit_class_model(docs: DataFrame, n_classes: int = 64, passes: int = 8) -> Cl
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                texts = batch.column(0).slice(at, 1000).to_pylist()
-                found = [shared.value.sequence(lower_words(t)) for t in texts]
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], ["numbers"])
+                found, others = [], []
+                for text in batch.column(0).slice(at, 1000).to_pylist():
+                    words = lower_words(text)
+                    found.append(shared.value.sequence(words))
+                    others.append([words[i - 1] for i in np.flatnonzero(found[-1] < ENDINGS)] if shared.value.places_others else [])
+                columns = [pa.array(found, pa.list_(pa.int32())), pa.array(others, pa.list_(pa.binary()))]
+                yield pa.RecordBatch.from_arrays(columns, ["numbers", "others"])
 
-    sequences = stored(map_batches(docs.select(utf8("text")), encode, "numbers array<int>"), "word-numbers")
+    sequences = stored(map_batches(docs.select(utf8("text")), encode, "numbers array<int>, others array<binary>"), "word-numbers")
     unit_classes, pairs = settle_classes(sequences, vocab.units, n_classes, passes)
-    words = stored(counts.join(place_words(docs, vocab, unit_classes, pairs), "word", "left"), "word-classes")
+    words = stored(counts.join(place_words(sequences, vocab, unit_classes, pairs), "word", "left"), "word-classes")
 
     classes = unit_classes[vocab.units]
     placed = words.filter(F.col("class").isNotNull() & (F.col("n") >= COMMON_SHARE * vocab.tokens)).select("word", "class").toArrow()
     classes[[vocab.common[w] for w in placed["word"].to_pylist()]] = placed["class"].to_numpy()
     # Transitions count words that are not looked up in memory under the class of their ending.
-    after, _ = neighbour_counts(sequences, classes, classes, n_classes)
-    pairs = np.zeros((n_classes, n_classes))
-    pairs[: len(after)] = after
+    pairs = count_class_pairs(sequences, classes, n_classes)
     transitions = np.log10((pairs + ADD) / (pairs + ADD).sum(axis=1, keepdims=True))
 
     sizes = np.zeros((2, n_classes))
