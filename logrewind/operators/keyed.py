@@ -46,8 +46,13 @@ def with_send_seq(msgs: DataFrame) -> DataFrame:
 
 
 def publish_by_key(keyed: DataFrame, layout: DataFrame) -> DataFrame:
-    msgs = routed(keyed, layout)
-    return with_send_seq(msgs).select("msg_id", "topic", "partition", "seq", "key", "value")
+    """Messages with the partition their key routes to and their place in its send order.
+
+    Only ids are sorted and numbered; keys and payloads join them by ``msg_id``, which is
+    unique, and so move once.
+    """
+    places = with_send_seq(routed(keyed, layout).select("msg_id", "topic", "partition", "batch_id", "batch_pos"))
+    return keyed.select("msg_id", "key", "value").join(places, "msg_id").select("msg_id", "topic", "partition", "seq", "key", "value")
 
 
 def keyed_retry_duplicates(keyed: DataFrame) -> DataFrame:

@@ -320,11 +320,12 @@ def merged_request_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RR.merged_request_plan(spark, _requests(spark, tables_dir), listing, layout)
 
 
-def request_queue_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All requests run in submission order, each seeing the commits of the earlier ones."""
+def request_queue_replay(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All requests run in submission order, each seeing the commits of the earlier ones.
+    The commits land in ``checkpoints`` under ``out_dir`` (default: a new work folder)."""
     listing, log = _inputs(spark, tables_dir)
     return RR.run_queue(
-        spark, _requests(spark, tables_dir), listing, log, read_table(spark, tables_dir, "topic_layout")
+        spark, _requests(spark, tables_dir), listing, log, read_table(spark, tables_dir, "topic_layout"), out_dir
     )
 
 

@@ -211,7 +211,10 @@ def run_queue(
 ) -> DataFrame:
     """Run requests one at a time by (submitted_at, request_id), committing per
     calendar-hour chunk; a failed run keeps the commits of chunks before the
-    failing one. Returns status and messages sent per request."""
+    failing one. Returns status and messages sent per request.
+
+    The checkpoint log gets the commit of every chunk, as if chunks ran one by one; the
+    commits of a round are written together."""
     out_dir = out_dir or run_dir(spark, "request-queue")
     work_dir(spark)
     v = Q.validated(requests)
@@ -258,9 +261,11 @@ def run_queue(
             "request_id", "fail_hour", F.col("_f.reason").alias("reason"), F.col("_f.key").alias("object_key")
         ).write.mode("overwrite").parquet(f"{out_dir}/failures/round={r}")
         last = F.max(F.struct("minute_id", "batch_offset", "object_key"))
-        commit = sent.groupBy("stem", "partition_id").agg(last.alias("_last")).select(
+        chunks = Window.partitionBy("stem", "partition_id").orderBy("hour")
+        commit = sent.groupBy("stem", "partition_id", "hour").agg(last.alias("_last")).select(
             F.concat(F.col("stem"), F.col("partition_id").cast("string")).alias("checkpoint_key"),
             F.col("_last.object_key").alias("object_key"),
+            F.row_number().over(chunks).alias("step"),
         )
         store.append(commit)
     if rounds:

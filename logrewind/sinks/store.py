@@ -52,6 +52,9 @@ class CheckpointStore:
         highest version. The rows land in one job (all or nothing). Returns
         the number of rows written.
 
+        With a column ``step``, counted from 1, successive commits land together: a key may have
+        a row per step, and later steps take higher versions.
+
         The log's highest version is read on the first commit and then
         continued from; keys of one checkpoint id are written by one run at a
         time, so each key's versions still only increase.
@@ -60,14 +63,15 @@ class CheckpointStore:
             self._top = self.log().agg(F.max("version")).first()[0] or 0
         top = self._top
         obs = Observation(f"commit_{uuid.uuid4().hex[:12]}")
+        step = F.col("step") if "step" in rows.columns else F.lit(1)
         out = rows.select(
             "checkpoint_key",
             "object_key",
-            F.lit(top + 1).cast("bigint").alias("version"),
+            (F.lit(top) + step).cast("bigint").alias("version"),
             F.current_timestamp().alias("written_at"),
-        ).observe(obs, F.count(F.lit(1)).alias("rows"))
+        ).observe(obs, F.count(F.lit(1)).alias("rows"), F.max("version").alias("top"))
         out.coalesce(1).write.mode("append").parquet(self.path)
-        self._top = top + 1
+        self._top = obs.get.get("top") or top
         return int(obs.get.get("rows", 0))
 
 

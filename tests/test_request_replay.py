@@ -135,15 +135,31 @@ def test_request_counts(spark, world):
     assert got_rows == sorted(want)
 
 
-def test_request_queue(spark, world):
+class History(dict):
+    """Checkpoints that remember every value written to them, in order."""
+
+    def __init__(self, start):
+        super().__init__(start)
+        self.writes = {}
+
+    def __setitem__(self, key, value):
+        super().__setitem__(key, value)
+        self.writes.setdefault(key, []).append(value)
+
+
+def test_request_queue(spark, world, tmp_path):
     tables, objects, checkpoints, requests, parts = world
-    state = dict(checkpoints)
+    state = History(checkpoints)
     want, failures = [], {}
     for r in requests.sort_values(["submitted_at", "request_id"]).itertuples(index=False):
         want.append((r.request_id, *_run(r, objects, state, parts, chunked=True, failures=failures)))
-    got = RJ.request_queue_replay(spark, tables).toPandas()
+    got = RJ.request_queue_replay(spark, tables, str(tmp_path)).toPandas()
     got_rows = sorted((int(a), b, None if pd.isna(c) else int(c)) for a, b, c in zip(got.request_id, got.status, got.messages))
     assert got_rows == sorted(want)
+    committed = {}
+    for row in spark.read.parquet(str(tmp_path / "checkpoints")).sort("version").collect():
+        committed.setdefault(row.checkpoint_key, []).append(row.object_key)
+    assert committed == state.writes
     got = RJ.request_queue_failures(spark, tables).collect()
     assert {r.request_id: (r.fail_hour, r.reason, r.object_key) for r in got} == failures
 
