@@ -41,11 +41,7 @@ class Vocabulary:
     common: dict[bytes, int]
     counts: np.ndarray  # by number
     units: np.ndarray  # by number: the word's own unit, or that of its ending
-
-    @property
-    def places_others(self) -> bool:
-        """Whether words outside ``common`` can be frequent enough for a class by their neighbours."""
-        return COMMON_SHARE * self.tokens > MIN_COUNT
+    places_others: bool  # whether words outside ``common`` can be frequent enough for a class by their neighbours
 
     def sequence(self, words: list[bytes]) -> np.ndarray:
         """Numbers of a text's words, between two END tokens."""
@@ -96,7 +92,8 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     words, n = table["word"].to_pylist() or [END], table["n"].to_pylist() or [0]
     own = 1 + sum(x >= UNIT_SHARE * total[0] for x in n[1:])
     units = [*range(ENDINGS + own), *map(ending, words[own:])]
-    return Vocabulary(total[0], total[1], {w: ENDINGS + i for i, w in enumerate(words)}, np.array([0] * ENDINGS + n), np.array(units, np.int32))
+    numbers = {w: ENDINGS + i for i, w in enumerate(words)}
+    return Vocabulary(*total, numbers, np.array([0] * ENDINGS + n), np.array(units, np.int32), COMMON_SHARE * total[0] > MIN_COUNT)
 
 
 def neighbour_counts(sequences: DataFrame, units: np.ndarray, classes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
