@@ -9,9 +9,10 @@ once, however many ranges include it.
   checkpoints.
 * :func:`merged_request_plan` replaces all requests by the fewest replays.
 * :func:`run_queue` runs requests in submission order, each seeing what the
-  earlier ones committed. Requests of one stem run in successive rounds; all
-  requests of a round run together, so the number of Spark jobs grows with the
-  longest chain of requests sharing a stem, not with the number of requests.
+  earlier ones committed. Only a run that sends objects changes what later ones
+  of its stem find, so a round settles all requests up to the next such run. A replay
+  sends again only after others moved it past a failure, so there are few rounds
+  however often a request is repeated.
 """
 
 from __future__ import annotations
@@ -20,40 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import names
-from ..functions.minutes import hour_id
+from ..functions.minutes import hour_id, minute_id_ts, minute_index
 from ..operators import checkpoints as C
 from ..operators import decode as D
 from ..operators import manifest as M
 from ..operators import requests as Q
 from ..operators.numbering import before_each_row
-from ..session import run_dir, stored, work_dir
+from ..session import run_dir, stored
 from ..sinks.store import CheckpointStore
 
 
-def _request_objects(valid: DataFrame, listing: DataFrame) -> DataFrame:
-    """(request, object) rows for objects under partition folders in each range,
-    with ``bad_name`` for names that cannot be parsed."""
-    mins = Q.request_minutes(valid).select("request_id", "topic", "minute_id")
-    objs = M.classify(listing.select("object_key", "size_bytes")).where(
-        F.col("stray_reason").isNull() | (F.col("stray_reason") == "bad_name")
-    ).select(
-        "object_key", "topic", "minute_id", "partition_id", "batch_offset",
-        F.coalesce(F.col("stray_reason") == "bad_name", F.lit(False)).alias("bad_name"),
-    )
-    return mins.join(objs, ["topic", "minute_id"])
-
-
-def _object_health(spark: SparkSession, listing: DataFrame, req_objs: DataFrame, out: str) -> DataFrame:
-    """Decode status and record count of every parsable object in any range,
-    decoded once and written to ``out`` (cutting the lineage for reuse)."""
-    keys = req_objs.where(~F.col("bad_name")).select("object_key").distinct()
-    man = M.archive_manifest(listing, None, strict=False, extra=("content",))
-    wanted = man.join(keys, "object_key", "left_semi")
-    summary = D.summarize_objects(wanted, keep=("object_key",)).select("object_key", "status", "records")
-    summary.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
-
-
 def _positions(log: DataFrame) -> DataFrame:
     """Latest value of every checkpoint key as a position."""
     latest = C.latest_checkpoints(log).where(F.col("object_key").isNotNull() & (F.col("object_key") != ""))
@@ -66,38 +43,6 @@ def _positions(log: DataFrame) -> DataFrame:
     )
 
 
-def _evaluate(req_objs: DataFrame, health: DataFrame, log: DataFrame, requests: DataFrame, layout: DataFrame) -> DataFrame:
-    """Per (request, object): pending flag, failure flags and record count."""
-    n = F.broadcast(layout.select(F.col("topic").alias("target_topic"), F.col("partitions").alias("_n")))
-    req = requests.select("request_id", "stem", "target_topic").join(n, "target_topic", "left")
-    rows = (
-        req_objs.join(req, "request_id")
-        .withColumn("checkpoint_key", F.concat(F.col("stem"), F.col("partition_id").cast("string")))
-        .join(_positions(log), "checkpoint_key", "left")
-        .join(health, "object_key", "left")
-    )
-    pending = F.when(F.col("bad_name"), F.lit(False)).otherwise(C.after_position())
-    undecodable = F.coalesce(F.col("status") != "ok", F.lit(False))
-    no_partition = F.col("_n").isNull() | (F.col("partition_id") >= F.col("_n"))
-    fails = F.col("bad_name") | (pending & undecodable) | (
-        pending & ~undecodable & (F.col("records") > 0) & no_partition
-    )
-    # Why a row fails its request, in this order of precedence.
-    reason = (
-        F.when(F.col("bad_name"), F.lit("unparsable_name"))
-        .when(pending & undecodable, F.lit("undecodable"))
-        .when(fails, F.lit("missing_partition"))
-    )
-    return rows.select(
-        "request_id", "object_key", "partition_id", "minute_id", "batch_offset", "stem",
-        hour_id(F.col("minute_id")).alias("hour"),
-        pending.alias("pending"),
-        fails.alias("fails"),
-        reason.alias("fail_reason"),
-        F.coalesce(F.col("records"), F.lit(0)).alias("records"),
-    )
-
-
 def _requested_objects(spark: SparkSession, requests: DataFrame, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What the archive holds for valid requests, decoded once however many ask for it.
 
@@ -205,6 +150,96 @@ def request_counts(
     )
 
 
+# What tells one replay from another: requests that agree in it differ only in when they run.
+REPLAY = ["stem", "source_topic", "target_topic"]
+PLACE = ["source_topic", "partition_id"]
+COUNTS = ("objects", "records", "undecodable", "filled", "bad")
+# Why a chunk fails its request, in this order of precedence.
+REASONS = ("unparsable_name", "undecodable", "missing_partition")
+
+
+def _totals_at(objects: DataFrame, places: DataFrame) -> DataFrame:
+    """``places`` with the :data:`COUNTS` of all objects before each, and ``last``, the last of them.
+
+    A place is a source topic, partition, minute_id and side: before the minute's objects (0), right
+    after one of them (1, with its batch_offset and object_key) or after all of them (2).
+    """
+    order = ["minute_id", "side", "batch_offset", "object_key"]
+    good = ~F.col("bad_name")
+    counted = {
+        "objects": good.cast("int"), "records": F.col("records"), "undecodable": F.col("undecodable").cast("int"),
+        "filled": (F.col("records") > 0).cast("int"), "bad": F.col("bad_name").cast("int"),
+        "last": F.when(good, F.struct("minute_id", "batch_offset", "object_key")),
+    }
+    held = objects.select(*PLACE, "minute_id", F.lit(1).alias("side"), "batch_offset", "object_key", F.lit(False).alias("asked"), *[c.alias(f"_{n}") for n, c in counted.items()])
+    asked = places.select(*PLACE, *order, F.lit(True).alias("asked")).distinct()
+    totals = {n: ("max" if n == "last" else "sum", F.col(f"_{n}")) for n in counted}
+    # An object sorts before a place right after it.
+    found = before_each_row(held.unionByName(asked, allowMissingColumns=True), PLACE, [*order, "asked"], **totals)
+    return found.where("asked").select(*PLACE, *order, *counted)
+
+
+def _chunks(replays: DataFrame, objects: DataFrame) -> DataFrame:
+    """One row per replay, source partition and calendar hour with objects: the chunk's first and last
+    minute, the totals before it (``from_``) and up to its end (``to_``), and its last object."""
+    hour = F.floor(minute_index(minute_id_ts(F.col("minute_id"))) / 60)
+    hours = objects.select(*PLACE, hour.alias("at"), hour_id(F.col("minute_id")).alias("hour")).distinct()
+    span = hours.groupBy("source_topic").agg(F.min("at").alias("oldest"), F.max("at").alias("newest"))
+    first, last = (F.floor(minute_index(F.col(c)) / 60) for c in ("start_ts", "end_ts"))
+    ranges = replays.join(span, "source_topic").withColumns({"first": F.greatest(first, "oldest"), "last": F.least(last, "newest")})
+    ranges = ranges.where("first <= last").withColumn("at", F.explode(F.sequence("first", "last")))
+    chunks = ranges.join(hours, ["source_topic", "at"]).select(
+        *REPLAY, "partition_id", "hour", F.greatest("start_minute", "hour").alias("begin"), F.least("end_minute", F.col("hour") + 59).alias("end")
+    )
+    chunks = stored(chunks, "queue-chunks")
+    none = [F.lit(None).cast("bigint").alias("batch_offset"), F.lit(None).cast("string").alias("object_key")]
+    bounds = [chunks.select(*PLACE, F.col(c).alias("minute_id"), F.lit(side).alias("side"), *none) for c, side in (("begin", 0), ("end", 2))]
+    totals = stored(_totals_at(objects, bounds[0].unionByName(bounds[1])), "queue-totals")
+    before = totals.where("side = 0").select(*PLACE, F.col("minute_id").alias("begin"), *[F.col(c).alias(f"from_{c}") for c in COUNTS])
+    after = totals.where("side = 2").select(*PLACE, F.col("minute_id").alias("end"), *[F.col(c).alias(f"to_{c}") for c in COUNTS], "last")
+    return stored(chunks.join(before, [*PLACE, "begin"]).join(after, [*PLACE, "end"]), "queue-chunk-totals")
+
+
+def _pending_chunks(chunks: DataFrame, objects: DataFrame, log: DataFrame, layout: DataFrame) -> DataFrame:
+    """What each chunk would send after the logged checkpoints, and the ``fault`` (a place in
+    :data:`REASONS`) that would stop it."""
+    key = F.concat(F.col("stem"), F.col("partition_id").cast("string"))
+    asked = chunks.select("stem", *PLACE, key.alias("checkpoint_key")).distinct()
+    at = {"minute_id": "ck_minute_id", "batch_offset": "ck_batch_offset", "object_key": "ck_object_key"}
+    reached = stored(asked.join(_positions(log), "checkpoint_key").where(F.col("ck_minute_id").isNotNull()), "queue-positions")
+    places = reached.select(*PLACE, *[F.col(c).alias(n) for n, c in at.items()], F.lit(1).alias("side"))
+    sent = _totals_at(objects, places).select(*PLACE, *[F.col(n).alias(c) for n, c in at.items()], *[F.col(c).alias(f"sent_{c}") for c in COUNTS])
+    reached = reached.join(sent, [*PLACE, *at.values()]).drop("checkpoint_key")
+
+    def pending(count: str) -> Column:
+        start = F.greatest(f"from_{count}", F.coalesce(f"sent_{count}", F.lit(0)))
+        return F.greatest(F.col(f"to_{count}") - start, F.lit(0)).alias(count)
+
+    rows = chunks.join(reached, ["stem", *PLACE], "left").join(_target_partitions(layout), "target_topic", "left")
+    rows = rows.select(
+        *REPLAY, "partition_id", "hour", "begin", "end", "last", "target_partitions", *at.values(),
+        *[pending(c) for c in COUNTS if c != "bad"], (F.col("to_bad") - F.col("from_bad")).alias("bad"),
+    )
+    lacks = (F.col("filled") > 0) & (F.col("partition_id") >= F.coalesce("target_partitions", F.lit(0)))
+    fault = F.when(F.col("bad") > 0, 0).when(F.col("undecodable") > 0, 1).when(lacks, 2)
+    return rows.withColumn("fault", fault)
+
+
+def _failing_objects(failing: DataFrame, objects: DataFrame) -> DataFrame:
+    """The least key of an object behind the fault of each replay's failing chunks.
+
+    Whole minutes are looked up by their least key; only in the minute of a checkpoint are objects compared."""
+    faults = F.array_compact(F.array(F.when(F.col("bad_name"), 0), F.when(F.col("undecodable"), 1), F.when(F.col("records") > 0, 2)))
+    faulty = objects.select(*PLACE, "minute_id", hour_id(F.col("minute_id")).alias("hour"), "batch_offset", "object_key", F.explode(faults).alias("fault"))
+    minutes = faulty.groupBy(*PLACE, "hour", "minute_id", "fault").agg(F.min("object_key").alias("object_key"))
+    inside = F.col("minute_id").between(F.col("begin"), F.col("end"))
+    after = F.col("ck_minute_id").isNull() | (F.col("minute_id") > F.col("ck_minute_id")) | (F.col("fault") == 0)
+    whole = failing.join(minutes, [*PLACE, "hour", "fault"]).where(inside & after)
+    cut = failing.where("fault > 0").withColumn("minute_id", F.col("ck_minute_id")).join(faulty, [*PLACE, "hour", "minute_id", "fault"])
+    cut = cut.where(inside & (F.struct("batch_offset", "object_key") > F.struct("ck_batch_offset", "ck_object_key")))
+    return whole.select(*REPLAY, "object_key").unionByName(cut.select(*REPLAY, "object_key")).groupBy(*REPLAY).agg(F.min("object_key").alias("object_key"))
+
+
 def run_queue(
     spark: SparkSession, requests: DataFrame, listing: DataFrame, log: DataFrame, layout: DataFrame,
     out_dir: str | None = None,
@@ -216,66 +251,51 @@ def run_queue(
     The checkpoint log gets the commit of every chunk, as if chunks ran one by one; the
     commits of a round are written together."""
     out_dir = out_dir or run_dir(spark, "request-queue")
-    work_dir(spark)
     v = Q.validated(requests)
-    valid = v.where(F.col("valid"))
-    w = Window.partitionBy("stem").orderBy("submitted_at", "request_id")
-    ranked = valid.select("*", F.row_number().over(w).alias("_round"))
-    ranked.write.mode("overwrite").parquet(f"{out_dir}/requests")
-    ranked = spark.read.parquet(f"{out_dir}/requests")
-    req_objs = _request_objects(ranked, listing)
-    req_objs.write.mode("overwrite").parquet(f"{out_dir}/request_objects")
-    req_objs = spark.read.parquet(f"{out_dir}/request_objects")
-    health = _object_health(spark, listing, req_objs, f"{out_dir}/object_health")
+    objects = _requested_objects(spark, requests, listing)[0].withColumnRenamed("topic", "source_topic")
+    valid = v.where("valid").select("request_id", *REPLAY, "start_ts", "end_ts", "start_minute", "end_minute", F.struct("submitted_at", "request_id").alias("turn"))
+    waiting = stored(valid, "queue-requests")
+    chunks = _chunks(waiting.drop("request_id", "turn").distinct(), objects)
     store = CheckpointStore(spark, f"{out_dir}/checkpoints", log)
-    rounds = ranked.agg(F.max("_round")).first()[0] or 0
-    for r in range(1, rounds + 1):
-        these = ranked.where(F.col("_round") == r)
-        # The round's (request, object) rows feed both its results and its
-        # commit, so they are evaluated once and read twice.
-        ev = _evaluate(
-            req_objs.join(these.select("request_id"), "request_id", "left_semi"), health, store.log(), these, layout
-        ).checkpoint(eager=True)
-        first_fail = ev.where(F.col("fails")).groupBy("request_id").agg(F.min("hour").alias("_fail_hour"))
-        sent = (
-            ev.where(F.col("pending"))
-            .join(first_fail, "request_id", "left")
-            .where(F.col("_fail_hour").isNull() | (F.col("hour") < F.col("_fail_hour")))
-        )
-        result = these.select("request_id").join(first_fail, "request_id", "left").join(
-            sent.groupBy("request_id").agg(F.sum("records").alias("messages")), "request_id", "left"
-        ).select(
+    more, r = True, 0
+    while more:
+        r += 1
+        now = stored(_pending_chunks(chunks.join(waiting.select("stem").distinct(), "stem", "left_semi"), objects, store.log(), layout), "queue-pending")
+        # The earliest failing hour, and its fault of highest precedence.
+        fault = F.min(F.when(F.col("fault").isNotNull(), F.struct("hour", "fault"))).alias("failed")
+        failed = now.groupBy(*REPLAY).agg(fault)
+        sent = now.join(failed, REPLAY).where((F.col("objects") > 0) & (F.col("failed").isNull() | (F.col("hour") < F.col("failed.hour"))))
+        outcome = failed.join(sent.groupBy(*REPLAY).agg(F.sum("records").alias("messages")), REPLAY, "left")
+        # A run that sends nothing leaves the checkpoints alone, so each stem's requests are settled
+        # up to the first that sends objects; the later ones wait for its commits.
+        queue = stored(waiting.join(outcome, REPLAY, "left"), "queue-outcomes")
+        sends = queue.where(F.col("messages").isNotNull()).groupBy("stem").agg(F.min_by(F.struct("turn", *REPLAY[1:]), "turn").alias("next"))
+        queue = stored(queue.join(sends, "stem", "left"), "queue-turns")
+        settled = queue.where(F.col("next").isNull() | (F.col("turn") <= F.col("next.turn")))
+        settled.select(
             "request_id",
-            F.when(F.col("_fail_hour").isNotNull(), F.lit("failed")).otherwise(F.lit("ok")).alias("status"),
-            F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages"),
-        )
-        result.write.mode("overwrite").parquet(f"{out_dir}/results/round={r}")
-        # The failing chunk of each failed request: the first reason by
-        # precedence among its failing rows, and the least such object key.
-        rank = F.when(F.col("fail_reason") == "unparsable_name", 0).when(F.col("fail_reason") == "undecodable", 1).otherwise(2)
-        failing = ev.where(F.col("fails")).join(first_fail, "request_id").where(F.col("hour") == F.col("_fail_hour"))
-        failing.groupBy("request_id").agg(
-            F.min(F.struct(rank.alias("_rank"), F.col("fail_reason").alias("reason"), F.col("object_key").alias("key"))).alias("_f"),
-            F.first("_fail_hour").alias("fail_hour"),
-        ).select(
-            "request_id", "fail_hour", F.col("_f.reason").alias("reason"), F.col("_f.key").alias("object_key")
+            F.when(F.col("failed").isNotNull(), F.lit("failed")).otherwise(F.lit("ok")).alias("status"),
+            F.when(F.col("turn") == F.col("next.turn"), F.col("messages")).otherwise(F.lit(0)).cast("bigint").alias("messages"),
+        ).write.mode("overwrite").parquet(f"{out_dir}/results/round={r}")
+        stopped = settled.where(F.col("failed").isNotNull())
+        failing = stopped.select(*REPLAY, "failed.*").distinct().join(now, [*REPLAY, "hour", "fault"])
+        reason = F.element_at(F.array(*map(F.lit, REASONS)), F.col("failed.fault") + 1)
+        stopped.join(_failing_objects(failing, objects), REPLAY).select(
+            "request_id", F.col("failed.hour").alias("fail_hour"), reason.alias("reason"), "object_key"
         ).write.mode("overwrite").parquet(f"{out_dir}/failures/round={r}")
-        last = F.max(F.struct("minute_id", "batch_offset", "object_key"))
-        chunks = Window.partitionBy("stem", "partition_id").orderBy("hour")
-        commit = sent.groupBy("stem", "partition_id", "hour").agg(last.alias("_last")).select(
+        runs = queue.where(F.col("turn") == F.col("next.turn")).select(*REPLAY)
+        steps = Window.partitionBy("stem", "partition_id").orderBy("hour")
+        commit = sent.join(runs, REPLAY, "left_semi").select(
             F.concat(F.col("stem"), F.col("partition_id").cast("string")).alias("checkpoint_key"),
-            F.col("_last.object_key").alias("object_key"),
-            F.row_number().over(chunks).alias("step"),
+            F.col("last.object_key").alias("object_key"), F.row_number().over(steps).alias("step"),
         )
-        store.append(commit)
-    if rounds:
-        ran = spark.read.parquet(f"{out_dir}/results").drop("round")
-    else:
-        ran = spark.createDataFrame([], "request_id bigint, status string, messages bigint")
+        more = store.append(commit) > 0
+        waiting = queue.where(F.col("turn") > F.col("next.turn")).select(*waiting.columns)
+        more = more and not waiting.isEmpty()
     invalid = v.where(~F.col("valid")).select(
         "request_id", F.lit("invalid").alias("status"), F.lit(None).cast("bigint").alias("messages")
     )
-    return ran.unionByName(invalid)
+    return spark.read.parquet(f"{out_dir}/results").drop("round").unionByName(invalid)
 
 
 def queue_failures(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -6,12 +6,15 @@ import datetime as dt
 import os
 import re
 
+import archive_builder as B
 import pandas as pd
 import pytest
 
 from logrewind.formats.codecs import DecompressError, decompress
 from logrewind.formats.javaser import UnpackError, unpack_pairs
 from logrewind.plans import replay_jobs as RJ
+from logrewind.plans import request_replay as RR
+from logrewind.sinks.store import LOG_SCHEMA
 
 FOLDER = re.compile(r"^topics/([^/]+)/[^/]+/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{2})/([0-9]{2})/([0-9]+)/(.+)$")
 NAME = re.compile(r"^(.+?)\.(\d{4})\.(\d\d)\.(\d\d)\.(\d\d)\.(\d\d)\.(\d+)\.(\d+)\.(\d+)(?:\.(.+))?$", re.ASCII)
@@ -187,3 +190,24 @@ def test_merged_request_plan(spark, world):
             want.append((source, target, int(s), int(e), n, _run(fresh, objects, {}, parts, chunked=False)[1]))
     got = RJ.merged_request_plan(spark, tables).collect()
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_repeated_requests_are_settled_in_few_rounds(spark, tmp_path):
+    """Forty requests share a checkpoint id; only the first two send anything."""
+    start = dt.datetime(2024, 2, 1, 9, 0)
+    objects = [(B.object_key("t", minute, p, 1, 1), B.serialize([("k", b"v")])) for minute, p in ((202402010959, 0), (202402011000, 1))]
+    rows = [(i, "t", ("narrow", "wide")[i % 2], "202402010959", "202402011000", "p_", "me", start + dt.timedelta(minutes=i)) for i in range(40)]
+    rows.append((40, "t", "wide", "bad", "202402011000", None, "me", start))
+    columns = "request_id bigint, source_topic string, target_topic string, range_start string, range_end string, key_prefix string, submitted_by string, submitted_at timestamp"
+    requests = spark.createDataFrame(rows, columns)
+    layout = spark.createDataFrame([("narrow", 1), ("wide", 2)], "topic string, partitions int")
+    log = spark.createDataFrame([], LOG_SCHEMA)
+
+    def run(asked, out):
+        return sorted(tuple(r) for r in RR.run_queue(spark, asked, B.listing(spark, objects), log, layout, str(out)).collect())
+
+    assert run(requests, tmp_path / "all") == [(0, "failed", 1), (1, "ok", 1), *((i, "ok", 0) for i in range(2, 40)), (40, "invalid", None)]
+    assert [tuple(r) for r in RR.queue_failures(spark, str(tmp_path / "all")).collect()] == [(0, 202402011000, "missing_partition", objects[1][0])]
+    assert len(list((tmp_path / "all" / "results").glob("round=*"))) == 3
+    assert run(requests.where("request_id = 40"), tmp_path / "none") == [(40, "invalid", None)]
+    assert RR.queue_failures(spark, str(tmp_path / "none")).count() == 0
