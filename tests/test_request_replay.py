@@ -211,3 +211,17 @@ def test_repeated_requests_are_settled_in_few_rounds(spark, tmp_path):
     assert len(list((tmp_path / "all" / "results").glob("round=*"))) == 3
     assert run(requests.where("request_id = 40"), tmp_path / "none") == [(40, "invalid", None)]
     assert RR.queue_failures(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_failure_names_an_object_after_the_checkpoint(spark, tmp_path):
+    """Made-up batches of one minute, of which those at offsets 1 and 3 are corrupt; the replay got as far as offset 2."""
+    good = B.serialize([("k", b"v")])
+    objects = [(B.object_key("t", 202402010900, 0, offset, 1), good if offset == 2 else b"x") for offset in (1, 2, 3)]
+    at = dt.datetime(2024, 2, 1, 9, 0)
+    log = spark.createDataFrame([("p_202402010900_202402010900_0", objects[1][0], 1, at)], LOG_SCHEMA)
+    columns = "request_id bigint, source_topic string, target_topic string, range_start string, range_end string, key_prefix string, submitted_by string, submitted_at timestamp"
+    requests = spark.createDataFrame([(i, "t", "u", "202402010900", "202402010900", "p_", "me", at) for i in (1, 2)], columns)
+    layout = spark.createDataFrame([("u", 1)], "topic string, partitions int")
+    RR.run_queue(spark, requests, B.listing(spark, objects), log, layout, str(tmp_path))
+    found = sorted(tuple(r) for r in RR.queue_failures(spark, str(tmp_path)).collect())
+    assert found == [(i, 202402010900, "undecodable", objects[2][0]) for i in (1, 2)]
