@@ -72,10 +72,12 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A place for each document in 24 shards whose row counts differ by one at most."""
+    """All documents moved into 24 shards whose row counts differ by one at most: where each went, with the size and checksum of the text that arrived."""
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.shuffle_to_shards(docs, 24).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    return sharding.shuffle_to_shards(read_table(spark, tables_dir, "documents"), 24).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logrewind.llm import mixing, sharding, warc
+from logrewind.llm import jobs, mixing, sharding, warc
 
 
 def test_archive_round_trip(spark):
@@ -105,3 +105,18 @@ def test_matrix_adds_up():
     before = np.concatenate([[0], np.cumsum(counts)])
     matrix = np.array([sharding.rows_per_cell(p, before, cells, 1) for p in range(5)])
     assert (matrix.sum(axis=1) == counts).all() and (matrix.sum(axis=0) == cells).all() and (matrix >= 0).all()
+
+
+def test_job_moves_whole_documents(spark, tmp_path, monkeypatch):
+    texts = [None, "", "é", "a b", "a b"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    moved, shuffle = [], sharding.shuffle_to_shards
+
+    def watched(docs, shards):
+        moved.append(docs.columns)
+        return shuffle(docs, shards)
+
+    monkeypatch.setattr(sharding, "shuffle_to_shards", watched)
+    found = {r.doc_id: (r.size, r.text_crc32) for r in jobs.shard_documents(spark, str(tmp_path)).collect()}
+    assert moved == [["doc_id", "text"]]
+    assert found == {i: (len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for i, t in enumerate(texts)}
