@@ -85,8 +85,6 @@ DISGUISES = re.compile(
     rf"(?P<hidden>{HIDDEN})|(?P<at>\s?{AT}\s?|(?<=\w)\s(?i:at)\s(?=[\w-]+\s(?i:dot)\s\w))|(?P<dot>\s?{DOT}\s?|(?<=\w)\s(?i:dot)\s(?=\w))"
     rf"|(?P<plus>\b(?i:plus)\s(?={WORD}))|(?P<digit>{WORD})(?:[\s-](?={WORD}))?"
 )
-# A text without any of these holds no disguise: hidden or look-alike characters, "(at)", " dot ", three spelled digits.
-TRIGGER = re.compile(rf"{HIDDEN}|[\u0370-\u052f\uff01-\uff5e\U0001d400-\U0001d7ff]|{AT}|\s(?i:dot)\s|{WORD}(?:[\s-]{WORD}){{2}}")
 
 
 class Plain(dict):
@@ -140,8 +138,8 @@ def personal_data(text: str) -> list[tuple[str, int, int, bool]]:
     """(kind, start, end, disguised) of all identifiers, by kind as in KINDS, then by start."""
     plain = {kind: list(find(text)) for kind, find in FINDERS.items()}
     hidden: dict[str, list[Span]] = {}
-    if TRIGGER.search(text):
-        rewritten = Rewritten(text)
+    rewritten = Rewritten(text)
+    if rewritten.text != text:
         for kind, find in FINDERS.items():
             starts = [start for start, _ in plain[kind]]
             for start, end in map(rewritten.source, find(rewritten.text)):

@@ -52,6 +52,9 @@ def test_disguised_forms_map_back_to_the_original():
         ("phone", "plus one seven four three five five five three eight two four"),
         ("card", "four " + "one " * 14 + "one"),
         ("card", "vier " + "eins " * 14 + "eins"),
+        ("phone", "+1 743 five 55 3824"),
+        ("email", "jo.doe\ufe6bexample.com"),
+        ("ip", "192.168.\u2070.1"),
     ]:
         text = f"Übung, see {hidden}, or later at noon."
         start = text.index(hidden)
