@@ -8,6 +8,8 @@ Records with equal key and value are one event, however often it was archived.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,46 +29,53 @@ FIELDS = [
     ("bid", "bid", "double", NUMBER),
     ("segments", "seg", "array<bigint>", r"^ARRAY<(BIGINT|VOID)>$"),
 ]
+REQUIRED = FIELDS[:4]
 
 
-def json_object(value: Column) -> Column:
-    """The one JSON object that UTF-8 bytes hold, as the only element of a variant array; null for anything else.
+def with_json_fields(rows: DataFrame, value: str, fields: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """``rows`` with typed fields of the one JSON object that the UTF-8 bytes ``value`` hold.
 
-    Within brackets, text after the object is an error; a parser of the bare text would stop before it.
+    ``fields`` are given as in :data:`FIELDS`. A field is null if its JSON type does not match or an
+    array holds a null; all are null for any other value. Within brackets, text after the object is an error; a parser of the bare text would stop before it.
     """
-    text = F.trim(F.try_validate_utf8(value.cast("string")), F.lit(" \t\r\n"))
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one = text.startswith("{") & text.endswith("}") & F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.when(one, parsed)
 
+    def parsed(text: Column) -> Column:
+        return F.when(text.startswith("{") & text.endswith("}"), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+
+    def alone(found: Column) -> Column:
+        return F.when(F.try_variant_get(found, "$[1]", "variant").isNull(), found)
+
+    def typed(found: Column) -> Column:
+        def field(path: str, kind: str, pattern: str) -> Column:
+            fits, got = F.schema_of_variant(F.try_variant_get(found, path, "variant")).rlike(pattern), F.try_variant_get(found, path, kind)
+            return F.when(fits & ~F.exists(got, lambda x: x.isNull()) if kind.startswith("array") else fits, got)
 
-def json_field(parsed: Column, name: str, kind: str, pattern: str) -> Column:
-    """A field of :func:`json_object`, if its JSON type matches ``pattern``."""
-    path = f"$[0].{name}"
-    fits = F.schema_of_variant(F.try_variant_get(parsed, path, "variant")).rlike(pattern)
-    return F.when(fits, F.try_variant_get(parsed, path, kind))
+        return F.struct(*[field(f"$[0].{path}", kind, pattern).alias(name) for name, path, kind, pattern in fields])
 
+    # As generated columns, since a filter on computed ones would parse the text again for each use.
+    one = F.array(F.trim(F.try_validate_utf8(F.col(value).cast("string")), F.lit(" \t\r\n")))
+    return rows.select("*", F.inline(F.transform(F.transform(F.transform(one, parsed), alone), typed)))
 
-def typed_records(records: DataFrame) -> DataFrame:
-    """Records with the columns of :data:`FIELDS`, ``is_event``, and ``event_id``, a digest of key and value."""
+
+def typed_records(records: DataFrame, fields: Sequence[tuple[str, str, str, str]] = FIELDS) -> DataFrame:
+    """Records with the columns of ``fields``, ``is_event``, and ``event_id``, a digest of key and value."""
 
     def part(data: Column) -> Column:
         return F.coalesce(F.sha2(data, 256), F.lit("-"))
 
-    parsed = records.withColumn("_json", json_object(F.col("value")))
-    typed = parsed.select("*", *[json_field(F.col("_json"), path, kind, pattern).alias(name) for name, path, kind, pattern in FIELDS])
     in_calendar = F.col("ts").between(-62_135_596_800_000, 253_402_300_799_999)
     is_event = in_calendar & F.col("event_type").isNotNull() & F.col("user_id").isNotNull() & F.col("placement").isNotNull()
-    return typed.withColumns({
-        "segments": F.when(~F.exists("segments", lambda x: x.isNull()), F.col("segments")),
+    return with_json_fields(records, "value", fields).withColumns({
         "is_event": F.coalesce(is_event, F.lit(False)),
         "event_id": F.sha2(F.concat(part(F.col("key").cast("binary")), part(F.col("value"))), 256),
-    }).drop("_json")
+    })
 
 
-def distinct_events(records: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of each event, repeats removed."""
-    return typed_records(records).where("is_event").select("event_id", *columns).dropDuplicates(["event_id"])
+def distinct_events(records: DataFrame, *types: str) -> DataFrame:
+    """The required fields of each event, or of those of some types, repeats removed."""
+    events = typed_records(records, REQUIRED).where("is_event")
+    wanted = events.where(F.col("event_type").isin(*types)) if types else events
+    return wanted.select("event_id", *[name for name, *_ in REQUIRED]).dropDuplicates(["event_id"])
 
 
 def hour_of(ts: Column) -> Column:
@@ -77,7 +86,7 @@ def hour_of(ts: Column) -> Column:
 
 def placement_report(records: DataFrame) -> DataFrame:
     """Events, impressions, clicks and distinct users per UTC hour and placement."""
-    events = distinct_events(records, "ts", "placement", "event_type", "user_id")
+    events = distinct_events(records)
     return events.groupBy(hour_of(F.col("ts")).alias("hour"), "placement").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("event_type") == "imp").alias("impressions"),
@@ -94,7 +103,7 @@ def conversion_credit(records: DataFrame) -> DataFrame:
     conversions without a click. A running maximum finds the clicks, so a user with very many
     events is spread over tasks.
     """
-    events = distinct_events(records, "ts", "placement", "event_type", "user_id").where(F.col("event_type").isin("clk", "cnv"))
+    events = distinct_events(records, "clk", "cnv")
     clicks, conversions = (events.where(F.col("event_type") == kind) for kind in ("clk", "cnv"))
     last = clicks.groupBy("user_id", "ts").agg(F.struct("ts", F.min("placement").alias("placement")).alias("click"))
     steps = last.select("user_id", "ts", F.lit("").alias("event_id"), "click").unionByName(
@@ -118,13 +127,10 @@ def user_segments(messages: DataFrame) -> DataFrame:
     with it alone (``set``). Messages apply by batch, position and id. What counts is the last message on a
     segment, unless the user's last ``set`` came later; both are plain maxima.
     """
-    parsed = messages.select(
-        F.col("target_topic").alias("topic"), F.struct("batch_id", "batch_pos", "msg_id").alias("at"), json_object(F.col("value")).alias("_json")
-    )
-    steps = parsed.select(
-        "topic", "at", json_field(F.col("_json"), "u", "bigint", WHOLE).alias("user_id"),
-        json_field(F.col("_json"), "seg", "bigint", WHOLE).alias("segment"), json_field(F.col("_json"), "op", "string", TEXT).alias("op"),
-    ).where(F.col("user_id").isNotNull() & F.col("segment").isNotNull() & F.col("op").isin("add", "del", "set"))
+    changes = messages.select(F.col("target_topic").alias("topic"), F.struct("batch_id", "batch_pos", "msg_id").alias("at"), "value")
+    fields = [("user_id", "u", "bigint", WHOLE), ("segment", "seg", "bigint", WHOLE), ("op", "op", "string", TEXT)]
+    steps = with_json_fields(changes, "value", fields).drop("value")
+    steps = steps.where(F.col("user_id").isNotNull() & F.col("segment").isNotNull() & F.col("op").isin("add", "del", "set"))
     last = steps.groupBy("topic", "user_id", "segment").agg(F.max(F.struct("at", "op")).alias("last"))
     resets = steps.where(F.col("op") == "set").groupBy("topic", "user_id").agg(F.max("at").alias("reset"))
     held = (F.col("last.op") != "del") & (F.col("reset").isNull() | (F.col("last.at") >= F.col("reset")))

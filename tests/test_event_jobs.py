@@ -5,6 +5,7 @@ The extra records and messages are made up for the tests.
 
 import datetime as dt
 import json
+import re
 from collections import defaultdict
 
 import pytest
@@ -149,3 +150,12 @@ def test_user_segments(spark, data_root):
     made = [("t", i // 4, i % 4, 99 - i, f'{{"u":{u},"op":"{s[:3]}","seg":{s[4:]}}}'.encode()) for i, s in enumerate(steps) for u in (1, 2) if u == 1 or i < 4]
     found = E.user_segments(spark.createDataFrame(made, "target_topic string, batch_id long, batch_pos int, msg_id long, value binary"))
     assert sorted(map(tuple, found.collect())) == segments(made) == [("t", 1, 2), ("t", 2, 3)]
+
+
+def test_values_are_parsed_once(spark):
+    """Also where rows are filtered by what was read from them."""
+    records = spark.createDataFrame(ODD, "key string, value binary")
+    messages = spark.createDataFrame([], "target_topic string, batch_id bigint, batch_pos int, msg_id bigint, value binary")
+    for report, parses in ((E.placement_report(records), 1), (E.user_segments(messages), 2)):
+        plan = report._jdf.queryExecution().optimizedPlan().toString()
+        assert len(re.findall("parse_?json", plan, re.IGNORECASE)) == parses
