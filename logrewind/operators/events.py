@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.minutes import minute_of_day, ts_minute_id
+from ..session import stored
 from .numbering import before_each_row
 
 HOUR_MS = 3_600_000
@@ -103,7 +104,8 @@ def conversion_credit(records: DataFrame) -> DataFrame:
     conversions without a click. A running maximum finds the clicks, so a user with very many
     events is spread over tasks.
     """
-    events = distinct_events(records, "clk", "cnv")
+    # Clicks and conversions are read in several branches; the records are read once.
+    events = stored(distinct_events(records, "clk", "cnv"), "clicks-and-conversions")
     clicks, conversions = (events.where(F.col("event_type") == kind) for kind in ("clk", "cnv"))
     last = clicks.groupBy("user_id", "ts").agg(F.struct("ts", F.min("placement").alias("placement")).alias("click"))
     steps = last.select("user_id", "ts", F.lit("").alias("event_id"), "click").unionByName(

@@ -29,8 +29,7 @@ def placement_report(spark: SparkSession, tables_dir: str, topic: str = "edge-ev
 
 def conversion_credit(spark: SparkSession, tables_dir: str, topic: str = "edge-events") -> DataFrame:
     """Clicks per ad placement, and the conversions of users who clicked it last."""
-    # Clicks and conversions are read in several branches; the records are decoded once.
-    return E.conversion_credit(stored(_records(spark, tables_dir, topic).select("key", "value"), "event-records"))
+    return E.conversion_credit(_records(spark, tables_dir, topic))
 
 
 def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
