@@ -32,26 +32,29 @@ MIN_COUNT = 20  # words seen this often are judged by their own neighbours
 ADD = 0.5  # added to each count
 
 
+class Numbers(dict):
+    """Common words by number; any other word has the number of its ending."""
+
+    def __missing__(self, word: bytes) -> int:
+        return ending(word)
+
+
 @dataclass
 class Vocabulary:
     """Common words by number. Numbers below ENDINGS stand for the endings of all others."""
 
     tokens: int
     words: int
-    common: dict[bytes, int]
+    common: Numbers
     counts: np.ndarray  # by number
     units: np.ndarray  # by number: the word's own unit, or that of its ending
     places_others: bool  # whether words outside ``common`` can be frequent enough for a class by their neighbours
 
     def sequence(self, words: list[bytes]) -> np.ndarray:
         """Numbers of a text's words, between two END tokens."""
-        common = self.common.get
-        found = [ENDINGS]
-        for word in words:
-            number = common(word)
-            found.append(ending(word) if number is None else number)
-        found.append(ENDINGS)
-        return np.array(found, np.int32)
+        found = np.full(len(words) + 2, ENDINGS, np.int32)
+        found[1:-1] = np.fromiter(map(self.common.__getitem__, words), np.int32, len(words))
+        return found
 
 
 @dataclass
@@ -92,7 +95,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     words, n = table["word"].to_pylist() or [END], table["n"].to_pylist() or [0]
     own = 1 + sum(x >= UNIT_SHARE * total[0] for x in n[1:])
     units = [*range(ENDINGS + own), *map(ending, words[own:])]
-    numbers = {w: ENDINGS + i for i, w in enumerate(words)}
+    numbers = Numbers((w, ENDINGS + i) for i, w in enumerate(words))
     return Vocabulary(*total, numbers, np.array([0] * ENDINGS + n), np.array(units, np.int32), COMMON_SHARE * total[0] > MIN_COUNT)
 
 
@@ -105,16 +108,16 @@ def neighbour_counts(sequences: DataFrame, units: np.ndarray, classes: np.ndarra
     shared = sequences.sparkSession.sparkContext.broadcast((units, classes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (units, classes), counts = shared.value, np.zeros(2 * n_units * width, np.int64)
+        (units, classes), counts = shared.value, np.zeros((2, n_units * width), np.int64)
+        starts = units.astype(np.int64) * width
         for batch in batches:
-            column = batch.column(0)
-            seq = column.flatten().to_numpy()
-            lengths = np.diff(column.offsets.to_numpy())
-            inner = np.ones(max(len(seq) - 1, 0), bool)
-            inner[np.cumsum(lengths)[:-1] - 1] = False  # no pair across two texts
-            one, two = seq[:-1][inner], seq[1:][inner]
-            counts += np.bincount(units[one].astype(np.int64) * width + classes[two], minlength=len(counts))
-            counts += np.bincount((n_units + units[two].astype(np.int64)) * width + classes[one], minlength=len(counts))
+            seq = batch.column(0).flatten().to_numpy()
+            start, label = starts[seq], classes[seq]
+            counts[0] += np.bincount(start[:-1] + label[1:], minlength=n_units * width)
+            counts[1] += np.bincount(start[1:] + label[:-1], minlength=n_units * width)
+            # Where two texts meet, END follows END; that is no pair.
+            counts[:, starts[ENDINGS] + classes[ENDINGS]] -= max(batch.num_rows - 1, 0)
+        counts = counts.ravel()
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["at", "n"])
 
