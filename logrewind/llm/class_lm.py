@@ -186,37 +186,34 @@ def place_words(sequences: DataFrame, vocab: Vocabulary, classes: np.ndarray, pa
         vocab, classes, _ = shared.value
         wanted = (vocab.units < ENDINGS) & (vocab.counts >= MIN_COUNT)
         wanted[:ENDINGS] = vocab.places_others
-        words, names = pa.array(vocab.common.keys(), pa.binary()), ["word", "place", "n"]
+        words = pa.array(vocab.common.keys(), pa.binary())
         for batch in batches:
             numbers = batch.column("numbers").flatten().to_numpy()
             path = classes[vocab.units[numbers]]
             here = np.flatnonzero(wanted[numbers])
-            place = path[here + 1] * width + path[here - 1]
+            place = (path[here + 1] * width + path[here - 1]).astype(np.int32)
             known = numbers[here] >= ENDINGS
-            at, n = np.unique((numbers[here][known] - ENDINGS) * width**2 + place[known], return_counts=True)
-            yield pa.RecordBatch.from_arrays([words.take(pa.array(at // width**2)), pa.array(at % width**2), pa.array(n)], names)
-            others = pa.table({"word": batch.column("others").flatten(), "place": place[~known]})
-            counted = others.group_by(["word", "place"]).aggregate([([], "count_all")])
-            yield from counted.select(["word", "place", "count_all"]).rename_columns(names).to_batches()
+            for word, places in ((numbers[here][known] - ENDINGS, place[known]), (batch.column("others").flatten(), place[~known])):
+                found = pa.table({"word": word, "places": places}).group_by("word").aggregate([("places", "list")])
+                for part in found.select(["word", "places_list"]).to_batches():
+                    word = part.column(0)
+                    yield pa.RecordBatch.from_arrays([word if word.type == pa.binary() else words.take(word), part.column(1)], ["word", "places"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, classes, pairs = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, 5000):
                 part = batch.slice(at, 5000)
-                seen = part.column(1)
-                row = np.repeat(np.arange(len(part)), np.diff(seen.offsets.to_numpy()))
-                place, n = (x.to_numpy() for x in seen.flatten().flatten())
-                after, before = np.zeros((2, len(part), width))
-                np.add.at(after, (row, place // width), n)
-                np.add.at(before, (row, place % width), n)
+                lists = part.column(1).flatten()
+                row = np.repeat(np.arange(len(part)), np.diff(part.column(1).offsets.to_numpy()))
+                row, place = np.repeat(row, np.diff(lists.offsets.to_numpy())) * width, lists.flatten().to_numpy()
+                after, before = (np.bincount(row + x, minlength=len(part) * width).reshape(-1, width).astype(float) for x in (place // width, place % width))
                 present = classes[[ending(w) for w in part.column(0).to_pylist()]]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(best_classes(present, after, before, pairs))], ["word", "class"])
 
-    # One shuffle by word serves both groupings; no word here is frequent enough to be a hot key.
-    seen = map_batches(sequences, neighbours, "word binary, place long, n long").repartition("word")
-    seen = seen.groupBy("word", "place").agg(F.sum("n").alias("n"))
-    by_word = seen.groupBy("word").agg(F.collect_list(F.struct("place", "n")).alias("seen"), F.sum("n").alias("n"))
+    # One row per word and batch is shuffled, not one per occurrence; no word here is frequent enough to be a hot key.
+    seen = map_batches(sequences, neighbours, "word binary, places array<int>").repartition("word")
+    by_word = seen.groupBy("word").agg(F.collect_list("places").alias("seen"), F.sum(F.size("places")).alias("n"))
     return map_batches(by_word.filter(F.col("n") >= MIN_COUNT).select("word", "seen"), choose, "word binary, class long")
 
 
