@@ -10,7 +10,7 @@ class of their ending.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log10
@@ -30,13 +30,14 @@ UNIT_SHARE = 2e-5  # words this frequent settle the classes: 50,000 at most
 COMMON_SHARE = 1e-6  # words this frequent are looked up in memory: 1,000,000 at most
 MIN_COUNT = 20  # words seen this often are judged by their own neighbours
 ADD = 0.5  # added to each count
+CELLS = 1024  # neighbour counts that travel as one row
 
 
 class Numbers(dict):
     """Common words by number; any other word has the number of its ending."""
 
     def __missing__(self, word: bytes) -> int:
-        return ending(word)
+        return crc32(word[-ENDING_BYTES:]) % ENDINGS
 
 
 @dataclass
@@ -73,6 +74,11 @@ def ending(word: bytes) -> int:
     return crc32(word[-ENDING_BYTES:]) % ENDINGS
 
 
+def joined_numbers(column: pa.Array) -> np.ndarray:
+    """The word numbers of all texts of a batch, one text after the other."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.int32)
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n) over all texts, lower-cased (A-Z); END counts once per text."""
 
@@ -103,6 +109,8 @@ def neighbour_counts(sequences: DataFrame, units: np.ndarray, classes: np.ndarra
     """For each unit, how often each class follows it and how often each class comes before it.
 
     ``units`` has the unit of each word number, ``classes`` the class of each word number.
+    Each task sends its counts in blocks of CELLS, packed, since single counts would be
+    many more rows than the tasks have texts.
     """
     n_units = int(units.max()) + 1
     shared = sequences.sparkSession.sparkContext.broadcast((units, classes))
@@ -111,7 +119,7 @@ def neighbour_counts(sequences: DataFrame, units: np.ndarray, classes: np.ndarra
         (units, classes), counts = shared.value, np.zeros((2, n_units * width), np.int64)
         starts = units.astype(np.int64) * width
         for batch in batches:
-            seq = batch.column(0).flatten().to_numpy()
+            seq = joined_numbers(batch.column(0))
             start, label = starts[seq], classes[seq]
             counts[0] += np.bincount(start[:-1] + label[1:], minlength=n_units * width)
             counts[1] += np.bincount(start[1:] + label[:-1], minlength=n_units * width)
@@ -119,12 +127,26 @@ def neighbour_counts(sequences: DataFrame, units: np.ndarray, classes: np.ndarra
             counts[:, starts[ENDINGS] + classes[ENDINGS]] -= max(batch.num_rows - 1, 0)
         counts = counts.ravel()
         at = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["at", "n"])
+        blocks, first = np.unique(at // CELLS, return_index=True)
+        cells, n = (np.split(x, first[1:]) if len(at) else [] for x in ((at % CELLS).astype(np.uint16), counts[at]))
+        packed = [pa.array([x.tobytes() for x in part], pa.binary()) for part in (cells, n)]
+        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), *packed], ["block", "cells", "n"])
 
-    table = map_batches(sequences.select("numbers"), run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2 * n_units * width)
-    counts[table["at"].to_numpy()] = table["n"].to_numpy()
-    after, before = counts.reshape(2, n_units, width)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: defaultdict[int, np.ndarray] = defaultdict(lambda: np.zeros(CELLS, np.int64))
+        for batch in batches:
+            for block, cells, n in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                totals[block][np.frombuffer(cells, np.uint16)] += np.frombuffer(n, np.int64)
+        columns = [pa.array(totals.keys(), pa.int64()), pa.array([x.tobytes() for x in totals.values()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["block", "n"])
+
+    packed = map_batches(sequences.select("numbers"), run, "block long, cells binary, n binary")
+    table = map_batches(packed.repartition("block"), add_up, "block long, n binary").toArrow()
+    size = 2 * n_units * width
+    counts = np.zeros((-(-size // CELLS), CELLS))
+    for block, n in zip(table["block"].to_pylist(), table["n"].to_pylist(), strict=True):
+        counts[block] = np.frombuffer(n, np.int64)
+    after, before = counts.ravel()[:size].reshape(2, n_units, width)
     return after, before
 
 
@@ -188,7 +210,7 @@ def place_words(sequences: DataFrame, vocab: Vocabulary, classes: np.ndarray, pa
         wanted[:ENDINGS] = vocab.places_others
         words, names = pa.array(vocab.common.keys(), pa.binary()), ["word", "place", "n"]
         for batch in batches:
-            numbers = batch.column("numbers").flatten().to_numpy()
+            numbers = joined_numbers(batch.column("numbers"))
             path = classes[vocab.units[numbers]]
             here = np.flatnonzero(wanted[numbers])
             place = path[here + 1] * width + path[here - 1]
@@ -233,11 +255,12 @@ def fit_class_model(docs: DataFrame, n_classes: int = 64, passes: int = 8) -> Cl
                 for text in batch.column(0).slice(at, 1000).to_pylist():
                     words = lower_words(text)
                     found.append(shared.value.sequence(words))
-                    others.append([words[i - 1] for i in np.flatnonzero(found[-1] < ENDINGS)] if shared.value.places_others else [])
-                columns = [pa.array(found, pa.list_(pa.int32())), pa.array(others, pa.list_(pa.binary()))]
+                    others.append([words[i] for i in np.flatnonzero(found[-1][1:-1] < ENDINGS).tolist()] if shared.value.places_others else [])
+                # Packed, as every pass over the corpus reads them all.
+                columns = [pa.array([x.tobytes() for x in found], pa.binary()), pa.array(others, pa.list_(pa.binary()))]
                 yield pa.RecordBatch.from_arrays(columns, ["numbers", "others"])
 
-    sequences = stored(map_batches(docs.select(utf8("text")), encode, "numbers array<int>, others array<binary>"), "word-numbers")
+    sequences = stored(map_batches(docs.select(utf8("text")), encode, "numbers binary, others array<binary>"), "word-numbers")
     unit_classes, pairs = settle_classes(sequences, vocab.units, n_classes, passes)
     words = stored(counts.join(place_words(sequences, vocab, unit_classes, pairs), "word", "left"), "word-classes")
 
@@ -276,7 +299,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab, classes, transitions, base = shared.value
-        emission = np.log10(vocab.counts + ADD)
+        classes, emission = classes.astype(np.int32), np.log10(vocab.counts + ADD)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
@@ -287,7 +310,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
                     path = classes[numbers]
                     here = np.flatnonzero(numbers < ENDINGS)
                     rare: dict[bytes, int] = {}
-                    places = np.array([rare.setdefault(words[i - 1], len(rare)) for i in here], np.int64)
+                    places = np.array([rare.setdefault(words[i], len(rare)) for i in (here - 1).tolist()], np.int32)
                     endings = np.zeros(len(rare), np.int32)
                     endings[places] = path[here]
                     path[here] = -1 - places

@@ -77,6 +77,27 @@ def test_a_dominant_word_joins_the_class_of_like_words():
     assert class_lm.best_classes(classes[[big]], after[[big]], before[[big]], pairs).tolist() == [2]
 
 
+def test_neighbour_counts_add_up_over_tasks(spark):
+    """Counts of many tasks, more than one packed row holds, equal those of a plain loop."""
+    rng = np.random.default_rng(5)
+    end, width = class_lm.ENDINGS, 5
+    units = np.arange(end + 300, dtype=np.int32)
+    classes = rng.integers(1, width, len(units))
+    classes[end] = 0
+    texts = [[end, *rng.integers(0, len(units), 40).tolist(), end] for _ in range(60)]
+    after, before = np.zeros((2, len(units), width))
+    for text in texts:
+        for one, two in zip(text, text[1:], strict=False):
+            after[one, classes[two]] += 1
+            before[two, classes[one]] += 1
+    rows = [(bytearray(np.array(t, np.int32).tobytes()),) for t in texts]
+    sequences = spark.createDataFrame(rows, "numbers binary").repartition(7)
+    found = class_lm.neighbour_counts(sequences, units, classes, width)
+    assert np.array_equal(found[0], after) and np.array_equal(found[1], before)
+    nothing = class_lm.neighbour_counts(sequences.filter("false"), units, classes, width)
+    assert not np.any(nothing)
+
+
 def test_languages_of_unseen_and_mixed_texts(make_docs, prose):
     texts = [prose(i, 40, ("ka", "mo")[i % 2]) for i in range(60)] + [f"{prose(99, 30, 'ka')} {prose(98, 20, 'mo')}", *ODD, "12 34"]
     docs = make_docs(texts, lang=[("kk", "mm")[i % 2] if i < 40 else None for i in range(len(texts))])
