@@ -61,7 +61,7 @@ def _requested_objects(spark: SparkSession, requests: DataFrame, listing: DataFr
     )
     bad = names_only.where(F.col("stray_reason") == "bad_name").join(wanted, ["topic", "minute_id"], "left_semi")
     bad = bad.select(*place, F.lit(0).cast("bigint").alias("records"), F.lit(False).alias("undecodable"), F.lit(True).alias("bad_name"))
-    return stored(found.unionByName(bad), "requested-objects"), ranges.join(held, [*Q.TOPICS, "first"], "left")
+    return stored(found.unionByName(bad), "requested-objects", plain=True), ranges.join(held, [*Q.TOPICS, "first"], "left")
 
 
 def _target_partitions(layout: DataFrame) -> DataFrame:
@@ -191,13 +191,13 @@ def _chunks(replays: DataFrame, objects: DataFrame) -> DataFrame:
     chunks = ranges.join(hours, ["source_topic", "at"]).select(
         *REPLAY, "partition_id", "hour", F.greatest("start_minute", "hour").alias("begin"), F.least("end_minute", F.col("hour") + 59).alias("end")
     )
-    chunks = stored(chunks, "queue-chunks")
+    chunks = stored(chunks, "queue-chunks", plain=True)
     none = [F.lit(None).cast("bigint").alias("batch_offset"), F.lit(None).cast("string").alias("object_key")]
     bounds = [chunks.select(*PLACE, F.col(c).alias("minute_id"), F.lit(side).alias("side"), *none) for c, side in (("begin", 0), ("end", 2))]
-    totals = stored(_totals_at(objects, bounds[0].unionByName(bounds[1])), "queue-totals")
+    totals = stored(_totals_at(objects, bounds[0].unionByName(bounds[1])), "queue-totals", plain=True)
     before = totals.where("side = 0").select(*PLACE, F.col("minute_id").alias("begin"), *[F.col(c).alias(f"from_{c}") for c in COUNTS])
     after = totals.where("side = 2").select(*PLACE, F.col("minute_id").alias("end"), *[F.col(c).alias(f"to_{c}") for c in COUNTS], "last")
-    return stored(chunks.join(before, [*PLACE, "begin"]).join(after, [*PLACE, "end"]), "queue-chunk-totals")
+    return stored(chunks.join(before, [*PLACE, "begin"]).join(after, [*PLACE, "end"]), "queue-chunk-totals", plain=True)
 
 
 def _pending_chunks(chunks: DataFrame, objects: DataFrame, log: DataFrame, layout: DataFrame) -> DataFrame:
@@ -206,7 +206,7 @@ def _pending_chunks(chunks: DataFrame, objects: DataFrame, log: DataFrame, layou
     key = F.concat(F.col("stem"), F.col("partition_id").cast("string"))
     asked = chunks.select("stem", *PLACE, key.alias("checkpoint_key")).distinct()
     at = {"minute_id": "ck_minute_id", "batch_offset": "ck_batch_offset", "object_key": "ck_object_key"}
-    reached = stored(asked.join(_positions(log), "checkpoint_key").where(F.col("ck_minute_id").isNotNull()), "queue-positions")
+    reached = stored(asked.join(_positions(log), "checkpoint_key").where(F.col("ck_minute_id").isNotNull()), "queue-positions", plain=True)
     places = reached.select(*PLACE, *[F.col(c).alias(n) for n, c in at.items()], F.lit(1).alias("side"))
     sent = _totals_at(objects, places).select(*PLACE, *[F.col(n).alias(c) for n, c in at.items()], *[F.col(c).alias(f"sent_{c}") for c in COUNTS])
     reached = reached.join(sent, [*PLACE, *at.values()]).drop("checkpoint_key")
@@ -254,13 +254,13 @@ def run_queue(
     v = Q.validated(requests)
     objects = _requested_objects(spark, requests, listing)[0].withColumnRenamed("topic", "source_topic")
     valid = v.where("valid").select("request_id", *REPLAY, "start_ts", "end_ts", "start_minute", "end_minute", F.struct("submitted_at", "request_id").alias("turn"))
-    waiting = stored(valid, "queue-requests")
+    waiting = stored(valid, "queue-requests", plain=True)
     chunks = _chunks(waiting.drop("request_id", "turn").distinct(), objects)
     store = CheckpointStore(spark, f"{out_dir}/checkpoints", log)
     more, r = True, 0
     while more:
         r += 1
-        now = stored(_pending_chunks(chunks.join(waiting.select("stem").distinct(), "stem", "left_semi"), objects, store.log(), layout), "queue-pending")
+        now = stored(_pending_chunks(chunks.join(waiting.select("stem").distinct(), "stem", "left_semi"), objects, store.log(), layout), "queue-pending", plain=True)
         # The earliest failing hour, and its fault of highest precedence.
         fault = F.min(F.when(F.col("fault").isNotNull(), F.struct("hour", "fault"))).alias("failed")
         failed = now.groupBy(*REPLAY).agg(fault)
@@ -268,9 +268,9 @@ def run_queue(
         outcome = failed.join(sent.groupBy(*REPLAY).agg(F.sum("records").alias("messages")), REPLAY, "left")
         # A run that sends nothing leaves the checkpoints alone, so each stem's requests are settled
         # up to the first that sends objects; the later ones wait for its commits.
-        queue = stored(waiting.join(outcome, REPLAY, "left"), "queue-outcomes")
+        queue = stored(waiting.join(outcome, REPLAY, "left"), "queue-outcomes", plain=True)
         sends = queue.where(F.col("messages").isNotNull()).groupBy("stem").agg(F.min_by(F.struct("turn", *REPLAY[1:]), "turn").alias("next"))
-        queue = stored(queue.join(sends, "stem", "left"), "queue-turns")
+        queue = stored(queue.join(sends, "stem", "left"), "queue-turns", plain=True)
         settled = queue.where(F.col("next").isNull() | (F.col("turn") <= F.col("next.turn")))
         settled.select(
             "request_id",

@@ -9,11 +9,13 @@ import re
 import archive_builder as B
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from logrewind.formats.codecs import DecompressError, decompress
 from logrewind.formats.javaser import UnpackError, unpack_pairs
 from logrewind.plans import replay_jobs as RJ
 from logrewind.plans import request_replay as RR
+from logrewind.session import stored
 from logrewind.sinks.store import LOG_SCHEMA
 
 FOLDER = re.compile(r"^topics/([^/]+)/[^/]+/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{2})/([0-9]{2})/([0-9]+)/(.+)$")
@@ -225,3 +227,12 @@ def test_failure_names_an_object_after_the_checkpoint(spark, tmp_path):
     RR.run_queue(spark, requests, B.listing(spark, objects), log, layout, str(tmp_path))
     found = sorted(tuple(r) for r in RR.queue_failures(spark, str(tmp_path)).collect())
     assert found == [(i, 202402010900, "undecodable", objects[2][0]) for i in (1, 2)]
+
+
+def test_repetitive_tables_are_not_broadcast(spark):
+    """100,000 equal texts fill a few kilobytes of a file, but over 20 MB of memory."""
+    rows = spark.range(100_000).select((F.col("id") % 100).alias("id"), F.lit("x" * 200).alias("text"))
+    joined = [stored(rows, "repetitive", plain=True) for _ in range(2)]
+    plan = joined[0].join(joined[1], "id")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert joined[0].groupBy("text").count().collect() == [("x" * 200, 100_000)]
