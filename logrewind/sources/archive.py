Archive scans: let small files share tasks

Symptom: events_archive_roundtrip spent most of its JVM time on starting tasks. An archive of 4,114 small objects was scanned by over 2,000 tasks.
Evidence: Spark counts each file as several MB when it cuts a scan, so a task got four files. In a local run, the four scans of the archive took 18 of the 27 JVM CPU seconds of all tasks.
Fix: scan_files joins small files into tasks of up to 256, fewer if the archive holds large files. Folders are listed beforehand anyway and now also give the number of files and the largest size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1283 -> 751 s, shuffle 1.42 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 5165 -> 3884 s, shuffle 8.51 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 472 -> 472 MB; with hot keys, at 1 GB of input CPU 1355 -> 1186 s, shuffle 1.36 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -75,6 +75,10 @@ def _minute_globs(start: str, end: str) -> list[str]:
 
 LISTING_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp, content binary"
 
+# Files share a task of a scan up to this number, or fewer if the largest could exceed these bytes together.
+FILES_PER_TASK = 256
+BYTES_PER_TASK = 32 << 20
+
 
 def scan_files(
     spark: SparkSession,
@@ -90,6 +94,9 @@ def scan_files(
     are listed, through one brace glob; a range without folders gives an empty
     listing. No file is left out for its size or name: what Spark's file sources
     pass over (see :func:`passed_over_files`) is listed beside the rest.
+
+    Spark counts each file as several MB when it cuts a scan into tasks, so an archive of
+    small objects would be read by a task for every few of them. They share tasks here.
     """
     if topic.startswith(("_", ".")) or "/" in topic:
         raise ValueError(f"unsupported topic name {topic!r}")
@@ -102,7 +109,7 @@ def scan_files(
         path = f"{folder}/{period or '*'}/{{{','.join(globs)}}}"
     else:
         path = f"{folder}/{period}" if period else folder
-    others = passed_over_files(spark, root, topic, period, globs)
+    others, tasks = passed_over_files(spark, root, topic, period, globs)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     try:
         df = reader.load(path)
@@ -117,19 +124,21 @@ def scan_files(
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content"),
-    )
+    ).coalesce(tasks)
     return listed if others is None else listed.unionByName(others)
 
 
 def passed_over_files(
     spark: SparkSession, root: str, topic: str, period: str | None, folders: list[str]
-) -> DataFrame | None:
+) -> tuple[DataFrame | None, int]:
     """The files that Spark's own file sources never return: empty ones, and those whose
     name, or that of a folder above them, starts with ``_`` or ``.``.
 
     An archived batch among them must not be lost without notice. Tasks list the folders
     and keep what they find in a table; None if there is nothing. Hadoop's own checksum
     files (``.name.crc``) are no objects.
+
+    Also returns how many tasks should scan the folders, by the number of all files and the largest.
     """
     ship_package(spark)
     system, base = open_folder(root)
@@ -138,8 +147,9 @@ def passed_over_files(
         x.base_name for x in system.get_file_info(fs.FileSelector(above, allow_not_found=True)) if not x.is_file
     ]
     places = [(f"topics/{topic}/{p}/{folder}".rstrip("/"),) for p in periods for folder in folders]
+    cores = spark.sparkContext.defaultParallelism
     if not places:
-        return None
+        return None, cores
 
     def hidden(name: str) -> bool:
         return name.startswith(".") or (name.startswith("_") and "=" not in name)
@@ -147,20 +157,33 @@ def passed_over_files(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_folder(root)
         for place in (x for batch in batches for x in batch["folder"].to_pylist()):
+            files = largest = 0
             for file in system.get_file_info(fs.FileSelector(f"{base}/{place}", allow_not_found=True, recursive=True)):
                 key = file.path[len(base) + 1 :]
                 checksum = file.base_name.startswith(".") and file.base_name.endswith(".crc")
-                if file.is_file and not checksum and (not file.size or any(map(hidden, key.removeprefix(place).split("/")))):
+                if not file.is_file or checksum:
+                    continue
+                if not file.size or any(map(hidden, key.removeprefix(place).split("/"))):
                     content = read_file(system, file.path) if file.size else b""
-                    columns = [key], [len(content)], [file.mtime], [content]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
-
-    schema = pa.schema([("object_key", pa.string()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us", "UTC")), ("content", pa.binary())])
+                    yield row(key, len(content), file.mtime, content, 1)
+                else:
+                    files, largest = files + 1, max(largest, file.size)
+            # One row without a key counts all other files of the folder and has the largest size.
+            yield row(None, largest, None, None, files)
+
+    def row(*values) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema, strict=True)], schema=schema)
+
+    schema = pa.schema([
+        ("object_key", pa.string()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us", "UTC")), ("content", pa.binary()), ("files", pa.int64()),
+    ])
     found = run_dir(spark, "passed-over-files")
-    tasks = min(len(places), spark.sparkContext.defaultParallelism)
-    spark.createDataFrame(places, "folder string").repartition(tasks).mapInArrow(run, LISTING_SCHEMA).write.parquet(found)
-    listed = spark.read.schema(LISTING_SCHEMA).parquet(found)
-    return None if listed.isEmpty() else listed
+    columns = f"{LISTING_SCHEMA}, files bigint"
+    spark.createDataFrame(places, "folder string").repartition(min(len(places), cores)).mapInArrow(run, columns).write.parquet(found)
+    listed = spark.read.schema(columns).parquet(found)
+    others, files, largest = listed.agg(F.count("object_key"), F.sum("files"), F.max("size_bytes")).first()
+    tasks = max(cores, files // max(1, min(FILES_PER_TASK, BYTES_PER_TASK // max(1, largest))))
+    return listed.where(F.col("object_key").isNotNull()).select(*LISTING_COLUMNS) if others else None, tasks
 
 
 def _empty_listing(spark: SparkSession) -> DataFrame:

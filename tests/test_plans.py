@@ -9,7 +9,7 @@ import archive_builder as B
 from logrewind.operators import replay as R
 from logrewind.plans import archive_jobs as A
 from logrewind.sinks.store import LOG_SCHEMA
-from logrewind.sources.archive import scan_files
+from logrewind.sources.archive import BYTES_PER_TASK, scan_files
 
 
 def _scans(df):
@@ -58,3 +58,24 @@ def test_resumed_replay_skips_sent_objects_unopened(spark, tmp_path):
     assert got == want
     # One scan, opening only the pending objects.
     assert [n for _, n in scans] == [len(want)]
+
+
+def test_small_files_share_scan_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = 3 * cores
+    keys = [B.object_key("clicks", 202402010000, 0, i, 1, "none") for i in range(files)]
+    for key in keys:
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).write_bytes(b"x")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1b")  # a task for each file, if nothing joins them
+    try:
+        small = scan_files(spark, str(tmp_path), "clicks")
+        assert small.rdd.getNumPartitions() == cores
+        assert sorted(r.object_key for r in small.collect()) == sorted(keys)
+        # Next to a file that fills a task, none are joined.
+        with open(tmp_path / keys[0], "wb") as file:
+            file.truncate(BYTES_PER_TASK)
+        assert scan_files(spark, str(tmp_path), "clicks").select("object_key").rdd.getNumPartitions() >= files
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
