Quality rules: hash words directly and sort shorter numbers

Symptom: op5_quality spent most of its CPU time in Python, on the features of each text.
Evidence: Of 2.7 seconds for 4,000 texts, 0.65 went into looking up remembered word hashes and 0.67 into sorting 64-bit feature numbers. Hashing every word anew takes 0.37, sorting the same numbers with 32 bits 0.43.
Fix: Words are hashed without a table of earlier ones, which also frees its memory in each task, and feature numbers are sorted as the 32-bit integers that they are stored as. All features are the same to the last bit.
Effect: at 0.6 GB of input CPU 521 -> 357 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 3203 -> 2366 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 74 -> 50 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 217 -> 243 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -57,19 +57,9 @@ def lower_words(text: bytes) -> list[bytes]:
     return text.translate(TO_LOWER).split()
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembering the words seen lately."""
-
-    SIZE = 300_000
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.SIZE:
-            self.clear()
-        value = self[word] = xxh64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash for each word. Hashing a word takes less time than looking up a remembered hash."""
+    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .corpus import WordHashes, map_batches, mix, utf8, window_hashes
+from .corpus import map_batches, mix, utf8, window_hashes, word_hashes
 
 BITS = 17  # features of either kind are hashed to 2 ** BITS numbers
 CHARS = 4  # bytes in a character n-gram
@@ -47,17 +47,17 @@ def text_counts(text: bytes, words: list[bytes]) -> tuple[int, int, int, int, in
     )
 
 
-def features(text: bytes, words: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+def features(text: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers and weights: words, word pairs and character n-grams, each kind of unit length."""
-    ids = hashes.of(words)
+    ids = word_hashes(words)
     of_words = np.concatenate([mix(ids), window_hashes(ids, 2)]) >> np.uint64(64 - BITS)
     raw = np.frombuffer(text, np.uint8).astype(np.uint64)
     of_chars = (window_hashes(raw, CHARS) >> np.uint64(64 - BITS)) + np.uint64(1 << BITS)
     numbers, weights = [], []
     for kind in (of_words, of_chars):
-        number, count = np.unique(kind, return_counts=True)
+        number, count = np.unique(kind.astype(np.int32), return_counts=True)
         weight = np.log1p(count)
-        numbers.append(number.astype(np.int32))
+        numbers.append(number)
         weights.append((weight / max(np.linalg.norm(weight), 1e-9)).astype(np.float32))
     return np.concatenate(numbers), np.concatenate(weights)
 
@@ -85,9 +85,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            found = [features(t, t.split(), hashes) for t in batch.column(2).to_pylist()]
+            found = [features(t, t.split()) for t in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -175,14 +174,14 @@ def judge_quality(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, model = WordHashes(), shared.value
+        model = shared.value
         for batch in batches:
             rows = []
             for text in batch.column(1).to_pylist():
                 words = text.split()
                 counts = text_counts(text, words)
                 failed = counts[0] < min_words or 100 * counts[4] > max_repeated_percent * counts[0]
-                chance = model.probability(*features(text, words, hashes)) if model and not failed else None
+                chance = model.probability(*features(text, words)) if model and not failed else None
                 rows.append((*counts, failed, not failed and (chance is None or chance >= min_probability), chance))
             types = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.float64()]
             columns = zip(*rows, strict=True) if rows else [[]] * len(types)

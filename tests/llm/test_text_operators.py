@@ -123,6 +123,19 @@ def test_quality_counts_and_held_out_verdicts(make_docs, prose):
     assert quality.fit_quality(docs, labels.filter("quality = 1")) is None
 
 
+def test_quality_features_weigh_words_pairs_and_characters():
+    text = b"aa aa \xff aa aa"
+    numbers, weights = quality.features(text, text.split())
+    assert numbers.dtype == np.int32 and len(set(numbers.tolist())) == len(numbers)
+    # By hand: aa, \xff; then (aa, aa), (aa, \xff), (\xff, aa). Below are the runs of four bytes.
+    windows = Counter(text[i : i + quality.CHARS] for i in range(len(text) - quality.CHARS + 1)).values()
+    of_chars = numbers >= 1 << quality.BITS
+    for found, counts in ((weights[~of_chars], [4, 1, 2, 1, 1]), (weights[of_chars], windows)):
+        expected = np.log1p(sorted(counts))
+        assert np.allclose(sorted(found), expected / np.linalg.norm(expected))
+    assert [len(x) for x in quality.features(b"", [])] == [0, 0]
+
+
 def test_secret_places(make_docs):
     # Made-up credentials, for the test only.
     texts = [
