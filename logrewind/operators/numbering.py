Row numbering: leave numbered rows where they are

Symptom: events_flagship_counts shuffled nine times as many bytes as it read.
Evidence: number_rows moved all rows twice: once to put them in order, and again to join each with the starting number of its task and group. Spark could not tell that there are few starting numbers.
Fix: The starting numbers are written to files, so Spark knows their size. Below its size limit for broadcasts they go to the rows; for very many groups the join still shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 660 -> 433 s, shuffle 1.10 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2629 -> 1624 s, shuffle 6.63 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 691 -> 591 s, shuffle 1.05 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -11,7 +11,10 @@ plus its place inside the task.
 Range bounds come from a sample, so two evaluations of the same plan may
 cut tasks differently. The placed rows are therefore checkpointed once, in the
 session's checkpoint folder, and counts and numbers both read that copy; a
-lost executor then cannot renumber anything either. Rows that compare equal
+lost executor then cannot renumber anything either. The starting numbers are
+written to files, so that Spark knows how many there are: few go to all tasks
+and the rows stay where they are, while those of very many groups are joined
+through a shuffle. Rows that compare equal
 on ``(group, order)`` may be numbered in either order, so add tie-breaking
 columns when that matters.
 """
@@ -23,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from ..session import stored, work_dir
 
 
 def number_rows(
@@ -59,6 +62,7 @@ def number_rows(
         "__nr_first",
         F.coalesce(F.sum("__nr_n").over(before), F.lit(0)).alias("__nr_start"),
     )
+    starts = stored(starts, "row-number-starts", plain=True)
     # Null group values must meet their own counts, so the join is null-safe.
     cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(group, keys)] + [F.col("__nr_task") == F.col("__nr_t")]
     return placed.join(starts, cond).select(

@@ -80,3 +80,19 @@ def test_running_totals_before_each_row(spark):
         total, top = seen.get(r.g, (0, None))
         assert (r.total, r.top and tuple(r.top)) == (total, top)
         seen[r.g] = total + r.x, max(top or (-1, -1), (r.x, r.at))
+
+
+def test_numbered_rows_are_shuffled_again_only_for_many_groups(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    try:
+        for groups, joined in ((3, "BroadcastHashJoin"), (5000, "SortMergeJoin")):
+            group = F.when(F.col("id") % 7 > 0, F.col("id") % groups)
+            df = spark.range(20_000).select(group.alias("g"), (F.col("id") * 7919 % 6007).alias("o"), "id")
+            got = number_rows(df, ["g"], ["o", "id"], "n")
+            plan = got._jdf.queryExecution().executedPlan().toString()
+            assert joined in plan and ("hashpartitioning" in plan) == (joined == "SortMergeJoin")
+            assert got.exceptAll(_expected(df, ["g"], ["o", "id"])).count() == 0
+            assert got.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
